@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import check_sql as sql
 from marketlens.functions.states import expand_states
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.sources.tables import (
@@ -162,3 +163,45 @@ def clean_dataset(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         SELLERS: t[SELLERS],
         CATEGORIES: t[CATEGORIES],
     }
+
+
+# DuckDB statements of what each query returns, used by the tests.
+FILL_REVIEW_TEXT_SQL = """
+SELECT * REPLACE (coalesce(review_comment_title, '') AS review_comment_title,
+                  coalesce(review_comment_message, '') AS review_comment_message)
+FROM shop_order_reviews
+"""
+
+DROP_INCOMPLETE_REVIEWS_SQL = """
+SELECT * FROM shop_order_reviews WHERE review_score IS NOT NULL AND order_id IS NOT NULL
+"""
+
+FILL_REVIEW_DATES_SQL = """
+SELECT * REPLACE (coalesce(review_creation_date, 'unknown') AS review_creation_date,
+                  coalesce(review_answer_timestamp, 'unknown') AS review_answer_timestamp)
+FROM shop_order_reviews
+"""
+
+DROP_PRODUCT_DETAILS_SQL = "SELECT product_id, product_category_name FROM shop_products"
+
+FILL_CATEGORY_SQL = """
+SELECT * REPLACE (coalesce(product_category_name, 'unknown') AS product_category_name)
+FROM shop_products
+"""
+
+IMPUTE_MEDIAN_SQL = """
+SELECT * REPLACE (
+  coalesce(product_weight_g, (SELECT median(product_weight_g) FROM shop_products)) AS product_weight_g,
+  coalesce(product_length_cm, (SELECT median(product_length_cm) FROM shop_products)) AS product_length_cm,
+  coalesce(product_height_cm, (SELECT median(product_height_cm) FROM shop_products)) AS product_height_cm,
+  coalesce(product_width_cm, (SELECT median(product_width_cm) FROM shop_products)) AS product_width_cm)
+FROM shop_products
+"""
+
+DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM shop_geolocation"
+
+KEEP_FIRST_REVIEW_SQL = f"SELECT * FROM {sql.kept_reviews()}"
+
+EXPAND_STATE_CODES_SQL = f"""
+SELECT * REPLACE ({sql.expand_states('customer_state')} AS customer_state) FROM shop_customers
+"""

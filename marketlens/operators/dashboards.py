@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.windows import every_row
 
+from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money, pct, ratio
 from marketlens.functions.states import expand_states
 from marketlens.functions.times import parse_time
@@ -346,3 +347,169 @@ def installment_distribution(payments: DataFrame) -> DataFrame:
         money("total_value").alias("total_value"),
         ratio("total_value", "payments").alias("avg_value"),
     ).orderBy("payment_installments")
+
+
+# DuckDB statements of what each query returns, used by the tests.
+_TS = sql.valid_time("o.order_purchase_timestamp")
+_STATE = sql.expand_states("c.customer_state")
+_KEPT = sql.kept_reviews()
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH lines AS (SELECT i.* FROM shop_order_items i
+               WHERE i.order_id IN (SELECT order_id FROM shop_orders)),
+r AS (SELECT sum({sql.cents('price')}) AS rev, count(DISTINCT order_id) AS n FROM lines)
+SELECT (SELECT CAST(count(DISTINCT order_id) AS BIGINT) FROM shop_orders) AS total_orders,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT customer_unique_id FROM shop_customers
+         WHERE customer_id IN (SELECT customer_id FROM shop_orders))) AS total_customers,
+       CAST(coalesce(rev, 0) / 100.0 AS DOUBLE) AS total_revenue,
+       {sql.scaled_round('rev', 'n', 1)} AS avg_order_value,
+       (SELECT {sql.scaled_round('sum(review_score)', 'count(*)', 100)} FROM {_KEPT})
+         AS avg_review_score
+FROM r
+"""
+
+ORDERS_BY_STATUS_SQL = f"""
+SELECT order_status, CAST(count(*) AS BIGINT) AS total_orders,
+       {sql.pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM shop_orders GROUP BY 1
+"""
+
+REVIEW_SCORE_MIX_SQL = f"""
+SELECT review_score, CAST(count(*) AS BIGINT) AS total_reviews,
+       {sql.pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM {_KEPT} GROUP BY 1
+"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT coalesce(t.product_category_name_english, coalesce(p.product_category_name, 'unknown'))
+         AS category,
+       CAST(count(*) AS BIGINT) AS items, CAST(sum(i.price) AS DOUBLE) AS revenue
+FROM shop_order_items i JOIN shop_products p ON i.product_id = p.product_id
+LEFT JOIN shop_category_names t ON coalesce(p.product_category_name, 'unknown') = t.product_category_name
+WHERE i.order_id IN (SELECT order_id FROM shop_orders)
+GROUP BY 1 ORDER BY sum(i.price) DESC, category LIMIT 10
+"""
+
+_STATE_LINES = f"""
+  SELECT {_STATE} AS customer_state, o.order_id, i.price, i.freight_value
+  FROM shop_customers c JOIN shop_orders o ON c.customer_id = o.customer_id
+  JOIN shop_order_items i ON o.order_id = i.order_id"""
+
+STATE_REVENUE_SQL = f"""
+SELECT customer_state, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(sum(price) AS DOUBLE) AS revenue,
+       {sql.pct(sql.cents('sum(price)'), sql.cents('sum(sum(price)) OVER ()'))} AS share_pct
+FROM ({_STATE_LINES}) GROUP BY 1
+"""
+
+TOP_BOTTOM_STATES_SQL = f"""
+WITH s AS (SELECT customer_state, sum(price) AS revenue FROM ({_STATE_LINES}) GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_state ASC NULLS LAST) AS t,
+             row_number() OVER (ORDER BY revenue ASC, customer_state ASC NULLS LAST) AS b FROM s)
+SELECT 'top' AS side, CAST(t AS INT) AS position, customer_state, CAST(revenue AS DOUBLE) AS revenue
+FROM r WHERE t <= 5
+UNION ALL
+SELECT 'bottom', CAST(b AS INT), customer_state, CAST(revenue AS DOUBLE) FROM r WHERE b <= 5
+"""
+
+CUSTOMER_DENSITY_SQL = f"""
+SELECT {_STATE} AS customer_state, CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS total_customers,
+       {sql.pct('count(DISTINCT customer_unique_id)', 'sum(count(DISTINCT customer_unique_id)) OVER ()')}
+         AS share_pct
+FROM shop_customers c GROUP BY 1
+"""
+
+FREIGHT_BY_STATE_SQL = f"""
+SELECT customer_state, CAST(sum(freight_value) AS DOUBLE) AS total_freight,
+       {sql.scaled_round(sql.cents('sum(freight_value)'), 'count(DISTINCT order_id)', 1)}
+         AS avg_freight_per_order,
+       {sql.pct(sql.cents('sum(freight_value)'), sql.cents('sum(price)'))} AS freight_pct_of_revenue
+FROM ({_STATE_LINES}) GROUP BY 1
+"""
+
+ACQUISITION_TREND_SQL = f"""
+WITH fp AS (
+  SELECT c.customer_unique_id, min({_TS}) AS first_ts
+  FROM shop_customers c JOIN shop_orders o ON c.customer_id = o.customer_id
+  WHERE {_TS} IS NOT NULL GROUP BY 1),
+m AS (SELECT CAST(year(first_ts) AS INT) AS year, CAST(month(first_ts) AS INT) AS month,
+             count(*) AS new_customers FROM fp GROUP BY 1, 2)
+SELECT year, month, CAST(new_customers AS BIGINT) AS new_customers,
+       CAST(sum(new_customers) OVER (ORDER BY year, month) AS BIGINT) AS cumulative_customers
+FROM m
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH pm AS (
+  SELECT DISTINCT c.customer_unique_id AS person, year({_TS}) * 12 + month({_TS}) - 1 AS m
+  FROM shop_customers c JOIN shop_orders o ON c.customer_id = o.customer_id
+  WHERE {_TS} IS NOT NULL AND {sql.active('o.order_status')} AND c.customer_unique_id IS NOT NULL),
+co AS (SELECT person, min(m) AS cohort FROM pm GROUP BY 1),
+sz AS (SELECT cohort, count(*) AS size FROM co GROUP BY 1),
+cells AS (SELECT co.cohort, pm.m - co.cohort AS since, count(*) AS act
+          FROM pm JOIN co USING (person) GROUP BY 1, 2)
+SELECT CAST(cells.cohort // 12 AS INT) AS cohort_year, CAST(cells.cohort % 12 + 1 AS INT) AS cohort_month,
+       CAST(since AS INT) AS months_since, CAST(size AS BIGINT) AS cohort_size,
+       CAST(act AS BIGINT) AS active_customers, {sql.pct('act', 'size')} AS retention_pct
+FROM cells JOIN sz USING (cohort)
+"""
+
+REPEAT_PURCHASE_DISTRIBUTION_SQL = f"""
+WITH per AS (
+  SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS n
+  FROM shop_customers c JOIN shop_orders o ON c.customer_id = o.customer_id GROUP BY 1)
+SELECT CAST(n AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS total_customers,
+       {sql.pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM per GROUP BY 1
+"""
+
+LTV_BY_STATE_SQL = f"""
+WITH pairs AS (
+  SELECT {_STATE} AS customer_state, c.customer_unique_id, sum(i.price) AS revenue
+  FROM shop_customers c JOIN shop_orders o ON c.customer_id = o.customer_id
+  JOIN shop_order_items i ON o.order_id = i.order_id
+  WHERE {_TS} IS NOT NULL AND {sql.active('o.order_status')}
+  GROUP BY 1, 2)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS total_customers,
+       CAST(sum(revenue) AS DOUBLE) AS total_revenue,
+       {sql.scaled_round(sql.cents('sum(revenue)'), 'count(*)', 1)} AS avg_ltv
+FROM pairs GROUP BY 1
+"""
+
+DELIVERY_TIME_DISTRIBUTION_SQL = f"""
+WITH d AS (
+  SELECT date_diff('day', CAST({sql.valid_time('order_purchase_timestamp')} AS DATE),
+                   CAST({sql.valid_time('order_delivered_customer_date')} AS DATE)) AS days
+  FROM shop_orders WHERE order_status = 'delivered')
+SELECT CAST(floor(days / 5) * 5 AS INT) AS bucket_start, CAST(count(*) AS BIGINT) AS total_orders,
+       {sql.pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM d WHERE days IS NOT NULL GROUP BY 1
+"""
+
+ON_TIME_BY_STATE_SQL = f"""
+WITH d AS (
+  SELECT {_STATE} AS customer_state,
+         CAST({sql.valid_time('o.order_delivered_customer_date')} AS DATE)
+           <= CAST({sql.valid_time('o.order_estimated_delivery_date')} AS DATE) AS on_time
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered')
+SELECT customer_state, CAST(count(*) FILTER (WHERE on_time) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE NOT on_time) AS BIGINT) AS late,
+       {sql.pct('count(*) FILTER (WHERE on_time)', 'count(*)')} AS on_time_pct
+FROM d WHERE on_time IS NOT NULL GROUP BY 1
+"""
+
+PAYMENT_METHODS_SQL = f"""
+SELECT payment_type, CAST(count(*) AS BIGINT) AS payments,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(sum(payment_value) AS DOUBLE) AS total_value,
+       {sql.pct(sql.cents('sum(payment_value)'), sql.cents('sum(sum(payment_value)) OVER ()'))} AS share_pct
+FROM shop_order_payments GROUP BY 1
+"""
+
+INSTALLMENT_DISTRIBUTION_SQL = f"""
+SELECT payment_installments, CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(payment_value) AS DOUBLE) AS total_value,
+       {sql.scaled_round(sql.cents('sum(payment_value)'), 'count(*)', 1)} AS avg_value
+FROM shop_order_payments GROUP BY 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import pct, ratio
 
 
@@ -71,3 +72,44 @@ def review_score_stats(reviews: DataFrame) -> DataFrame:
         ratio("_sum", "_n").alias("avg_review_score"),
         F.round("_std", 2).alias("stddev_review_score"),
     )
+
+
+# DuckDB statements of what each query returns, used by the tests.
+_KEPT = sql.kept_reviews()
+
+SATISFACTION_SCORE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_reviews,
+       CAST(count(*) FILTER (WHERE review_score >= 4) AS BIGINT) AS positive_scores,
+       {sql.pct('count(*) FILTER (WHERE review_score >= 4)', 'count(*)')} AS csat_pct
+FROM {_KEPT}
+"""
+
+
+def _nps_sql(promoter: str, passive: str, detractor: str) -> str:
+    return f"""
+WITH g AS (
+  SELECT count(*) FILTER (WHERE {promoter}) AS promoters,
+         count(*) FILTER (WHERE {detractor}) AS detractors,
+         count(*) FILTER (WHERE {passive}) AS passives, count(*) AS total
+  FROM {_KEPT})
+SELECT CAST(promoters AS BIGINT) AS promoters, CAST(detractors AS BIGINT) AS detractors,
+       CAST(passives AS BIGINT) AS passives,
+       {sql.pct('promoters', 'total')} AS promoters_pct,
+       {sql.pct('detractors', 'total')} AS detractors_pct,
+       {sql.pct('promoters - detractors', 'total')} AS nps
+FROM g
+"""
+
+
+NPS_TEN_POINT_SQL = _nps_sql(
+    "review_score IN (9, 10)", "review_score IN (7, 8)", "review_score BETWEEN 1 AND 6"
+)
+NPS_FIVE_POINT_SQL = _nps_sql(
+    "review_score = 5", "review_score = 4", "review_score BETWEEN 1 AND 3"
+)
+
+REVIEW_SCORE_STATS_SQL = f"""
+SELECT {sql.scaled_round('sum(review_score)', 'count(*)', 100)} AS avg_review_score,
+       round(stddev_samp(review_score), 2) AS stddev_review_score
+FROM {_KEPT}
+"""
