@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import cleaning, customers, dashboards, reviews, sales
+from marketlens.operators import cleaning, customers, dashboards, profiling, reviews, sales
 from marketlens.operators.scopes import order_scopes
 from marketlens.sources.tables import (
     CATEGORIES,
     CUSTOMERS,
+    GEOLOCATION,
     ITEMS,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
     REVIEWS,
+    SELLERS,
+    TABLE_NAMES,
+    load_tables,
     read_table,
 )
 
@@ -181,8 +185,6 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct geolocation rows."""
-    from marketlens.sources.tables import GEOLOCATION
-
     return cleaning.drop_exact_duplicates(_t(spark, data_dir, GEOLOCATION))
 
 
@@ -300,3 +302,123 @@ def payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 def installment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per number of installments."""
     return dashboards.installment_distribution(_t(spark, data_dir, PAYMENTS))
+
+
+# Profiling of the raw tables.
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each raw table."""
+    return profiling.table_shape(load_tables(spark, data_dir))
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type and non-missing count of every column of every raw table."""
+    return profiling.column_info(load_tables(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in every column of every raw table."""
+    return profiling.null_counts(load_tables(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five stored rows of the orders table."""
+    return profiling.preview_rows(_t(spark, data_dir, ORDERS, ordered=True))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequencies of the state, status and payment-type columns."""
+    return profiling.value_counts_of(
+        [
+            (CUSTOMERS, _t(spark, data_dir, CUSTOMERS), "customer_state"),
+            (GEOLOCATION, _t(spark, data_dir, GEOLOCATION), "geolocation_state"),
+            (SELLERS, _t(spark, data_dir, SELLERS), "seller_state"),
+            (ORDERS, _t(spark, data_dir, ORDERS), "order_status"),
+            (PAYMENTS, _t(spark, data_dir, PAYMENTS), "payment_type"),
+        ]
+    )
+
+
+def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw review rows per score."""
+    return profiling.value_histogram(_t(spark, data_dir, REVIEWS), "review_score")
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most frequent product categories before filling."""
+    return profiling.top_values(_t(spark, data_dir, PRODUCTS), "product_category_name", 15)
+
+
+def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct zip prefixes, states and persons."""
+    geo, cust = _t(spark, data_dir, GEOLOCATION), _t(spark, data_dir, CUSTOMERS)
+    return profiling.distinct_counts_of(
+        [
+            (GEOLOCATION, geo, "geolocation_zip_code_prefix"),
+            (GEOLOCATION, geo, "geolocation_state"),
+            (CUSTOMERS, cust, "customer_state"),
+            (CUSTOMERS, cust, "customer_unique_id"),
+        ]
+    )
+
+
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer states after the name mapping, in order of first appearance."""
+    customers_t = cleaning.expand_state_codes(_t(spark, data_dir, CUSTOMERS, ordered=True))
+    return profiling.distinct_values(customers_t, "customer_state")
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of prices, freight, payment values and product weight."""
+    items = _t(spark, data_dir, ITEMS)
+    return profiling.describe_numeric(
+        [
+            (ITEMS, items, "price"),
+            (ITEMS, items, "freight_value"),
+            (PAYMENTS, _t(spark, data_dir, PAYMENTS), "payment_value"),
+            (PRODUCTS, _t(spark, data_dir, PRODUCTS), "product_weight_g"),
+        ]
+    )
+
+
+def mean_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average lines per order over orders with lines."""
+    return profiling.mean_group_size(_t(spark, data_dir, ITEMS), ["order_id"])
+
+
+def missing_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders not yet approved, handed to the carrier or delivered."""
+    return profiling.missing_milestones(_t(spark, data_dir, ORDERS))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated geolocation rows, review ids and persons."""
+    from pyspark.sql import functions as F
+
+    parts = [
+        (GEOLOCATION, "all columns", _t(spark, data_dir, GEOLOCATION), None),
+        (REVIEWS, "review_id", _t(spark, data_dir, REVIEWS), ["review_id"]),
+        (CUSTOMERS, "customer_unique_id", _t(spark, data_dir, CUSTOMERS), ["customer_unique_id"]),
+    ]
+    frames = [
+        profiling.duplicate_count(df, keys).select(
+            F.lit(t).alias("table_name"), F.lit(k).alias("key_columns"), "duplicate_rows"
+        )
+        for t, k, df, keys in parts
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and missing cells of reviews, products and geolocation before and after cleaning."""
+    reviews_raw = _t(spark, data_dir, REVIEWS, ordered=True)
+    products_raw = _t(spark, data_dir, PRODUCTS)
+    geo_raw = _t(spark, data_dir, GEOLOCATION)
+    return profiling.cleaning_audit(
+        [
+            (REVIEWS, reviews_raw, cleaning.clean_reviews(reviews_raw)),
+            (PRODUCTS, products_raw, cleaning.clean_products(products_raw)),
+            (GEOLOCATION, geo_raw, cleaning.clean_geolocation(geo_raw)),
+        ]
+    )
