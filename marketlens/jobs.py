@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import cleaning, customers, dashboards, profiling, reviews, sales
+from marketlens.operators import (
+    cleaning,
+    customers,
+    dashboards,
+    facts,
+    geo,
+    profiling,
+    reviews,
+    sales,
+    segments,
+    sellers,
+    sketches,
+)
 from marketlens.operators.scopes import order_scopes
 from marketlens.sources.tables import (
     CATEGORIES,
@@ -422,3 +434,104 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             (GEOLOCATION, geo_raw, cleaning.clean_geolocation(geo_raw)),
         ]
     )
+
+
+# Sellers, geography, facts, segments and sketches.
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-seller orders, lines, revenue, freight, on-time share and review score."""
+    return sellers.seller_performance(
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, SELLERS),
+        _kept_reviews(spark, data_dir),
+    )
+
+
+def seller_customer_state_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue from each seller state to each buyer state."""
+    return sellers.seller_customer_state_flow(
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, SELLERS),
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, CUSTOMERS),
+    )
+
+
+def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One point, state and city per zip prefix."""
+    return geo.zip_centroids(_t(spark, data_dir, GEOLOCATION))
+
+
+def zip_centroid_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A robust point per zip prefix after discarding far-off coordinates."""
+    return geo.zip_centroid_trimmed(_t(spark, data_dir, GEOLOCATION))
+
+
+def order_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per order (not stored; see plans.refresh.order_facts for the stored job)."""
+    return facts.order_facts(
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, CUSTOMERS),
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, PAYMENTS),
+    )
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments differ from their prices plus freight."""
+    return facts.payment_reconciliation(
+        _t(spark, data_dir, ORDERS), _t(spark, data_dir, ITEMS), _t(spark, data_dir, PAYMENTS)
+    )
+
+
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and revenue per category and month."""
+    return facts.category_monthly_revenue(
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, PRODUCTS),
+        _t(spark, data_dir, CATEGORIES),
+    )
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency, monetary value and their quintile scores per person."""
+    return segments.rfm_scores(
+        _t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS), _t(spark, data_dir, ITEMS)
+    )
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM segment of each person."""
+    return segments.customer_segments(rfm_scores(spark, data_dir))
+
+
+def approx_distinct_persons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month."""
+    return sketches.approx_distinct_persons_by_month(
+        _t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS)
+    )
+
+
+def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of price, freight and payment value."""
+    items = _t(spark, data_dir, ITEMS)
+    return sketches.approx_quantiles(
+        [
+            (ITEMS, items, "price"),
+            (ITEMS, items, "freight_value"),
+            (PAYMENTS, _t(spark, data_dir, PAYMENTS), "payment_value"),
+        ]
+    )
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with the most order lines."""
+    return sketches.approx_top_products(_t(spark, data_dir, ITEMS))
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About one percent of cleaned reviews at every score."""
+    return sketches.review_sample(_kept_reviews(spark, data_dir))

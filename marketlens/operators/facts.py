@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import check_sql as _sql
 from marketlens.functions.states import expand_states
+from marketlens.functions.times import parse_time
 from marketlens.operators.cleaning import UNKNOWN
 from marketlens.operators.scopes import scoped_orders
 
@@ -62,3 +64,146 @@ def category_labels(products: DataFrame, categories: DataFrame) -> DataFrame:
         "product_id",
         F.coalesce("product_category_name_english", "product_category_name").alias("category"),
     )
+
+
+def order_facts(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """One wide row per order: buyer, state (names), status, purchase time, line count,
+    revenue, freight, payments and delivery days, as the shared fact table for reports.
+
+    Lines and payments are each reduced to one row per order before the joins, so the table
+    is built with three order-keyed joins and no line-level fan-out.
+    """
+    buyers = customers.select(
+        "customer_id", "customer_unique_id", expand_states("customer_state").alias("customer_state")
+    )
+    lines = order_line_totals(items)
+    paid = order_payment_totals(payments)
+    purchased = parse_time("order_purchase_timestamp")
+    delivered = parse_time("order_delivered_customer_date")
+    zero = F.lit(0).cast("decimal(22,2)")
+    return (
+        orders.join(buyers, "customer_id", "left")
+        .join(lines, "order_id", "left")
+        .join(paid, "order_id", "left")
+        .select(
+            "order_id",
+            "customer_unique_id",
+            "customer_state",
+            "order_status",
+            purchased.alias("purchased_at"),
+            F.coalesce("lines", F.lit(0)).cast("long").alias("items"),
+            F.coalesce("revenue", zero).cast("double").alias("revenue"),
+            F.coalesce("freight", zero).cast("double").alias("freight"),
+            F.coalesce("paid", zero).cast("double").alias("payments"),
+            F.when(
+                F.col("order_status") == "delivered",
+                F.datediff(F.to_date(delivered), F.to_date(purchased)),
+            ).alias("delivery_days"),
+        )
+    )
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from their line prices plus freight, exact to the cent.
+
+    Lines and payments are summed separately per order and never joined to each other.
+    """
+    lines = items.groupBy("order_id").agg(
+        (F.sum("price") + F.sum("freight_value")).alias("_items_total")
+    )
+    paid = order_payment_totals(payments)
+    zero = F.lit(0).cast("decimal(22,2)")
+    return (
+        orders.select("order_id", "order_status")
+        .join(lines, "order_id", "left")
+        .join(paid, "order_id", "left")
+        .select(
+            "order_id",
+            "order_status",
+            F.coalesce("_items_total", zero).alias("_items"),
+            F.coalesce("paid", zero).alias("_paid"),
+        )
+        .withColumn("_diff", F.col("_paid") - F.col("_items"))
+        .where(F.col("_diff") != 0)
+        .select(
+            "order_id",
+            "order_status",
+            F.col("_items").cast("double").alias("items_total"),
+            F.col("_paid").cast("double").alias("paid_total"),
+            F.col("_diff").cast("double").alias("difference"),
+        )
+    )
+
+
+def category_monthly_revenue(
+    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Orders, lines and revenue per category label and calendar month of dated purchase.
+
+    Lines are reduced to one row per (order, label) before meeting the orders, so an order
+    counts once per label.
+    """
+    per_order_label = (
+        items.select("order_id", "product_id", "price")
+        .join(category_labels(products, categories), "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
+    )
+    dated = scoped_orders(orders, "dated").select("order_id", "purchased_at")
+    return (
+        per_order_label.join(dated, "order_id")
+        .groupBy(
+            F.year("purchased_at").alias("year"),
+            F.month("purchased_at").alias("month"),
+            "category",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("lines").cast("long").alias("items"),
+            F.sum("revenue").cast("double").alias("revenue"),
+        )
+    )
+
+
+# DuckDB statements of what each query returns, used by the tests.
+
+
+_PTS = _sql.valid_time("o.order_purchase_timestamp")
+
+ORDER_FACTS_SQL = f"""
+WITH l AS (SELECT order_id, count(*) AS n, sum(price) AS rev, sum(freight_value) AS fr
+           FROM shop_order_items GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value) AS paid FROM shop_order_payments GROUP BY 1)
+SELECT o.order_id, c.customer_unique_id, {_sql.expand_states('c.customer_state')} AS customer_state,
+       o.order_status, CAST({_PTS} AS TIMESTAMP) AS purchased_at,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS items, CAST(coalesce(l.rev, 0) AS DOUBLE) AS revenue,
+       CAST(coalesce(l.fr, 0) AS DOUBLE) AS freight, CAST(coalesce(p.paid, 0) AS DOUBLE) AS payments,
+       CASE WHEN o.order_status = 'delivered' THEN CAST(date_diff('day', CAST({_PTS} AS DATE),
+            CAST({_sql.valid_time('o.order_delivered_customer_date')} AS DATE)) AS INT) END
+         AS delivery_days
+FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN p ON o.order_id = p.order_id
+"""
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH l AS (SELECT order_id, sum(price) + sum(freight_value) AS t FROM shop_order_items GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value) AS paid FROM shop_order_payments GROUP BY 1),
+x AS (SELECT o.order_id, o.order_status, coalesce(l.t, 0) AS items_total, coalesce(p.paid, 0) AS paid_total
+      FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN p ON o.order_id = p.order_id)
+SELECT order_id, order_status, CAST(items_total AS DOUBLE) AS items_total,
+       CAST(paid_total AS DOUBLE) AS paid_total, CAST(paid_total - items_total AS DOUBLE) AS difference
+FROM x WHERE paid_total <> items_total
+"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(year({_PTS}) AS INT) AS year, CAST(month({_PTS}) AS INT) AS month,
+       coalesce(t.product_category_name_english, coalesce(p.product_category_name, 'unknown')) AS category,
+       CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS items,
+       CAST(sum(i.price) AS DOUBLE) AS revenue
+FROM shop_orders o JOIN shop_order_items i ON o.order_id = i.order_id
+JOIN shop_products p ON i.product_id = p.product_id
+LEFT JOIN shop_category_names t ON coalesce(p.product_category_name, 'unknown') = t.product_category_name
+WHERE {_PTS} IS NOT NULL GROUP BY 1, 2, 3
+"""
