@@ -23,6 +23,7 @@ from marketlens.operators import (
     sketches,
 )
 from marketlens.operators.scopes import order_scopes
+from marketlens.plans import ingest, report, storage, validation
 from marketlens.sources.tables import (
     CATEGORIES,
     CUSTOMERS,
@@ -37,6 +38,7 @@ from marketlens.sources.tables import (
     load_tables,
     read_table,
 )
+from marketlens.sources.workspace import new_run_dir
 
 
 def _t(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
@@ -535,3 +537,52 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """About one percent of cleaned reviews at every score."""
     return sketches.review_sample(_kept_reviews(spark, data_dir))
+
+
+# Jobs that store their results under a fresh folder of the shared location.
+
+
+def clean_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the nine raw tables and store them; stored row and column counts."""
+    raw = load_tables(spark, data_dir, ordered=(REVIEWS,))
+    return storage.clean_and_export(raw, new_run_dir(spark, "clean_and_export"))
+
+
+def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the nine tables as given; stored row counts."""
+    return storage.store_tables(load_tables(spark, data_dir), new_run_dir(spark, "export_tables"))
+
+
+def state_names_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite customers and geolocation with state names into a separate target."""
+    source = load_tables(spark, data_dir, names=(CUSTOMERS, GEOLOCATION))
+    return storage.state_names_update(spark, source, new_run_dir(spark, "state_names_update"))
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, run the twelve analyses, store each; their row counts."""
+    raw = load_tables(spark, data_dir, ordered=(REVIEWS,))
+    return report.analysis_report(spark, raw, new_run_dir(spark, "analysis_report"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, build the seventeen dashboard panels, store each; their row counts."""
+    raw = load_tables(spark, data_dir, ordered=(REVIEWS,))
+    return report.dashboard_refresh(spark, raw, new_run_dir(spark, "dashboard_refresh"))
+
+
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the order fact table; the stored table."""
+    raw = load_tables(spark, data_dir, names=(ORDERS, CUSTOMERS, ITEMS, PAYMENTS))
+    return report.store_order_facts(spark, raw, new_run_dir(spark, "order_facts"))
+
+
+def raw_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the raw tables, quarantine failing rows, store and return the report."""
+    raw = load_tables(spark, data_dir, ordered=(REVIEWS, GEOLOCATION))
+    return validation.raw_table_validation(spark, raw, new_run_dir(spark, "raw_table_validation"))
+
+
+def csv_ingest(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Load CSV exports under ``csv_root/<table>/`` into typed tables; counts per table."""
+    return ingest.ingest_csv_tables(spark, csv_root, new_run_dir(spark, "raw_csv_ingest"))
