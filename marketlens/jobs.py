@@ -39,6 +39,8 @@ from marketlens.sources.tables import (
     read_table,
 )
 from marketlens.sources.workspace import new_run_dir
+from marketlens.streaming import common as stream_common
+from marketlens.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
@@ -586,3 +588,59 @@ def raw_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, csv_root: str) -> DataFrame:
     """Load CSV exports under ``csv_root/<table>/`` into typed tables; counts per table."""
     return ingest.ingest_csv_tables(spark, csv_root, new_run_dir(spark, "raw_csv_ingest"))
+
+
+# Streaming jobs: the orders or reviews table of ``data_dir`` is read as a stream to its end.
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = new_run_dir(spark, job)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders into a table keyed by order; the upserted table."""
+    target, checkpoint = _stream_dirs(spark, "stream_order_ingest")
+    streams.ingest_orders(stream_common.table_stream(spark, data_dir, ORDERS), target, checkpoint)
+    return streams.current_orders(spark, target)
+
+
+def stream_review_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream reviews, keeping the first complete row per review id; the kept rows."""
+    target, checkpoint = _stream_dirs(spark, "stream_review_keep_first")
+    streams.keep_first_reviews(stream_common.table_stream(spark, data_dir, REVIEWS), target, checkpoint)
+    return streams.kept_reviews(spark, target)
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders against static lines; orders and revenue per purchase month."""
+    target, checkpoint = _stream_dirs(spark, "stream_monthly_revenue")
+    lines = streams.stored_line_totals(_t(spark, data_dir, ITEMS), f"{target}/line_totals")
+    streams.monthly_revenue_stream(
+        stream_common.table_stream(spark, data_dir, ORDERS), lines, target, checkpoint
+    )
+    return spark.read.parquet(f"{target}/result")
+
+
+def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders against static customer records; new people per month."""
+    target, checkpoint = _stream_dirs(spark, "stream_new_customers")
+    streams.new_customers_stream(
+        stream_common.table_stream(spark, data_dir, ORDERS),
+        _t(spark, data_dir, CUSTOMERS),
+        target,
+        checkpoint,
+    )
+    return spark.read.parquet(f"{target}/result")
+
+
+def stream_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders against static customer records; on-time deliveries per state."""
+    target, checkpoint = _stream_dirs(spark, "stream_delivery_sla")
+    streams.delivery_sla_stream(
+        stream_common.table_stream(spark, data_dir, ORDERS),
+        _t(spark, data_dir, CUSTOMERS),
+        target,
+        checkpoint,
+    )
+    return spark.read.parquet(f"{target}/result")
