@@ -15,6 +15,7 @@ from marketlens.operators import (
     dashboards,
     facts,
     geo,
+    models,
     profiling,
     reviews,
     sales,
@@ -644,3 +645,35 @@ def stream_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint,
     )
     return spark.read.parquet(f"{target}/result")
+
+
+# Learned scores.
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each person places no further active order after 2017."""
+    feats = models.churn_features(
+        _t(spark, data_dir, CUSTOMERS),
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, PAYMENTS),
+        _kept_reviews(spark, data_dir),
+    )
+    return models.churn_propensity(feats)
+
+
+def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each commented review is positive, learned from its text."""
+    return models.review_sentiment(_kept_reviews(spark, data_dir))
+
+
+def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted delivery days of every delivered order, from what is known at purchase."""
+    examples = models.delivery_examples(
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, CUSTOMERS),
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, SELLERS),
+        _t(spark, data_dir, PRODUCTS),
+    )
+    return models.delivery_time_estimate(examples)
