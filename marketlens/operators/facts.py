@@ -51,11 +51,9 @@ def buyer_orders(
 
 def category_labels(products: DataFrame, categories: DataFrame) -> DataFrame:
     """``product_id, category``: the English category name where one exists, else the product's
-    own category, 'unknown' when missing. The name table is joined by equality; Spark
-    broadcasts it when its measured size allows."""
-    names = categories.select(
-        "product_category_name", "product_category_name_english"
-    ).dropDuplicates(["product_category_name"])
+    own category, 'unknown' when missing. The name table is keyed by category name and joined
+    by equality; Spark broadcasts it when its measured size allows."""
+    names = categories.select("product_category_name", "product_category_name_english")
     p = products.select(
         "product_id",
         F.coalesce(F.col("product_category_name"), F.lit(UNKNOWN)).alias("product_category_name"),

@@ -24,6 +24,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,15 @@ def held_out(id_col: str) -> Column:
     return F.substring(F.col(id_col), -1, 1).isin("e", "f")
 
 
+def _fit(pipeline: Pipeline, training: DataFrame):
+    """Fit on training rows kept in executor memory (spilling to disk) for the iterations."""
+    cached = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
+
+
 def _probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
@@ -123,7 +133,7 @@ def churn_propensity(features: DataFrame) -> DataFrame:
             LogisticRegression(labelCol="churned", regParam=0.01, maxIter=100),
         ]
     )
-    model = pipeline.fit(data.where(~held_out("customer_unique_id")))
+    model = _fit(pipeline, data.where(~held_out("customer_unique_id")))
     return model.transform(data).select(
         "customer_unique_id", _probability().alias("churn_probability")
     )
@@ -155,7 +165,7 @@ def review_sentiment(reviews: DataFrame, features: int = 1 << 18) -> DataFrame:
             LogisticRegression(labelCol="positive", regParam=0.02, maxIter=100),
         ]
     )
-    model = pipeline.fit(data.where(~held_out("review_id")))
+    model = _fit(pipeline, data.where(~held_out("review_id")))
     return model.transform(data).select("review_id", _probability().alias("p_positive"))
 
 
@@ -239,10 +249,10 @@ def delivery_time_estimate(examples: DataFrame) -> DataFrame:
             StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
             OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats]),
             VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + nums, outputCol="features"),
-            GBTRegressor(labelCol="days", lossType="absolute", maxIter=60, maxDepth=5, seed=11),
+            GBTRegressor(labelCol="days", lossType="absolute", maxIter=40, maxDepth=5, seed=11),
         ]
     )
-    model = pipeline.fit(examples.where(~held_out("order_id")))
+    model = _fit(pipeline, examples.where(~held_out("order_id")))
     return model.transform(examples).select(
         "order_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days")
     )

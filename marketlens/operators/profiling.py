@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marketlens.functions import check_sql as sql
-from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.quantiles import exact_quantiles, split_points
 from marketlens.sources.tables import ROW_ORDER, data_columns
 
 
@@ -171,6 +171,14 @@ def describe_numeric(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
     The mean is the exact sum over the count, then a double.
     """
     frames = []
+    # Split points of all columns of one frame come from a single aggregation.
+    by_frame: dict[int, tuple[DataFrame, list[str]]] = {}
+    for _, df, c in columns:
+        by_frame.setdefault(id(df), (df, []))[1].append(c)
+    splits: dict[tuple[int, str], list] = {}
+    for key, (df, cols) in by_frame.items():
+        for c, points in split_points(df, cols).items():
+            splits[(key, c)] = points
     for t, df, c in columns:
         x = F.col(c)
         stats = df.agg(
@@ -182,7 +190,7 @@ def describe_numeric(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
             F.min(x).cast("double").alias("min"),
             F.max(x).cast("double").alias("max"),
         )
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75]).agg(
+        q = exact_quantiles(df, c, [0.25, 0.5, 0.75], splits=splits[(id(df), c)]).agg(
             *[
                 F.max(F.when(F.col("quantile") == p, F.col("value"))).alias(name)
                 for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))

@@ -29,17 +29,40 @@ def value_histogram_of(df: DataFrame, col: str, value: str = "value", count: str
     )
 
 
+def split_probabilities(buckets: int = DEFAULT_BUCKETS) -> list[float]:
+    return [i / buckets for i in range(1, buckets)]
+
+
+def split_points(df: DataFrame, cols: list[str], buckets: int = DEFAULT_BUCKETS) -> dict:
+    """Approximate ``buckets``-quantile split points of several columns in one aggregation.
+
+    The result is small (``buckets - 1`` numbers per column) and only steers how work is
+    divided; exact answers never depend on it.
+    """
+    probs = split_probabilities(buckets)
+    row = df.agg(
+        *[
+            F.percentile_approx(F.when(_finite(F.col(c)), F.col(c)), probs, 10_000).alias(f"s{i}")
+            for i, c in enumerate(cols)
+        ]
+    ).first()
+    return {c: sorted(set(row[f"s{i}"] or [])) for i, c in enumerate(cols)}
+
+
 def rank_histogram(
-    hist: DataFrame, value: str = "value", count: str = "n", buckets: int = DEFAULT_BUCKETS
+    hist: DataFrame,
+    value: str = "value",
+    count: str = "n",
+    buckets: int = DEFAULT_BUCKETS,
+    splits: list | None = None,
 ) -> DataFrame:
     """Add ``before`` (rows with a strictly smaller value) and ``total`` (all rows) to a histogram.
 
     ``hist`` holds one row per distinct value. Split points come from ``percentile_approx`` over
-    the distinct values and are small (``buckets - 1`` numbers).
+    the distinct values unless given (see :func:`split_points`).
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    splits_row = hist.agg(F.percentile_approx(value, probs, 10_000).alias("s")).first()
-    splits = sorted(set(splits_row["s"] or [])) if splits_row else []
+    if splits is None:
+        splits = split_points(hist, [value], buckets)[value]
     if splits:
         arr = F.array(*[F.lit(s) for s in splits])
         bucket = F.size(F.filter(arr, lambda s: s < F.col(value)))
@@ -66,7 +89,11 @@ def rank_histogram(
 
 
 def exact_quantiles(
-    df: DataFrame, col: str, qs: list[float], buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    col: str,
+    qs: list[float],
+    buckets: int = DEFAULT_BUCKETS,
+    splits: list | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``col`` (NULL and NaN skipped) as rows ``quantile, value`` (double).
 
@@ -74,7 +101,7 @@ def exact_quantiles(
     linearly between neighbours, so 1, 2, 3, 10 give 1.75, 2.5, 4.75 at the quartiles. With no
     values each quantile is NULL.
     """
-    ranked = rank_histogram(value_histogram_of(df, col), buckets=buckets)
+    ranked = rank_histogram(value_histogram_of(df, col), buckets=buckets, splits=splits)
     v = F.col("value").cast("double")
     covers_lo, covers_hi, picks = [], [], []
     for i, q in enumerate(qs):
@@ -98,11 +125,11 @@ def exact_quantiles(
 
 
 def rank_values(
-    df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS, splits: list | None = None
 ) -> DataFrame:
     """For each distinct non-NULL value of ``col``: ``value``, ``n``, ``smaller``, ``larger``
     (rows with a strictly smaller or larger value) and ``total``."""
-    ranked = rank_histogram(value_histogram_of(df, col), buckets=buckets)
+    ranked = rank_histogram(value_histogram_of(df, col), buckets=buckets, splits=splits)
     return ranked.withColumn(
         "larger", F.col("total") - F.col("before") - F.col("n")
     ).withColumnRenamed("before", "smaller")

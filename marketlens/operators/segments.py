@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money
 from marketlens.operators.customers import customer_value_exact
-from marketlens.operators.quantiles import quantile_score, rank_values
+from marketlens.operators.quantiles import quantile_score, rank_values, split_probabilities
 
 
-def _score(people: DataFrame, col: str, worse: str, out: str) -> DataFrame:
-    ranks = rank_values(people, col).select(
+def _score(people: DataFrame, col: str, worse: str, out: str, splits: list) -> DataFrame:
+    ranks = rank_values(people, col, splits=splits).select(
         F.col("value").alias(col), quantile_score(F.col(worse), F.col("total")).alias(out)
     )
     return people.join(ranks, col)
@@ -27,17 +27,33 @@ def rfm_scores(customers: DataFrame, orders: DataFrame, items: DataFrame) -> Dat
     """Per person of the lifetime-value population: recency in days before the latest purchase
     date, frequency (orders), monetary (revenue) and 1-5 scores, where a score is
     ``1 + floor(5 * W / N)`` with W the people with a strictly worse value."""
-    cv = customer_value_exact(customers, orders, items)
-    latest = cv.agg(F.max(F.to_date("last_purchase")).alias("d")).first()["d"]
-    people = cv.select(
+    cv = customer_value_exact(customers, orders, items).select(
         "customer_unique_id",
-        F.datediff(F.lit(latest), F.to_date("last_purchase")).alias("recency_days"),
+        F.unix_date(F.to_date("last_purchase")).alias("last_day"),
         F.col("total_orders").alias("frequency"),
         F.col("total_revenue").alias("monetary"),
     )
-    scored = _score(people, "recency_days", "larger", "r_score")
-    scored = _score(scored, "frequency", "smaller", "f_score")
-    scored = _score(scored, "monetary", "smaller", "m_score")
+    # One pass finds the latest purchase day and the split points that divide the ranking.
+    probs = split_probabilities()
+    row = cv.agg(
+        F.max("last_day").alias("latest"),
+        *[F.percentile_approx(c, probs, 10_000).alias(c) for c in ("last_day", "frequency", "monetary")],
+    ).first()
+    latest = row["latest"] or 0
+    people = cv.select(
+        "customer_unique_id",
+        (F.lit(latest) - F.col("last_day")).alias("recency_days"),
+        "frequency",
+        "monetary",
+    )
+
+    def splits(c: str) -> list:
+        return sorted(set(row[c] or []))
+
+    recency_splits = sorted({latest - d for d in splits("last_day")})
+    scored = _score(people, "recency_days", "larger", "r_score", recency_splits)
+    scored = _score(scored, "frequency", "smaller", "f_score", splits("frequency"))
+    scored = _score(scored, "monetary", "smaller", "m_score", splits("monetary"))
     return scored.select(
         "customer_unique_id",
         F.col("recency_days").cast("int").alias("recency_days"),

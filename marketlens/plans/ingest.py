@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.profiling import shape_and_nulls
 from marketlens.sources.csv import read_csv_table
-from marketlens.sources.store import read_stored, write_table
+from marketlens.sources.store import read_stored, write_tables
 from marketlens.sources.tables import SCHEMAS, TABLE_NAMES
 
 
@@ -19,8 +19,9 @@ def ingest_csv_tables(
     """Read ``csv_root/<name>/*.csv`` for each table with its declared types, binding columns
     by header name, store each in ``target`` (replacing earlier versions), and return
     ``table_name, row_count, null_cells`` over the declared columns, read back."""
-    for name in names:
-        write_table(read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", SCHEMAS[name]), target, name)
+    write_tables(
+        {n: read_csv_table(spark, f"{csv_root.rstrip('/')}/{n}", SCHEMAS[n]) for n in names}, target
+    )
     frames = []
     for name in names:
         stored = read_stored(spark, target, name).select(*[f.name for f in SCHEMAS[name].fields])

@@ -11,7 +11,7 @@ from marketlens.operators import facts
 from marketlens.operators import reviews as rv
 from marketlens.operators import sales
 from marketlens.plans.storage import clean_and_export
-from marketlens.sources.store import read_stored_tables, stored_counts, write_table
+from marketlens.sources.store import read_stored_tables, stored_counts, write_table, write_tables
 from marketlens.sources.tables import (
     CATEGORIES,
     CUSTOMERS,
@@ -81,8 +81,7 @@ def _store_all(
     target: str,
     label: str,
 ) -> DataFrame:
-    for name, df in results.items():
-        write_table(df, target, name)
+    write_tables(results, target)
     return stored_counts(spark, target, list(results), label=label)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import clean_dataset, expand_state_codes
-from marketlens.sources.store import export_tables, read_stored, write_table
+from marketlens.sources.store import export_tables, read_stored, write_table, write_tables
 from marketlens.sources.tables import CUSTOMERS, GEOLOCATION, TABLE_NAMES, data_columns
 
 STATE_COLUMNS = {CUSTOMERS: "customer_state", GEOLOCATION: "geolocation_state"}
@@ -22,8 +22,7 @@ def clean_and_export(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """
     cleaned = clean_dataset(tables)
     spark = next(iter(tables.values())).sparkSession
-    for name in TABLE_NAMES:
-        write_table(cleaned[name], target, name)
+    write_tables({name: cleaned[name] for name in TABLE_NAMES}, target)
     frames = []
     for name in TABLE_NAMES:
         stored = read_stored(spark, target, name)

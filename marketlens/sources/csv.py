@@ -8,6 +8,7 @@ fields may hold commas, doubled quotes and line breaks, so files are read whole
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,16 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     NULL; extra columns follow as text. Empty fields and the pandas missing-value tokens are
     NULL; all other text is kept exactly, leading zeros and line breaks included.
     """
+    files = list_files(spark, path)
+
+    def header(f: str) -> tuple[str, ...]:
+        return tuple(c.lstrip(BOM) for c in _reader(spark).csv(f).columns)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = list(pool.map(header, files))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in list_files(spark, path):
-        header = tuple(c.lstrip(BOM) for c in _reader(spark).csv(f).columns)
-        groups.setdefault(header, []).append(f)
+    for f, h in zip(files, headers):
+        groups.setdefault(h, []).append(f)
     if not groups:
         raise FileNotFoundError(f"no CSV files under {path}")
     parts = [_strip_bom(_reader(spark).csv(files)) for files in groups.values()]

@@ -7,6 +7,7 @@ Helper columns such as ROW_ORDER are never stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,22 @@ def write_table(df: DataFrame, target: str, name: str) -> None:
         out.parquet(f"{target.rstrip('/')}/{name}")
 
 
+def write_tables(frames: dict[str, DataFrame], target: str, parallel: int = 4) -> None:
+    """Store several independent tables, running up to ``parallel`` Spark jobs at once.
+
+    Each table is still replaced in full; a failure of one write is raised after the others
+    finish.
+    """
+    if parallel <= 1 or len(frames) <= 1:
+        for name, df in frames.items():
+            write_table(df, target, name)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write_table, df, target, name) for name, df in frames.items()]
+        for f in futures:
+            f.result()
+
+
 def read_stored(spark: SparkSession, target: str, name: str) -> DataFrame:
     """Scan table ``name`` of ``target``."""
     if target.startswith(CATALOG_PREFIX):
@@ -52,6 +69,5 @@ def export_tables(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Replace each stored table of ``target`` with the given version, one by one (no
     transaction across tables), and report ``table_name, row_count`` read back."""
     spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
-        write_table(df, target, name)
+    write_tables(tables, target)
     return stored_counts(spark, target, list(tables))
