@@ -4,6 +4,8 @@ point that discards far-off coordinates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,22 +51,20 @@ def zip_centroid_trimmed(geolocation: DataFrame, tolerance: float = 0.5) -> Data
     the median point until nothing more is dropped or nothing would remain.
 
     Each round is one distributed pass over the zips still changing; the loop runs on the
-    driver and reads back only the number of changing zips. Every round's state is
-    checkpointed to the shared folder, so lineage stays short and a lost executor recomputes
-    one round at most. A zip's point set shrinks every round it changes, so the loop ends.
+    driver and only asks whether any zip is still changing. Each round's rows are checkpointed
+    to the shared folder, so lineage stays short and a lost executor recomputes one round at
+    most; zips that settle are set aside and not touched again. A zip's point set shrinks in
+    every round it changes, so the loop ends.
     """
-    spark = geolocation.sparkSession
-    checkpoint_root(spark)
-    state = drop_exact_duplicates(geolocation).select(
+    checkpoint_root(geolocation.sparkSession)
+    active = drop_exact_duplicates(geolocation).select(
         F.col(ZIP).alias("zip"),
         F.col("geolocation_lat").alias("lat"),
         F.col("geolocation_lng").alias("lng"),
         F.lit(True).alias("kept"),
-        F.lit(False).alias("done"),
     )
-    state = state.checkpoint()
+    settled = []
     while True:
-        active = state.where(~F.col("done"))
         medians = active.where("kept").groupBy("zip").agg(
             F.median("lat").alias("_mlat"), F.median("lng").alias("_mlng")
         )
@@ -78,17 +78,23 @@ def zip_centroid_trimmed(geolocation: DataFrame, tolerance: float = 0.5) -> Data
             F.count_if("_near").alias("_n_new"), F.count_if("kept").alias("_n_old")
         )
         changing = (F.col("_n_new") > 0) & (F.col("_n_new") < F.col("_n_old"))
-        stepped = judged.join(counts, "zip").select(
-            "zip",
-            "lat",
-            "lng",
-            F.when(changing, F.col("_near")).otherwise(F.col("kept")).alias("kept"),
-            (~changing).alias("done"),
+        stepped = (
+            judged.join(counts, "zip")
+            .select(
+                "zip",
+                "lat",
+                "lng",
+                F.when(changing, F.col("_near")).otherwise(F.col("kept")).alias("kept"),
+                changing.alias("_changing"),
+            )
+            .checkpoint()
         )
-        state = state.where("done").unionByName(stepped).checkpoint()
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        settled.append(stepped.where(~F.col("_changing")).drop("_changing"))
+        active = stepped.where("_changing").drop("_changing")
+        if active.isEmpty():
             break
-    return state.groupBy(F.col("zip").alias("zip_code_prefix")).agg(
+    points = reduce(lambda x, y: x.unionByName(y), settled)
+    return points.groupBy(F.col("zip").alias("zip_code_prefix")).agg(
         F.count_if("kept").alias("points_kept"),
         F.count_if(~F.col("kept")).alias("points_dropped"),
         F.avg(F.when(F.col("kept"), F.col("lat"))).alias("lat"),

@@ -9,11 +9,13 @@ numbers are a pure function of the value, so a recomputed task gives the same an
 
 from __future__ import annotations
 
+import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 1024
 
 
 def _finite(c: Column) -> Column:
@@ -49,6 +51,25 @@ def split_points(df: DataFrame, cols: list[str], buckets: int = DEFAULT_BUCKETS)
     return {c: sorted(set(row[f"s{i}"] or [])) for i, c in enumerate(cols)}
 
 
+def _bucketed(hist: DataFrame, value: str, splits: list) -> DataFrame:
+    """Add ``_bucket``: the number of split points at or below the value (a binary search in
+    the JVM), so equal values share a bucket and buckets follow value order."""
+    edges = sorted({float(s) for s in splits if s is not None})
+    if not edges:
+        return hist.withColumn("_bucket", F.lit(0))
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *edges, math.inf],
+        inputCol="_as_double",
+        outputCol="_bucket_d",
+    )
+    keyed = hist.withColumn("_as_double", F.col(value).cast("double"))
+    return (
+        bucketizer.transform(keyed)
+        .withColumn("_bucket", F.col("_bucket_d").cast("int"))
+        .drop("_as_double", "_bucket_d")
+    )
+
+
 def rank_histogram(
     hist: DataFrame,
     value: str = "value",
@@ -63,12 +84,7 @@ def rank_histogram(
     """
     if splits is None:
         splits = split_points(hist, [value], buckets)[value]
-    if splits:
-        arr = F.array(*[F.lit(s) for s in splits])
-        bucket = F.size(F.filter(arr, lambda s: s < F.col(value)))
-    else:
-        bucket = F.lit(0)
-    with_bucket = hist.withColumn("_bucket", bucket.cast("int"))
+    with_bucket = _bucketed(hist, value, splits)
     running = Window.partitionBy("_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
     )
