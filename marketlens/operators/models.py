@@ -249,7 +249,7 @@ def delivery_time_estimate(examples: DataFrame) -> DataFrame:
             StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
             OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats]),
             VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + nums, outputCol="features"),
-            GBTRegressor(labelCol="days", lossType="absolute", maxIter=40, maxDepth=5, seed=11),
+            GBTRegressor(labelCol="days", lossType="absolute", maxIter=20, maxDepth=5, seed=11),
         ]
     )
     model = _fit(pipeline, examples.where(~held_out("order_id")))
