@@ -677,3 +677,16 @@ def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, PRODUCTS),
     )
     return models.delivery_time_estimate(examples)
+
+
+# Further analyses of the same tables.
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact active people per month and the share also active the month before."""
+    return customers.monthly_active_customers(_t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS))
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hours from review creation to answer, per score."""
+    return reviews.review_response_time(_kept_reviews(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
-from marketlens.functions.numbers import pct, ratio
+from marketlens.functions.numbers import pct, ratio, round_ratio
+from marketlens.functions.times import parse_time
 
 
 def satisfaction_score(reviews: DataFrame, threshold: int = 4) -> DataFrame:
@@ -113,3 +114,33 @@ SELECT {sql.scaled_round('sum(review_score)', 'count(*)', 100)} AS avg_review_sc
        round(stddev_samp(review_score), 2) AS stddev_review_score
 FROM {_KEPT}
 """
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per score of cleaned reviews: reviews, those with valid creation and answer times, and
+    the mean hours from creation to answer (exact mean of whole seconds, 2 places)."""
+    created = parse_time("review_creation_date")
+    answered = parse_time("review_answer_timestamp")
+    seconds = F.unix_seconds(answered.cast("timestamp")) - F.unix_seconds(created.cast("timestamp"))
+    per = reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(seconds).alias("answered"),
+        F.sum(seconds).alias("_seconds"),
+    )
+    return per.select(
+        "review_score",
+        "reviews",
+        "answered",
+        round_ratio("_seconds", F.col("answered") * 3600).alias("mean_hours_to_answer"),
+    ).orderBy("review_score")
+
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH t AS (
+  SELECT review_score,
+         epoch({sql.valid_time('review_answer_timestamp')}) - epoch({sql.valid_time('review_creation_date')}) AS s
+  FROM {_KEPT})
+SELECT review_score, CAST(count(*) AS BIGINT) AS reviews, CAST(count(s) AS BIGINT) AS answered,
+       {sql.scaled_round('sum(s)', 'count(s) * 3600', 100)} AS mean_hours_to_answer
+FROM t GROUP BY 1 ORDER BY 1
+"""

@@ -20,6 +20,8 @@ CASES = [
     (jobs.nps_ten_point, reviews.NPS_TEN_POINT_SQL),
     (jobs.nps_five_point, reviews.NPS_FIVE_POINT_SQL),
     (jobs.review_score_stats, reviews.REVIEW_SCORE_STATS_SQL),
+    (jobs.monthly_active_customers, customers.MONTHLY_ACTIVE_CUSTOMERS_SQL),
+    (jobs.review_response_time, reviews.REVIEW_RESPONSE_TIME_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
