@@ -73,13 +73,13 @@ def zip_centroid_trimmed(geolocation: DataFrame, tolerance: float = 0.5) -> Data
             & (F.abs(F.col("lat") - F.col("_mlat")) <= tolerance)
             & (F.abs(F.col("lng") - F.col("_mlng")) <= tolerance)
         )
-        judged = active.join(medians, "zip").withColumn("_near", near)
-        counts = judged.groupBy("zip").agg(
+        rated = active.join(medians, "zip").withColumn("_near", near)
+        counts = rated.groupBy("zip").agg(
             F.count_if("_near").alias("_n_new"), F.count_if("kept").alias("_n_old")
         )
         changing = (F.col("_n_new") > 0) & (F.col("_n_new") < F.col("_n_old"))
         stepped = (
-            judged.join(counts, "zip")
+            rated.join(counts, "zip")
             .select(
                 "zip",
                 "lat",

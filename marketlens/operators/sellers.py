@@ -51,7 +51,7 @@ def seller_performance(
             F.sum("revenue").alias("revenue"),
             F.sum("freight").alias("freight"),
             F.count_if(F.col("on_time")).alias("_on_time"),
-            F.count("on_time").alias("_judged"),
+            F.count("on_time").alias("_rated"),
             F.sum("_score_sum").alias("_score_sum"),
             F.sum("_reviews").alias("_reviews"),
         )
@@ -64,7 +64,7 @@ def seller_performance(
         F.col("items").cast("long").alias("items"),
         money("revenue").alias("revenue"),
         money("freight").alias("freight"),
-        pct("_on_time", "_judged").alias("on_time_pct"),
+        pct("_on_time", "_rated").alias("on_time_pct"),
         ratio("_score_sum", "_reviews").alias("avg_review_score"),
     )
 
@@ -119,11 +119,11 @@ rv AS (SELECT order_id, sum(review_score) AS s, count(*) AS c FROM {sql.kept_rev
 agg AS (
   SELECT p.seller_id, count(*) AS orders, sum(n) AS items, sum(revenue) AS revenue,
          sum(freight) AS freight, count(*) FILTER (WHERE on_time) AS ot,
-         count(on_time) AS judged, sum(rv.s) AS s, sum(rv.c) AS c
+         count(on_time) AS rated, sum(rv.s) AS s, sum(rv.c) AS c
   FROM pairs p LEFT JOIN punct USING (order_id) LEFT JOIN rv USING (order_id) GROUP BY 1)
 SELECT a.seller_id, s.seller_state, CAST(orders AS BIGINT) AS orders, CAST(items AS BIGINT) AS items,
        CAST(revenue AS DOUBLE) AS revenue, CAST(freight AS DOUBLE) AS freight,
-       {sql.pct('ot', 'judged')} AS on_time_pct,
+       {sql.pct('ot', 'rated')} AS on_time_pct,
        {sql.scaled_round('s', 'c', 100)} AS avg_review_score
 FROM agg a LEFT JOIN shop_sellers s ON a.seller_id = s.seller_id
 """

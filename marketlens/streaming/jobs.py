@@ -167,8 +167,8 @@ def delivery_sla_stream(
     buyers = customers.select(
         "customer_id", expand_states("customer_state").alias("customer_state")
     )
-    judged = delivery_punctuality(orders_stream).join(buyers, "customer_id")
-    counts = judged.groupBy("customer_state").agg(
+    rated = delivery_punctuality(orders_stream).join(buyers, "customer_id")
+    counts = rated.groupBy("customer_state").agg(
         F.count_if("on_time").alias("on_time"), F.count_if(~F.col("on_time")).alias("late")
     )
 
