@@ -1,7 +1,8 @@
 """Aggregate tables behind the executive, geographic, customer and delivery dashboard pages.
 
-Each panel is one aggregation. Shares of a whole are taken with a window over the aggregated
-rows, which are few (statuses, scores, states, buckets), never over raw rows.
+Each panel is one aggregation over an order view (see ``marketlens.operators.order_views``)
+or a single table. Shares of a whole are taken with a window over the aggregated rows, which
+are few (statuses, scores, states, buckets), never over raw rows.
 """
 
 from __future__ import annotations
@@ -9,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.windows import every_row
-
 from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money, pct, ratio
 from marketlens.functions.states import expand_states
 from marketlens.functions.times import parse_time
-from marketlens.operators.customers import orders_per_person, value_orders
-from marketlens.operators.facts import buyer_orders, category_labels, order_line_totals
-from marketlens.operators.sales import monthly_new_customers, monthly_revenue, state_revenue_totals
-
+from marketlens.functions.windows import every_row
+from marketlens.operators.customers import orders_per_person_of
+from marketlens.operators.facts import category_labels
+from marketlens.operators.order_views import JoinedOrders
+from marketlens.operators.sales import (
+    monthly_new_customers_of,
+    monthly_revenue_of,
+    state_revenue_totals_of,
+)
 
 
 def _total(col: str):
@@ -34,27 +38,22 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def executive_kpis(
-    customers: DataFrame, orders: DataFrame, items: DataFrame, review_stats: DataFrame
-) -> DataFrame:
+def executive_kpis_of(v, review_stats: DataFrame) -> DataFrame:
     """Orders, people, revenue, average order value and average review score in one row.
 
     ``review_stats`` is the output of ``review_score_stats`` over cleaned reviews.
     """
-    n_orders = orders.agg(F.count_distinct("order_id").alias("total_orders"))
+    n_orders = v.orders("all").agg(F.count_distinct("order_id").alias("total_orders"))
     people = (
-        customers.join(orders.select("customer_id"), "customer_id", "left_semi")
+        v.buyer_orders("all")
         .select("customer_unique_id")
         .distinct()
         .agg(F.count(F.lit(1)).alias("total_customers"))
     )
-    lines = order_line_totals(items).join(orders.select("order_id"), "order_id", "left_semi")
-    revenue = lines.agg(
+    revenue = v.order_lines("all").agg(
         F.sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_orders_with_lines")
     )
-    row = combine_rows(
-        n_orders, people, revenue, review_stats.select("avg_review_score")
-    )
+    row = combine_rows(n_orders, people, revenue, review_stats.select("avg_review_score"))
     return row.select(
         "total_orders",
         "total_customers",
@@ -64,21 +63,35 @@ def executive_kpis(
     )
 
 
-def revenue_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
+def executive_kpis(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, review_stats: DataFrame
+) -> DataFrame:
+    return executive_kpis_of(JoinedOrders(customers, orders, items), review_stats)
+
+
+def revenue_trend_of(v) -> DataFrame:
     """Orders with lines and their revenue per calendar month of dated purchase."""
-    return monthly_revenue(orders, items).select(
+    return monthly_revenue_of(v).select(
         "year", "month", "total_orders", money("revenue").alias("revenue")
     ).orderBy("year", "month")
 
 
-def orders_by_status(orders: DataFrame) -> DataFrame:
+def revenue_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return revenue_trend_of(JoinedOrders(None, orders, items))
+
+
+def orders_by_status_of(v) -> DataFrame:
     """Number and share of orders per status; NULL is its own row."""
-    per = orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders"))
+    per = v.orders("all").groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders"))
     return per.select(
         "order_status", "total_orders", pct("total_orders", _total("total_orders")).alias("share_pct")
     ).orderBy(F.desc("total_orders"), "order_status")
 
 
+def orders_by_status(orders: DataFrame) -> DataFrame:
+    return orders_by_status_of(JoinedOrders(None, orders))
+
+
 def review_score_mix(reviews: DataFrame) -> DataFrame:
     """Number and share of cleaned reviews per score."""
     per = reviews.groupBy("review_score").agg(F.count(F.lit(1)).alias("total_reviews"))
@@ -89,15 +102,15 @@ def review_score_mix(reviews: DataFrame) -> DataFrame:
     ).orderBy("review_score")
 
 
-def category_totals(
-    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+def category_totals_of(
+    v, items: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Per category label: ``category, items, revenue`` (exact) over lines of known orders.
 
     Lines are summed per product before the product join.
     """
     per_product = (
-        items.join(orders.select("order_id"), "order_id", "left_semi")
+        items.join(v.orders("all").select("order_id"), "order_id", "left_semi")
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
     )
@@ -108,22 +121,27 @@ def category_totals(
     )
 
 
-def top_categories(
-    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame, k: int = 10
+def top_categories_of(
+    v, items: DataFrame, products: DataFrame, categories: DataFrame, k: int = 10
 ) -> DataFrame:
     """The k category labels with the highest revenue; ties by label ascending."""
     return (
-        category_totals(orders, items, products, categories)
+        category_totals_of(v, items, products, categories)
         .orderBy(F.desc("revenue"), F.asc_nulls_last("category"))
         .limit(k)
         .select("category", F.col("items").cast("long").alias("items"), money("revenue").alias("revenue"))
     )
 
 
-def state_revenue(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def top_categories(
+    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame, k: int = 10
+) -> DataFrame:
+    return top_categories_of(JoinedOrders(None, orders), items, products, categories, k)
+
+
+def state_revenue_of(v) -> DataFrame:
     """Orders, revenue and revenue share per buyer state with lines."""
-    per = state_revenue_totals(customers, orders, items)
-    return per.select(
+    return state_revenue_totals_of(v).select(
         "customer_state",
         "total_orders",
         money("revenue").alias("revenue"),
@@ -131,11 +149,13 @@ def state_revenue(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
     ).orderBy(F.desc("revenue"), F.asc_nulls_last("customer_state"))
 
 
-def top_bottom_states(
-    customers: DataFrame, orders: DataFrame, items: DataFrame, k: int = 5
-) -> DataFrame:
+def state_revenue(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    return state_revenue_of(JoinedOrders(customers, orders, items))
+
+
+def top_bottom_states_of(v, k: int = 5) -> DataFrame:
     """The k states with the highest and the k with the lowest revenue, with positions."""
-    per = state_revenue_totals(customers, orders, items).select("customer_state", "revenue")
+    per = state_revenue_totals_of(v).select("customer_state", "revenue")
     top = Window.orderBy(F.desc("revenue"), F.asc_nulls_last("customer_state"))
     bottom = Window.orderBy(F.asc("revenue"), F.asc_nulls_last("customer_state"))
     ranked = per.select(
@@ -161,6 +181,12 @@ def top_bottom_states(
     )
 
 
+def top_bottom_states(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, k: int = 5
+) -> DataFrame:
+    return top_bottom_states_of(JoinedOrders(customers, orders, items), k)
+
+
 def customer_density(customers: DataFrame) -> DataFrame:
     """Distinct people per buyer state; a person counts in each state they bought from."""
     per = (
@@ -177,10 +203,9 @@ def customer_density(customers: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_customers"), F.asc_nulls_last("customer_state"))
 
 
-def freight_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def freight_by_state_of(v) -> DataFrame:
     """Freight per buyer state: total, per order and as a share of revenue."""
-    per = state_revenue_totals(customers, orders, items)
-    return per.select(
+    return state_revenue_totals_of(v).select(
         "customer_state",
         money("freight").alias("total_freight"),
         ratio("freight", "total_orders").alias("avg_freight_per_order"),
@@ -188,16 +213,23 @@ def freight_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame)
     ).orderBy(F.asc_nulls_last("customer_state"))
 
 
-def acquisition_trend(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def freight_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    return freight_by_state_of(JoinedOrders(customers, orders, items))
+
+
+def acquisition_trend_of(v) -> DataFrame:
     """New people per month of first purchase with the running total so far."""
-    monthly = monthly_new_customers(customers, orders)
     running = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
-    return monthly.withColumn(
+    return monthly_new_customers_of(v).withColumn(
         "cumulative_customers", F.sum("new_customers").over(running).cast("long")
     ).orderBy("year", "month")
 
 
-def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def acquisition_trend(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    return acquisition_trend_of(JoinedOrders(customers, orders))
+
+
+def cohort_retention_of(v) -> DataFrame:
     """Per cohort (month of first active purchase) and months since: active people and share.
 
     Each person's set of active months is bounded by the calendar, so it is collected per
@@ -205,7 +237,7 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """
     month_index = F.year("purchased_at") * 12 + F.month("purchased_at") - 1
     per_person = (
-        buyer_orders(customers, orders, "active", expand=False)
+        v.buyer_orders("active")
         .where(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id")
         .agg(F.collect_set(month_index).alias("months"))
@@ -231,9 +263,13 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def repeat_purchase_distribution(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    return cohort_retention_of(JoinedOrders(customers, orders))
+
+
+def repeat_purchase_distribution_of(v) -> DataFrame:
     """Number and share of people by how many orders they placed."""
-    per = orders_per_person(customers, orders).groupBy("order_count").agg(
+    per = orders_per_person_of(v).groupBy("order_count").agg(
         F.count(F.lit(1)).alias("total_customers")
     )
     return per.select(
@@ -243,14 +279,18 @@ def repeat_purchase_distribution(customers: DataFrame, orders: DataFrame) -> Dat
     ).orderBy("order_count")
 
 
-def ltv_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def repeat_purchase_distribution(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    return repeat_purchase_distribution_of(JoinedOrders(customers, orders))
+
+
+def ltv_by_state_of(v) -> DataFrame:
     """People, revenue and revenue per person by buyer state, over the lifetime-value orders.
 
     Revenue is split by the state of each order's record, so a person who moved counts in each
     of their states.
     """
     per_pair = (
-        value_orders(customers, orders, items)
+        v.buyer_lines("active")
         .groupBy("customer_state", "customer_unique_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -265,17 +305,16 @@ def ltv_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> D
     ).orderBy(F.asc_nulls_last("customer_state"))
 
 
-def _delivered(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("order_status") == "delivered")
+def ltv_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    return ltv_by_state_of(JoinedOrders(customers, orders, items))
 
 
-def delivery_time_distribution(orders: DataFrame, bucket_days: int = 5) -> DataFrame:
+def delivery_time_distribution_of(v, bucket_days: int = 5) -> DataFrame:
     """Delivered orders by buckets of calendar days from purchase to delivery (may be negative)."""
-    purchased = parse_time("order_purchase_timestamp")
-    delivered = parse_time("order_delivered_customer_date")
-    days = F.datediff(F.to_date(delivered), F.to_date(purchased))
+    days = F.datediff(F.to_date("delivered_at"), F.to_date("purchased_at"))
     per = (
-        _delivered(orders)
+        v.orders("all")
+        .where(F.col("order_status") == "delivered")
         .select(days.alias("days"))
         .where(F.col("days").isNotNull())
         .groupBy((F.floor(F.col("days") / bucket_days) * bucket_days).cast("int").alias("bucket_start"))
@@ -286,13 +325,17 @@ def delivery_time_distribution(orders: DataFrame, bucket_days: int = 5) -> DataF
     ).orderBy("bucket_start")
 
 
+def delivery_time_distribution(orders: DataFrame, bucket_days: int = 5) -> DataFrame:
+    return delivery_time_distribution_of(JoinedOrders(None, orders), bucket_days)
+
+
 def delivery_punctuality(orders: DataFrame) -> DataFrame:
-    """Delivered orders with valid delivery and estimate times: ``order_id, customer_id, on_time``
-    (delivery date on or before the estimated date)."""
+    """Delivered raw orders with valid delivery and estimate times: ``order_id, customer_id,
+    on_time`` (delivery date on or before the estimated date)."""
     delivered = parse_time("order_delivered_customer_date")
     estimated = parse_time("order_estimated_delivery_date")
     return (
-        _delivered(orders)
+        orders.where(F.col("order_status") == "delivered")
         .select(
             "order_id",
             "customer_id",
@@ -311,15 +354,24 @@ def on_time_counts(punctual: DataFrame, key: str) -> DataFrame:
     )
 
 
-def on_time_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def on_time_by_state_of(v) -> DataFrame:
     """Delivered orders on time and late per buyer state, against the estimated date."""
-    buyers = customers.select(
-        "customer_id", expand_states("customer_state").alias("customer_state")
+    punctual = (
+        v.buyer_orders("all")
+        .where(F.col("order_status") == "delivered")
+        .select(
+            "customer_state",
+            (F.to_date("delivered_at") <= F.to_date("estimated_at")).alias("on_time"),
+        )
+        .where(F.col("on_time").isNotNull())
     )
-    punctual = delivery_punctuality(orders).join(buyers, "customer_id")
     return on_time_counts(punctual, "customer_state").orderBy(F.asc_nulls_last("customer_state"))
 
 
+def on_time_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    return on_time_by_state_of(JoinedOrders(customers, orders))
+
+
 def payment_methods(payments: DataFrame) -> DataFrame:
     """Payments, orders and value per payment type, with each type's share of value."""
     per = payments.groupBy("payment_type").agg(
@@ -348,7 +400,6 @@ def installment_distribution(payments: DataFrame) -> DataFrame:
         ratio("total_value", "payments").alias("avg_value"),
     ).orderBy("payment_installments")
 
-
 # DuckDB statements of what each query returns, used by the tests.
 _TS = sql.valid_time("o.order_purchase_timestamp")
 _STATE = sql.expand_states("c.customer_state")

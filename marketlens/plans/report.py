@@ -1,5 +1,6 @@
-"""The analysis report and the dashboard refresh: clean once, then compute every result from
-that one stored snapshot and store each result under its name."""
+"""The analysis report and the dashboard refresh: clean once, store a one-row-per-order view
+table built from that snapshot with two joins, compute every result from it (no result repeats
+the order joins), and store each result under its name."""
 
 from __future__ import annotations
 
@@ -11,7 +12,14 @@ from marketlens.operators import facts
 from marketlens.operators import reviews as rv
 from marketlens.operators import sales
 from marketlens.plans.storage import clean_and_export
-from marketlens.sources.store import read_stored_tables, stored_counts, write_table, write_tables
+from marketlens.operators.order_views import StoredOrders, order_view_table
+from marketlens.sources.store import (
+    read_stored,
+    read_stored_tables,
+    stored_counts,
+    write_table,
+    write_tables,
+)
 from marketlens.sources.tables import (
     CATEGORIES,
     CUSTOMERS,
@@ -26,44 +34,54 @@ from marketlens.sources.tables import (
 Tables = dict[str, DataFrame]
 
 
-def analysis_results(t: Tables) -> dict[str, DataFrame]:
-    """The twelve analyses over cleaned tables (reviews already one row per review id)."""
-    c, o, i, r = t[CUSTOMERS], t[ORDERS], t[ITEMS], t[REVIEWS]
+def order_views_of(spark: SparkSession, t: Tables, workdir: str) -> StoredOrders:
+    """Build the one-row-per-order view table from the snapshot once, store it under
+    ``workdir/order_view`` and serve every order view from it."""
+    write_table(order_view_table(t[CUSTOMERS], t[ORDERS], t[ITEMS]), workdir, "order_view")
+    return StoredOrders(read_stored(spark, workdir, "order_view"))
+
+
+def analysis_results(t: Tables, v) -> dict[str, DataFrame]:
+    """The twelve analyses over cleaned tables (reviews already one row per review id) and
+    their order views ``v``."""
+    r = t[REVIEWS]
     return {
-        "top_states_by_orders": sales.top_states_by_orders(c, o),
-        "top_states_by_revenue": sales.top_states_by_revenue(c, o, i),
-        "top_state_categories": sales.top_state_categories(c, o, i, t[PRODUCTS], t[CATEGORIES]),
-        "monthly_new_customers": sales.monthly_new_customers(c, o),
-        "best_month_per_year": sales.best_month_per_year(o, i),
-        "retention_rate": cm.retention_rate(c, o),
-        "repeat_purchase_rate": cm.repeat_purchase_rate(c, o),
-        "churn_by_last_year": cm.churn_by_last_year(c, o),
-        "lifetime_value": cm.lifetime_value(c, o, i),
+        "top_states_by_orders": sales.top_states_by_orders_of(v),
+        "top_states_by_revenue": sales.top_states_by_revenue_of(v),
+        "top_state_categories": sales.top_state_categories_of(
+            v, t[ITEMS], t[PRODUCTS], t[CATEGORIES]
+        ),
+        "monthly_new_customers": sales.monthly_new_customers_of(v),
+        "best_month_per_year": sales.best_month_per_year_of(v),
+        "retention_rate": cm.retention_rate_of(v),
+        "repeat_purchase_rate": cm.repeat_purchase_rate_of(v),
+        "churn_by_last_year": cm.churn_by_last_year_of(v),
+        "lifetime_value": cm.lifetime_value_of(v),
         "satisfaction_score": rv.satisfaction_score(r),
         "nps_ten_point": rv.nps_ten_point(r),
         "review_score_stats": rv.review_score_stats(r),
     }
 
 
-def dashboard_panels(t: Tables) -> dict[str, DataFrame]:
-    """The seventeen dashboard panel tables over cleaned tables."""
-    c, o, i, r, p = t[CUSTOMERS], t[ORDERS], t[ITEMS], t[REVIEWS], t[PAYMENTS]
+def dashboard_panels(t: Tables, v) -> dict[str, DataFrame]:
+    """The seventeen dashboard panel tables over cleaned tables and their order views ``v``."""
+    r, p = t[REVIEWS], t[PAYMENTS]
     return {
-        "executive_kpis": db.executive_kpis(c, o, i, rv.review_score_stats(r)),
-        "revenue_trend": db.revenue_trend(o, i),
-        "orders_by_status": db.orders_by_status(o),
+        "executive_kpis": db.executive_kpis_of(v, rv.review_score_stats(r)),
+        "revenue_trend": db.revenue_trend_of(v),
+        "orders_by_status": db.orders_by_status_of(v),
         "review_score_mix": db.review_score_mix(r),
-        "top_categories": db.top_categories(o, i, t[PRODUCTS], t[CATEGORIES]),
-        "state_revenue": db.state_revenue(c, o, i),
-        "top_bottom_states": db.top_bottom_states(c, o, i),
-        "customer_density": db.customer_density(c),
-        "freight_by_state": db.freight_by_state(c, o, i),
-        "acquisition_trend": db.acquisition_trend(c, o),
-        "cohort_retention": db.cohort_retention(c, o),
-        "repeat_purchase_distribution": db.repeat_purchase_distribution(c, o),
-        "ltv_by_state": db.ltv_by_state(c, o, i),
-        "delivery_time_distribution": db.delivery_time_distribution(o),
-        "on_time_by_state": db.on_time_by_state(c, o),
+        "top_categories": db.top_categories_of(v, t[ITEMS], t[PRODUCTS], t[CATEGORIES]),
+        "state_revenue": db.state_revenue_of(v),
+        "top_bottom_states": db.top_bottom_states_of(v),
+        "customer_density": db.customer_density(t[CUSTOMERS]),
+        "freight_by_state": db.freight_by_state_of(v),
+        "acquisition_trend": db.acquisition_trend_of(v),
+        "cohort_retention": db.cohort_retention_of(v),
+        "repeat_purchase_distribution": db.repeat_purchase_distribution_of(v),
+        "ltv_by_state": db.ltv_by_state_of(v),
+        "delivery_time_distribution": db.delivery_time_distribution_of(v),
+        "on_time_by_state": db.on_time_by_state_of(v),
         "payment_methods": db.payment_methods(p),
         "installment_distribution": db.installment_distribution(p),
     }
@@ -90,15 +108,17 @@ def analysis_report(spark: SparkSession, raw: Tables, workdir: str) -> DataFrame
     store each under ``workdir/results/<name>``, publish the active years as the view
     ``all_years``, and return ``query_name, row_count``."""
     t = _clean_snapshot(spark, raw, workdir)
-    cm.publish_active_years(spark, t[ORDERS])
-    return _store_all(spark, analysis_results(t), f"{workdir}/results", "query_name")
+    v = order_views_of(spark, t, workdir)
+    cm.publish_active_years(spark, t[ORDERS], v)
+    return _store_all(spark, analysis_results(t, v), f"{workdir}/results", "query_name")
 
 
 def dashboard_refresh(spark: SparkSession, raw: Tables, workdir: str) -> DataFrame:
     """Clean the raw tables into ``workdir/clean``, build the seventeen panels from that one
     snapshot, store each under ``workdir/panels/<name>`` and return ``panel_name, row_count``."""
     t = _clean_snapshot(spark, raw, workdir)
-    return _store_all(spark, dashboard_panels(t), f"{workdir}/panels", "panel_name")
+    v = order_views_of(spark, t, workdir)
+    return _store_all(spark, dashboard_panels(t, v), f"{workdir}/panels", "panel_name")
 
 
 def store_order_facts(spark: SparkSession, raw: Tables, target: str) -> DataFrame:
