@@ -130,7 +130,7 @@ def churn_propensity(features: DataFrame) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
-            LogisticRegression(labelCol="churned", regParam=0.01, maxIter=100),
+            LogisticRegression(labelCol="churned", regParam=0.01, maxIter=30),
         ]
     )
     model = _fit(pipeline, data.where(~held_out("customer_unique_id")))
@@ -162,7 +162,7 @@ def review_sentiment(reviews: DataFrame, features: int = 1 << 18) -> DataFrame:
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(labelCol="positive", regParam=0.02, maxIter=100),
+            LogisticRegression(labelCol="positive", regParam=0.02, maxIter=30),
         ]
     )
     model = _fit(pipeline, data.where(~held_out("review_id")))
