@@ -632,7 +632,7 @@ def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         target,
         checkpoint,
     )
-    return spark.read.parquet(f"{target}/result")
+    return streams.new_customers_result(spark, target)
 
 
 def stream_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketlens.sources.tables import SCHEMAS, with_stored_order
 
 BATCH = "batch_id"
+# When a row's file arrived; with ROW_ORDER it orders rows across the files of one batch.
+ARRIVAL = "_arrived_at"
 
 
 def table_stream(
@@ -23,15 +26,18 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``folder`` in arrival order.
 
-    ``pattern`` selects the files (default ``<name>.parquet``). Each row carries ROW_ORDER, its
-    place within its file, so "first" and "last" within a micro-batch follow the stored order.
+    ``pattern`` selects the files (default ``<name>.parquet``). Each row carries its file's
+    arrival time (ARRIVAL) and ROW_ORDER, its place within its file, so "first" and "last"
+    follow arrival order, then stored order.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option(
         "pathGlobFilter", pattern or f"{name}.parquet"
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_stored_order(reader.parquet(folder))
+    return with_stored_order(reader.parquet(folder)).withColumn(
+        ARRIVAL, F.col("_metadata.file_modification_time")
+    )
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:

@@ -1,24 +1,37 @@
 """Streaming jobs: order upserts with quarantine, first-review-wins cleaning, and running
 monthly revenue, new-customer and delivery aggregates.
 
-Aggregates keep their state in the streaming state store with no watermark, so late rows are
-never dropped; the small result tables are rewritten after each batch.
+State lives in the streaming state store with no watermark, so late rows are never dropped:
+built-in aggregations for revenue and delivery counts, and per-key state operators
+(``applyInPandasWithState``) for "seen this review id" and "first purchase of this person",
+so each micro-batch touches only the keys it contains.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from marketlens.functions.numbers import pct
 from marketlens.functions.states import expand_states
 from marketlens.functions.times import parse_time
-from marketlens.operators.cleaning import drop_incomplete, keep_first
+from marketlens.operators.cleaning import drop_incomplete
 from marketlens.operators.dashboards import delivery_punctuality
 from marketlens.operators.facts import order_line_totals
 from marketlens.sources.tables import ROW_ORDER, SCHEMAS
-from marketlens.streaming.common import BATCH, read_log, run_until_caught_up, write_batch
+from marketlens.streaming.common import ARRIVAL, BATCH, read_log, run_until_caught_up, write_batch
 
 ORDER_STATE = StructType(
     [
@@ -75,23 +88,44 @@ def quarantined_orders(spark: SparkSession, target: str) -> DataFrame:
     return read_log(spark, f"{target}/quarantine", schema)
 
 
+REVIEW_COLUMNS = SCHEMAS["shop_order_reviews"].names
+_SEEN = StructType([StructField("seen", BooleanType())])
+
+
+def _first_unseen_review(key, batches, state: GroupState):
+    """Per review id: the first row in stream order unless the id was seen in an earlier batch."""
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values(["_arrived", "_file", "_row"], kind="mergesort").head(1)
+    state.update((True,))
+    yield first[REVIEW_COLUMNS]
+
+
 def keep_first_reviews(reviews_stream: DataFrame, target: str, checkpoint: str) -> None:
     """Append the first complete row of each review id, once, across all batches.
 
-    Within a batch the first row per id comes from a min-by aggregation on the stored order;
-    ids already stored by earlier batches are removed by an anti-join against the stored ids.
+    Whether an id was seen is kept per id in the streaming state store, so a batch touches
+    only the ids it contains; each batch's new first rows are stored under its batch id.
     """
+    complete = drop_incomplete(reviews_stream).select(
+        *REVIEW_COLUMNS,
+        F.col(ARRIVAL).alias("_arrived"),
+        F.col(f"{ROW_ORDER}.file").alias("_file"),
+        F.col(f"{ROW_ORDER}.row").alias("_row"),
+    )
+    firsts = complete.groupBy("review_id").applyInPandasWithState(
+        _first_unseen_review,
+        outputStructType=SCHEMAS["shop_order_reviews"],
+        stateStructType=_SEEN,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = keep_first(drop_incomplete(batch), ["review_id"])
-        earlier = read_log(spark, f"{target}/reviews_log", SCHEMAS["shop_order_reviews"]).where(
-            F.col(BATCH) < batch_id
-        )
-        new = firsts.join(earlier.select("review_id"), "review_id", "left_anti")
-        write_batch(new.select(*SCHEMAS["shop_order_reviews"].names), f"{target}/reviews_log", batch_id)
+        write_batch(batch, f"{target}/reviews_log", batch_id)
 
-    run_until_caught_up(reviews_stream, handle, checkpoint)
+    run_until_caught_up(firsts, handle, checkpoint)
 
 
 def kept_reviews(spark: SparkSession, target: str) -> DataFrame:
@@ -126,37 +160,118 @@ def monthly_revenue_stream(
     run_until_caught_up(per_month, _rewrite_result(f"{target}/result"), checkpoint, "complete")
 
 
+_FIRST = StructType([StructField("first_key", LongType())])
+_FIRST_CHANGES = StructType(
+    [
+        StructField("customer_unique_id", StringType()),
+        StructField("old_key", LongType()),
+        StructField("new_key", LongType()),
+    ]
+)
+
+
+def _first_purchase_changes(key, batches, state: GroupState):
+    """Per person: when a batch holds an earlier purchase than the stored first one, store it
+    and emit the change (old key NULL for a new person). Keys sort like the times."""
+    earliest = min(int(b["time_key"].min()) for b in batches)
+    old = state.get[0] if state.exists else None
+    if old is None or earliest < old:
+        state.update((earliest,))
+        yield pd.DataFrame(
+            {"customer_unique_id": [key[0]], "old_key": [old], "new_key": [earliest]}
+        ).astype({"old_key": "Int64", "new_key": "int64"})
+
+
+NEW_CUSTOMERS = StructType(
+    [
+        StructField("year", IntegerType()),
+        StructField("month", IntegerType()),
+        StructField("new_customers", LongType()),
+    ]
+)
+
+
+def _year_month(key: str) -> Column:
+    """year * 100 + month of a time key."""
+    return F.floor(F.col(key) / 100_000_000).cast("long")
+
+
+def _time_key(ts: str) -> Column:
+    """yyyyMMddHHmmss of a timestamp as a number: orders like the time, and key // 10^8 is
+    year * 100 + month."""
+    return (
+        F.year(ts).cast("long") * 10_000_000_000
+        + F.month(ts) * 100_000_000
+        + F.dayofmonth(ts) * 1_000_000
+        + F.hour(ts) * 10_000
+        + F.minute(ts) * 100
+        + F.second(ts)
+    )
+
+
 def new_customers_stream(
     orders_stream: DataFrame, customers: DataFrame, target: str, checkpoint: str
 ) -> None:
-    """Keep ``target/result`` (year, month, new_customers) up to date. Each person's earliest
-    dated purchase is streaming state; a late earlier purchase moves the person to an earlier
-    month. Changed first purchases are stored per batch and the monthly counts rebuilt."""
+    """Keep ``target/result`` (year, month, new_customers) up to date.
+
+    Each person's earliest dated purchase is kept in the streaming state store; a batch emits
+    only the people whose first purchase it moved, and their months are applied as +1/-1
+    changes to the previous version of the small monthly table. Versions are stored per batch
+    id, so a replayed batch rewrites the same version.
+    """
     buyers = customers.select("customer_id", "customer_unique_id")
     dated = orders_stream.select(
         "customer_id", parse_time("order_purchase_timestamp").alias("purchased_at")
     ).where(F.col("purchased_at").isNotNull())
-    firsts = dated.join(buyers, "customer_id").groupBy("customer_unique_id").agg(
-        F.min("purchased_at").alias("first_purchase")
-    )
-    log = f"{target}/firsts_log"
-    schema = StructType(
-        [StructField("customer_unique_id", StringType()), StructField("first_purchase", TimestampNTZType())]
+    changes = (
+        dated.join(buyers, "customer_id")
+        .select("customer_unique_id", _time_key("purchased_at").alias("time_key"))
+        .groupBy("customer_unique_id")
+        .applyInPandasWithState(
+            _first_purchase_changes,
+            outputStructType=_FIRST_CHANGES,
+            stateStructType=_FIRST,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
     )
+    versions = f"{target}/result_versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, log, batch_id)
-        per_person = read_log(spark, log, schema).groupBy("customer_unique_id").agg(
-            F.min("first_purchase").alias("first_purchase")
+        moves = batch.select(_year_month("new_key").alias("ym"), F.lit(1).alias("d")).unionByName(
+            batch.where(F.col("old_key").isNotNull()).select(
+                _year_month("old_key").alias("ym"), F.lit(-1).alias("d")
+            )
+        )
+        # Start from the last version committed before this batch (a replay ignores its own).
+        earlier = read_log(spark, versions, NEW_CUSTOMERS).where(F.col(BATCH) < batch_id)
+        last = earlier.agg(F.max(BATCH)).first()[0]
+        base = earlier.where(F.col(BATCH) == F.lit(last)).select(
+            (F.col("year") * 100 + F.col("month")).cast("long").alias("ym"),
+            F.col("new_customers").alias("d"),
         )
-        per_person.groupBy(
-            F.year("first_purchase").alias("year"), F.month("first_purchase").alias("month")
-        ).agg(F.count(F.lit(1)).alias("new_customers")).write.mode("overwrite").parquet(
-            f"{target}/result"
+        current = (
+            base.unionByName(moves)
+            .groupBy("ym")
+            .agg(F.sum("d").cast("long").alias("new_customers"))
+            .where(F.col("new_customers") != 0)
+            .select(
+                F.floor(F.col("ym") / 100).cast("int").alias("year"),
+                (F.col("ym") % 100).cast("int").alias("month"),
+                "new_customers",
+            )
         )
+        write_batch(current, versions, batch_id)
+
+    run_until_caught_up(changes, handle, checkpoint)
+
 
-    run_until_caught_up(firsts, handle, checkpoint, "update")
+def new_customers_result(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of the monthly new-customer table."""
+    versions = read_log(spark, f"{target}/result_versions", NEW_CUSTOMERS)
+    last = versions.agg(F.max(BATCH)).first()[0]
+    return versions.where(F.col(BATCH) == last).drop(BATCH)
 
 
 def delivery_sla_stream(

@@ -131,7 +131,7 @@ def test_new_customers_late_first_purchase(spark, sf01):
     for i in (2, 1, 0):
         _publish(spark, folder, i, ORDERS)
         streams.new_customers_stream(_stream(spark, folder, ORDERS), customers, target, ck)
-    got = spark.read.parquet(f"{target}/result")
+    got = streams.new_customers_result(spark, target)
     want = jobs.monthly_new_customers(spark, sf01)
     assert normalize(got.select("year", "month", "new_customers").collect()) == normalize(want.collect())
 
