@@ -17,7 +17,7 @@ from marketlens.functions.times import parse_time
 from marketlens.functions.windows import every_row
 from marketlens.operators.customers import orders_per_person_of
 from marketlens.operators.facts import category_labels
-from marketlens.operators.order_views import JoinedOrders
+from marketlens.operators.order_views import JoinedOrders, StoredOrders, order_view_table
 from marketlens.operators.sales import (
     monthly_new_customers_of,
     monthly_revenue_of,
@@ -41,22 +41,22 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
 def executive_kpis_of(v, review_stats: DataFrame) -> DataFrame:
     """Orders, people, revenue, average order value and average review score in one row.
 
-    ``review_stats`` is the output of ``review_score_stats`` over cleaned reviews.
+    One aggregation over the all-orders view of ``v`` (one row per order with its record and
+    line totals); ``review_stats`` is the output of ``review_score_stats`` over cleaned
+    reviews. A NULL person id counts as one person.
     """
-    n_orders = v.orders("all").agg(F.count_distinct("order_id").alias("total_orders"))
-    people = (
-        v.buyer_orders("all")
-        .select("customer_unique_id")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("total_customers"))
-    )
-    revenue = v.order_lines("all").agg(
-        F.sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_orders_with_lines")
+    known = F.col("buyer_known")
+    with_lines = F.col("lines") > 0
+    row = v.orders("all").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct(F.when(known, F.col("customer_unique_id"))).alias("_people"),
+        F.max(F.when(known & F.col("customer_unique_id").isNull(), 1).otherwise(0)).alias("_null_person"),
+        F.sum(F.when(with_lines, F.col("revenue"))).alias("_revenue"),
+        F.count_if(with_lines).alias("_orders_with_lines"),
     )
-    row = combine_rows(n_orders, people, revenue, review_stats.select("avg_review_score"))
-    return row.select(
+    return combine_rows(row, review_stats.select("avg_review_score")).select(
         "total_orders",
-        "total_customers",
+        (F.col("_people") + F.col("_null_person")).alias("total_customers"),
         money(F.coalesce("_revenue", F.lit(0).cast("decimal(22,2)"))).alias("total_revenue"),
         ratio("_revenue", "_orders_with_lines").alias("avg_order_value"),
         "avg_review_score",
@@ -66,7 +66,7 @@ def executive_kpis_of(v, review_stats: DataFrame) -> DataFrame:
 def executive_kpis(
     customers: DataFrame, orders: DataFrame, items: DataFrame, review_stats: DataFrame
 ) -> DataFrame:
-    return executive_kpis_of(JoinedOrders(customers, orders, items), review_stats)
+    return executive_kpis_of(StoredOrders(order_view_table(customers, orders, items)), review_stats)
 
 
 def revenue_trend_of(v) -> DataFrame:

@@ -116,7 +116,8 @@ def order_view_table(customers: DataFrame, orders: DataFrame, items: DataFrame)
 
 
 class StoredOrders:
-    """Views as filters of one stored table built by :func:`order_view_table`."""
+    """Views as filters of one table built by :func:`order_view_table`; jobs that compute many
+    results store that table once and read it back."""
 
     def __init__(self, table: DataFrame):
         self._t = table

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money, pct, ratio
-from marketlens.operators.dashboards import delivery_punctuality
+from marketlens.functions.times import parse_time
 
 
 def seller_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -25,9 +25,15 @@ def seller_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight"),
     )
-    punctual = delivery_punctuality(orders).select("order_id", "on_time")
-    known = orders.select("order_id")
-    return per_pair.join(known, "order_id").join(punctual, "order_id", "left")
+    delivered = parse_time("order_delivered_customer_date")
+    estimated = parse_time("order_estimated_delivery_date")
+    rated_orders = orders.select(
+        "order_id",
+        F.when(
+            F.col("order_status") == "delivered", F.to_date(delivered) <= F.to_date(estimated)
+        ).alias("on_time"),
+    )
+    return per_pair.join(rated_orders, "order_id")
 
 
 def seller_performance(
