@@ -1,21 +1,17 @@
 """Streaming jobs: order upserts with quarantine, first-review-wins cleaning, and running
 monthly revenue, new-customer and delivery aggregates.
 
-State lives in the streaming state store with no watermark, so late rows are never dropped:
-built-in aggregations for revenue and delivery counts, and per-key state operators
-(``applyInPandasWithState``) for "seen this review id" and "first purchase of this person",
-so each micro-batch touches only the keys it contains.
+State lives in the streaming state store with no watermark, so late rows are never dropped.
+All state is kept by built-in aggregations (per month, per state, per review id, per person),
+so nothing runs per key in Python.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -89,47 +85,38 @@ def quarantined_orders(spark: SparkSession, target: str) -> DataFrame:
 
 
 REVIEW_COLUMNS = SCHEMAS["shop_order_reviews"].names
-_SEEN = StructType([StructField("seen", BooleanType())])
-
-
-def _first_unseen_review(key, batches, state: GroupState):
-    """Per review id: the first row in stream order unless the id was seen in an earlier batch."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["_arrived", "_file", "_row"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[REVIEW_COLUMNS]
 
 
 def keep_first_reviews(reviews_stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append the first complete row of each review id, once, across all batches.
+    """Keep the first complete row of each review id across all batches.
 
-    Whether an id was seen is kept per id in the streaming state store, so a batch touches
-    only the ids it contains; each batch's new first rows are stored under its batch id.
+    A streaming aggregation keeps, per review id, the earliest row by arrival and stored
+    order (state in the state store, no watermark). Each batch stores the ids it touched
+    under its batch id; an id seen again is stored again with the same first row, and
+    :func:`kept_reviews` returns each id once.
     """
-    complete = drop_incomplete(reviews_stream).select(
-        *REVIEW_COLUMNS,
-        F.col(ARRIVAL).alias("_arrived"),
-        F.col(f"{ROW_ORDER}.file").alias("_file"),
-        F.col(f"{ROW_ORDER}.row").alias("_row"),
+    order = F.struct(
+        F.col(ARRIVAL).alias("arrived"),
+        F.col(f"{ROW_ORDER}.file").alias("file"),
+        F.col(f"{ROW_ORDER}.row").alias("row"),
     )
-    firsts = complete.groupBy("review_id").applyInPandasWithState(
-        _first_unseen_review,
-        outputStructType=SCHEMAS["shop_order_reviews"],
-        stateStructType=_SEEN,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    firsts = (
+        drop_incomplete(reviews_stream)
+        .groupBy("review_id")
+        .agg(F.min_by(F.struct(*REVIEW_COLUMNS), order).alias("r"))
+        .select("r.*")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{target}/reviews_log", batch_id)
 
-    run_until_caught_up(firsts, handle, checkpoint)
+    run_until_caught_up(firsts, handle, checkpoint, "update")
 
 
 def kept_reviews(spark: SparkSession, target: str) -> DataFrame:
-    return read_log(spark, f"{target}/reviews_log", SCHEMAS["shop_order_reviews"]).drop(BATCH)
+    """One row per review id: its first complete row."""
+    log = read_log(spark, f"{target}/reviews_log", SCHEMAS["shop_order_reviews"])
+    return log.dropDuplicates(["review_id"]).select(*REVIEW_COLUMNS)
 
 
 def _rewrite_result(path: str):
@@ -160,28 +147,6 @@ def monthly_revenue_stream(
     run_until_caught_up(per_month, _rewrite_result(f"{target}/result"), checkpoint, "complete")
 
 
-_FIRST = StructType([StructField("first_key", LongType())])
-_FIRST_CHANGES = StructType(
-    [
-        StructField("customer_unique_id", StringType()),
-        StructField("old_key", LongType()),
-        StructField("new_key", LongType()),
-    ]
-)
-
-
-def _first_purchase_changes(key, batches, state: GroupState):
-    """Per person: when a batch holds an earlier purchase than the stored first one, store it
-    and emit the change (old key NULL for a new person). Keys sort like the times."""
-    earliest = min(int(b["time_key"].min()) for b in batches)
-    old = state.get[0] if state.exists else None
-    if old is None or earliest < old:
-        state.update((earliest,))
-        yield pd.DataFrame(
-            {"customer_unique_id": [key[0]], "old_key": [old], "new_key": [earliest]}
-        ).astype({"old_key": "Int64", "new_key": "int64"})
-
-
 NEW_CUSTOMERS = StructType(
     [
         StructField("year", IntegerType()),
@@ -189,65 +154,62 @@ NEW_CUSTOMERS = StructType(
         StructField("new_customers", LongType()),
     ]
 )
+FIRSTS = StructType(
+    [StructField("customer_unique_id", StringType()), StructField("first_purchase", TimestampNTZType())]
+)
 
 
-def _year_month(key: str) -> Column:
-    """year * 100 + month of a time key."""
-    return F.floor(F.col(key) / 100_000_000).cast("long")
-
-
-def _time_key(ts: str) -> Column:
-    """yyyyMMddHHmmss of a timestamp as a number: orders like the time, and key // 10^8 is
-    year * 100 + month."""
-    return (
-        F.year(ts).cast("long") * 10_000_000_000
-        + F.month(ts) * 100_000_000
-        + F.dayofmonth(ts) * 1_000_000
-        + F.hour(ts) * 10_000
-        + F.minute(ts) * 100
-        + F.second(ts)
-    )
+def _year_month(ts: str) -> Column:
+    return (F.year(ts) * 100 + F.month(ts)).cast("long")
 
 
 def new_customers_stream(
     orders_stream: DataFrame, customers: DataFrame, target: str, checkpoint: str
 ) -> None:
-    """Keep ``target/result`` (year, month, new_customers) up to date.
+    """Keep ``target/result_versions`` (year, month, new_customers) up to date.
 
-    Each person's earliest dated purchase is kept in the streaming state store; a batch emits
-    only the people whose first purchase it moved, and their months are applied as +1/-1
-    changes to the previous version of the small monthly table. Versions are stored per batch
-    id, so a replayed batch rewrites the same version.
+    Each person's earliest dated purchase is streaming state (a built-in aggregation in update
+    mode, no watermark). A batch brings the people whose first purchase it touched; their
+    previous first purchase is looked up in the stored history of earlier batches, and the
+    month changes (+1 new month, -1 old month) are applied to the previous version of the
+    small monthly table. Versions are stored per batch id, so a replayed batch rewrites its own.
     """
     buyers = customers.select("customer_id", "customer_unique_id")
-    dated = orders_stream.select(
-        "customer_id", parse_time("order_purchase_timestamp").alias("purchased_at")
-    ).where(F.col("purchased_at").isNotNull())
-    changes = (
-        dated.join(buyers, "customer_id")
-        .select("customer_unique_id", _time_key("purchased_at").alias("time_key"))
-        .groupBy("customer_unique_id")
-        .applyInPandasWithState(
-            _first_purchase_changes,
-            outputStructType=_FIRST_CHANGES,
-            stateStructType=_FIRST,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+    firsts = (
+        orders_stream.select(
+            "customer_id", parse_time("order_purchase_timestamp").alias("purchased_at")
         )
+        .where(F.col("purchased_at").isNotNull())
+        .join(buyers, "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(F.min("purchased_at").alias("first_purchase"))
     )
+    history = f"{target}/firsts_log"
     versions = f"{target}/result_versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        moves = batch.select(_year_month("new_key").alias("ym"), F.lit(1).alias("d")).unionByName(
-            batch.where(F.col("old_key").isNotNull()).select(
-                _year_month("old_key").alias("ym"), F.lit(-1).alias("d")
+        earlier = read_log(spark, history, FIRSTS).where(F.col(BATCH) < batch_id)
+        touched = batch.select(F.col("customer_unique_id").alias("_p"))
+        previous = (
+            earlier.join(touched, F.col("customer_unique_id").eqNullSafe(F.col("_p")), "left_semi")
+            .groupBy("customer_unique_id")
+            .agg(F.min("first_purchase").alias("old"))
+        )
+        changed = (
+            batch.join(previous, batch["customer_unique_id"].eqNullSafe(previous["customer_unique_id"]), "left")
+            .select(batch["first_purchase"].alias("new"), previous["old"])
+            .where(F.col("old").isNull() | (F.col("new") < F.col("old")))
+        )
+        moves = changed.select(_year_month("new").alias("ym"), F.lit(1).alias("d")).unionByName(
+            changed.where(F.col("old").isNotNull()).select(
+                _year_month("old").alias("ym"), F.lit(-1).alias("d")
             )
         )
         # Start from the last version committed before this batch (a replay ignores its own).
-        earlier = read_log(spark, versions, NEW_CUSTOMERS).where(F.col(BATCH) < batch_id)
-        last = earlier.agg(F.max(BATCH)).first()[0]
-        base = earlier.where(F.col(BATCH) == F.lit(last)).select(
+        older = read_log(spark, versions, NEW_CUSTOMERS).where(F.col(BATCH) < batch_id)
+        last = older.agg(F.max(BATCH)).first()[0]
+        base = older.where(F.col(BATCH) == F.lit(last)).select(
             (F.col("year") * 100 + F.col("month")).cast("long").alias("ym"),
             F.col("new_customers").alias("d"),
         )
@@ -263,15 +225,16 @@ def new_customers_stream(
             )
         )
         write_batch(current, versions, batch_id)
+        write_batch(batch, history, batch_id)
 
-    run_until_caught_up(changes, handle, checkpoint)
+    run_until_caught_up(firsts, handle, checkpoint, "update")
 
 
 def new_customers_result(spark: SparkSession, target: str) -> DataFrame:
     """The latest version of the monthly new-customer table."""
     versions = read_log(spark, f"{target}/result_versions", NEW_CUSTOMERS)
     last = versions.agg(F.max(BATCH)).first()[0]
-    return versions.where(F.col(BATCH) == last).drop(BATCH)
+    return versions.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
 
 def delivery_sla_stream(
