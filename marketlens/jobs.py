@@ -35,7 +35,6 @@ from marketlens.sources.tables import (
     PRODUCTS,
     REVIEWS,
     SELLERS,
-    TABLE_NAMES,
     load_tables,
     read_table,
 )

@@ -14,6 +14,7 @@ from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money
 from marketlens.operators.customers import customer_value_exact
 from marketlens.operators.quantiles import quantile_score, rank_values, split_probabilities
+from marketlens.sources.workspace import checkpoint_root
 
 
 def _score(people: DataFrame, col: str, worse: str, out: str, splits: list) -> DataFrame:
@@ -27,11 +28,18 @@ def rfm_scores(customers: DataFrame, orders: DataFrame, items: DataFrame) -> Dat
     """Per person of the lifetime-value population: recency in days before the latest purchase
     date, frequency (orders), monetary (revenue) and 1-5 scores, where a score is
     ``1 + floor(5 * W / N)`` with W the people with a strictly worse value."""
-    cv = customer_value_exact(customers, orders, items).select(
-        "customer_unique_id",
-        F.unix_date(F.to_date("last_purchase")).alias("last_day"),
-        F.col("total_orders").alias("frequency"),
-        F.col("total_revenue").alias("monetary"),
+    # The per-person table feeds three rankings and their joins; checkpointing it to the
+    # shared folder runs the order joins once and keeps lineage short.
+    checkpoint_root(customers.sparkSession)
+    cv = (
+        customer_value_exact(customers, orders, items)
+        .select(
+            "customer_unique_id",
+            F.unix_date(F.to_date("last_purchase")).alias("last_day"),
+            F.col("total_orders").alias("frequency"),
+            F.col("total_revenue").alias("monetary"),
+        )
+        .checkpoint()
     )
     # One pass finds the latest purchase day and the split points that divide the ranking.
     probs = split_probabilities()
