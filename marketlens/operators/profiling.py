@@ -167,39 +167,45 @@ def distinct_values(df: DataFrame, col: str, order_by: str = ROW_ORDER) -> DataF
 def describe_numeric(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """``column_name, n, mean, std, min, p25, p50, p75, max`` per (table, frame, column).
 
-    Quartiles are exact, interpolated between neighbours, found without gathering the column.
-    The mean is the exact sum over the count, then a double.
+    Count, mean, deviation and extremes of all columns of one frame come from one aggregation;
+    quartiles are exact, interpolated between neighbours, found without gathering a column.
+    The mean of a decimal column is its exact sum over its count, then a double.
     """
-    frames = []
-    # Split points of all columns of one frame come from a single aggregation.
-    by_frame: dict[int, tuple[DataFrame, list[str]]] = {}
-    for _, df, c in columns:
-        by_frame.setdefault(id(df), (df, []))[1].append(c)
-    splits: dict[tuple[int, str], list] = {}
-    for key, (df, cols) in by_frame.items():
-        for c, points in split_points(df, cols).items():
-            splits[(key, c)] = points
+    stats_names = ("n", "mean", "std", "min", "max")
+    by_frame: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
     for t, df, c in columns:
-        x = F.col(c)
-        stats = df.agg(
-            F.count(x).alias("n"),
-            (F.sum(x) / F.count(x)).cast("double").alias("mean")
-            if df.schema[c].dataType.typeName() == "decimal"
-            else F.avg(x).alias("mean"),
-            F.stddev_samp(x.cast("double")).alias("std"),
-            F.min(x).cast("double").alias("min"),
-            F.max(x).cast("double").alias("max"),
-        )
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75], splits=splits[(id(df), c)]).agg(
-            *[
-                F.max(F.when(F.col("quantile") == p, F.col("value"))).alias(name)
-                for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
+        by_frame.setdefault(id(df), (df, []))[1].append((t, c))
+    frames = []
+    for df, cols in by_frame.values():
+        aggs = []
+        for i, (_, c) in enumerate(cols):
+            x = F.col(c)
+            exact_mean = (
+                (F.sum(x) / F.count(x)).cast("double")
+                if df.schema[c].dataType.typeName() == "decimal"
+                else F.avg(x)
+            )
+            aggs += [
+                F.count(x).alias(f"n{i}"),
+                exact_mean.alias(f"mean{i}"),
+                F.stddev_samp(x.cast("double")).alias(f"std{i}"),
+                F.min(x).cast("double").alias(f"min{i}"),
+                F.max(x).cast("double").alias(f"max{i}"),
             ]
-        )
-        row = stats.unionByName(q, allowMissingColumns=True).agg(
-            *[F.max(k).alias(k) for k in ("n", "mean", "std", "min", "p25", "p50", "p75", "max")]
-        )
-        frames.append(row.select(F.lit(f"{t}.{c}").alias("column_name"), "*"))
+        stats = df.agg(*aggs)
+        splits = split_points(df, [c for _, c in cols])
+        for i, (t, c) in enumerate(cols):
+            one = stats.select(*[F.col(f"{k}{i}").alias(k) for k in stats_names])
+            q = exact_quantiles(df, c, [0.25, 0.5, 0.75], splits=splits[c]).agg(
+                *[
+                    F.max(F.when(F.col("quantile") == p, F.col("value"))).alias(name)
+                    for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
+                ]
+            )
+            row = one.unionByName(q, allowMissingColumns=True).agg(
+                *[F.max(k).alias(k) for k in ("n", "mean", "std", "min", "p25", "p50", "p75", "max")]
+            )
+            frames.append(row.select(F.lit(f"{t}.{c}").alias("column_name"), "*"))
     return _union(frames)
 
 
