@@ -115,3 +115,25 @@ def test_cleaning_is_idempotent(spark, odd):
     kept = jobs.keep_first_review(spark, odd)
     again = cleaning.keep_first(kept.withColumn("_row_order", F.struct(F.lit("f").alias("file"), F.lit(0).alias("row"))), ["review_id"])
     assert normalize(kept.collect()) == normalize(again.collect())
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # Made-up reviews: one review id carries a third of all rows, spread over partitions.
+    from marketlens.plans.validation import beyond_first
+    from marketlens.operators.profiling import duplicate_count
+
+    n = 3000
+    rows = [
+        ("hot" if i % 3 == 0 else f"r{i}", f"o{i}", 1 + i % 5, i) for i in range(n)
+    ]
+    df = spark.createDataFrame(rows, "review_id string, order_id string, review_score int, pos long")
+    reviews = df.repartition(6).select(
+        "review_id", "order_id", "review_score",
+        F.struct(F.lit("f").alias("file"), F.col("pos").alias("row")).alias("_row_order"),
+    )
+    kept = cleaning.keep_first(reviews, ["review_id"])
+    assert kept.count() == n - n // 3 + 1
+    assert kept.where("review_id = 'hot'").first().order_id == "o0"
+    assert beyond_first(reviews, ["review_id"]).count() == n // 3 - 1
+    assert duplicate_count(reviews.drop("_row_order"), ["review_id"]).first().duplicate_rows == n // 3 - 1
+    assert "Window" not in _plan(kept)
