@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import drop_exact_duplicates
@@ -15,34 +15,29 @@ from marketlens.sources.workspace import checkpoint_root
 ZIP = "geolocation_zip_code_prefix"
 
 
-def _mode(points: DataFrame, col: str) -> DataFrame:
-    """Per zip, the most frequent text of ``col``; ties to the smallest text in binary order."""
-    counts = points.groupBy(ZIP, col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(ZIP).agg(
-        F.min_by(F.col(col), F.struct(-F.col("_n"), F.col(col))).alias(col)
-    )
-
-
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """Per zip prefix over distinct rows: points, mean latitude and longitude, modal state and
-    city."""
+    city (most frequent text; ties to the smallest text in binary order).
+
+    One linear pipeline: distinct rows are reduced to counts and coordinate sums per
+    (zip, state, city), the state and city frequencies are windows over those few rows, and a
+    last aggregation per zip picks the modes, so the distinct rows are computed once.
+    """
     points = drop_exact_duplicates(geolocation)
-    means = points.groupBy(ZIP).agg(
-        F.count(F.lit(1)).alias("points"),
-        F.avg("geolocation_lat").alias("lat"),
-        F.avg("geolocation_lng").alias("lng"),
+    cells = points.groupBy(ZIP, "geolocation_state", "geolocation_city").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("geolocation_lat").alias("_lat"),
+        F.sum("geolocation_lng").alias("_lng"),
     )
-    return (
-        means.join(_mode(points, "geolocation_state"), ZIP)
-        .join(_mode(points, "geolocation_city"), ZIP)
-        .select(
-            F.col(ZIP).alias("zip_code_prefix"),
-            "points",
-            "lat",
-            "lng",
-            F.col("geolocation_state").alias("state"),
-            F.col("geolocation_city").alias("city"),
-        )
+    counted = cells.withColumn(
+        "_state_n", F.sum("_n").over(Window.partitionBy(ZIP, "geolocation_state"))
+    ).withColumn("_city_n", F.sum("_n").over(Window.partitionBy(ZIP, "geolocation_city")))
+    return counted.groupBy(F.col(ZIP).alias("zip_code_prefix")).agg(
+        F.sum("_n").alias("points"),
+        (F.sum("_lat") / F.sum("_n")).alias("lat"),
+        (F.sum("_lng") / F.sum("_n")).alias("lng"),
+        F.min_by("geolocation_state", F.struct(-F.col("_state_n"), F.col("geolocation_state"))).alias("state"),
+        F.min_by("geolocation_city", F.struct(-F.col("_city_n"), F.col("geolocation_city"))).alias("city"),
     )
 
 
