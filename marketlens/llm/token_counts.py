@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -159,11 +159,11 @@ class TokenCounter:
 def token_count(spark: SparkSession, text: str, tokenizer: str) -> Column:
     """The number of tokens of a text column; 0 for null. ``tokenizer`` is a local file, read once
     on the driver; its few megabytes of merges are sent to the executors."""
-    merges = spark.sparkContext.broadcast(Merges.from_file(tokenizer))
+    merges = spark.sparkContext.broadcast(astuple(Merges.from_file(tokenizer)))
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(merges.value)
+        counter = TokenCounter(Merges(*merges.value))
         for texts in batches:
             yield pd.Series(list(counter.count_all(texts.tolist())), dtype="int64")
 
