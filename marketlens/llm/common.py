@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,30 +15,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+# Delete a query's shuffle files as soon as it ends rather than when the driver collects garbage.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, which cuts its lineage.
 
-    A lost executor then costs a re-read, and tables that steer a join carry their true size.
+    A lost executor then costs a re-read, tables that steer a join carry their true size, and the
+    disk that the step needed is free for the next one.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps before the next large shuffle.
-
-    Spark removes them once the driver's JVM has collected the plans that made them, which may
-    otherwise happen long after the disk is needed.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def text_key(text: str = "text") -> Column:
     """With the document id, tells rows apart: a repeated id with another text is another row,
     while rows alike in both share every result."""
