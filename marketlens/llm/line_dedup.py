@@ -91,12 +91,18 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     text are one document stored twice and lose the same lines.
     """
     found = attach(docs, repeated_lines(docs, min_words), ["repeated"])
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated")
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    # The outer transform splits each text once, for all of its lines.
+    whole = F.transform(
+        F.array(F.split("text", "\n")),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated"), lambda i: F.get(lines, i)), "\n"
+        ),
+    )
+    text = F.get(whole, F.lit(0))
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     return found.select(
         *[F.when(F.col("repeated").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else found[c] for c in docs.columns if c not in ("n_lines", "n_removed", "repeated")],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
