@@ -27,3 +27,10 @@ def parse_time(col: str | Column) -> Column:
 def is_valid_time(col: str | Column) -> Column:
     """True where ``col`` is a valid stored time (never NULL)."""
     return F.coalesce(parse_time(col).isNotNull(), F.lit(False))
+
+
+def zoneless_seconds(ts: Column) -> Column:
+    """Seconds since 1970 of a ``timestamp_ntz`` by the calendar alone, so that differences don't
+    depend on the session time zone or its clock changes."""
+    days = F.datediff(ts, F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

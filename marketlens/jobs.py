@@ -34,6 +34,7 @@ from marketlens.sources.tables import (
     PAYMENTS,
     PRODUCTS,
     REVIEWS,
+    ROW_ORDER,
     SELLERS,
     load_tables,
     read_table,
@@ -51,6 +52,13 @@ def _kept_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.keep_first_review(_t(spark, data_dir, REVIEWS, ordered=True))
 
 
+def _kept_scores(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The kept reviews with only their ids, score and ``more`` columns. Keeping a key's first row
+    carries whole rows, so columns that aren't needed are left out before it."""
+    columns = ("review_id", "order_id", "review_score", *more, ROW_ORDER)
+    return cleaning.keep_first_review(_t(spark, data_dir, REVIEWS, ordered=True).select(*columns))
+
+
 # Sales rankings.
 
 
@@ -148,22 +156,22 @@ def pooled_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satisfaction_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cleaned reviews scoring four or more."""
-    return reviews.satisfaction_score(_kept_reviews(spark, data_dir))
+    return reviews.satisfaction_score(_kept_scores(spark, data_dir))
 
 
 def nps_ten_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net promoter score with ten-point bands."""
-    return reviews.nps_ten_point(_kept_reviews(spark, data_dir))
+    return reviews.nps_ten_point(_kept_scores(spark, data_dir))
 
 
 def nps_five_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net promoter score with five-point bands."""
-    return reviews.nps_five_point(_kept_reviews(spark, data_dir))
+    return reviews.nps_five_point(_kept_scores(spark, data_dir))
 
 
 def review_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of cleaned review scores."""
-    return reviews.review_score_stats(_kept_reviews(spark, data_dir))
+    return reviews.review_score_stats(_kept_scores(spark, data_dir))
 
 
 # Cleaning.
@@ -219,7 +227,7 @@ def expand_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline row of the executive page."""
-    stats = reviews.review_score_stats(_kept_reviews(spark, data_dir))
+    stats = reviews.review_score_stats(_kept_scores(spark, data_dir))
     return dashboards.executive_kpis(
         _t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS), _t(spark, data_dir, ITEMS), stats
     )
@@ -237,7 +245,7 @@ def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and share of cleaned reviews per score."""
-    return dashboards.review_score_mix(_kept_reviews(spark, data_dir))
+    return dashboards.review_score_mix(_kept_scores(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +457,7 @@ def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, ITEMS),
         _t(spark, data_dir, ORDERS),
         _t(spark, data_dir, SELLERS),
-        _kept_reviews(spark, data_dir),
+        _kept_scores(spark, data_dir),
     )
 
 
@@ -463,6 +471,16 @@ def seller_customer_state_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days from carrier hand-over to delivery, per seller state and buyer state."""
+    return sellers.seller_delivery_delay(
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, SELLERS),
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, CUSTOMERS),
+    )
+
+
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point, state and city per zip prefix."""
     return geo.zip_centroids(_t(spark, data_dir, GEOLOCATION))
@@ -473,16 +491,6 @@ def zip_centroid_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.zip_centroid_trimmed(_t(spark, data_dir, GEOLOCATION))
 
 
-def order_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per order (not stored; see plans.refresh.order_facts for the stored job)."""
-    return facts.order_facts(
-        _t(spark, data_dir, ORDERS),
-        _t(spark, data_dir, CUSTOMERS),
-        _t(spark, data_dir, ITEMS),
-        _t(spark, data_dir, PAYMENTS),
-    )
-
-
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments differ from their prices plus freight."""
     return facts.payment_reconciliation(
@@ -593,38 +601,40 @@ def csv_ingest(spark: SparkSession, csv_root: str) -> DataFrame:
 # Streaming jobs: the orders or reviews table of ``data_dir`` is read as a stream to its end.
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = new_run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, target: str | None) -> tuple[str, str]:
+    """Where a stream's tables and checkpoint go. Called again with the same ``target``, a job goes
+    on where it stopped; without one it starts anew."""
+    run = target or new_run_dir(spark, job)
     return f"{run}/out", f"{run}/checkpoint"
 
 
-def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream orders into a table keyed by order; the upserted table."""
-    target, checkpoint = _stream_dirs(spark, "stream_order_ingest")
+    target, checkpoint = _stream_dirs(spark, "stream_order_ingest", target)
     streams.ingest_orders(stream_common.table_stream(spark, data_dir, ORDERS), target, checkpoint)
     return streams.current_orders(spark, target)
 
 
-def stream_review_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_keep_first(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream reviews, keeping the first complete row per review id; the kept rows."""
-    target, checkpoint = _stream_dirs(spark, "stream_review_keep_first")
+    target, checkpoint = _stream_dirs(spark, "stream_review_keep_first", target)
     streams.keep_first_reviews(stream_common.table_stream(spark, data_dir, REVIEWS), target, checkpoint)
     return streams.kept_reviews(spark, target)
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream orders against static lines; orders and revenue per purchase month."""
-    target, checkpoint = _stream_dirs(spark, "stream_monthly_revenue")
-    lines = streams.stored_line_totals(_t(spark, data_dir, ITEMS), f"{target}/line_totals")
+    target, checkpoint = _stream_dirs(spark, "stream_monthly_revenue", target)
+    lines = streams.stored_line_totals(_t(spark, data_dir, ITEMS), new_run_dir(spark, "line_totals"))
     streams.monthly_revenue_stream(
         stream_common.table_stream(spark, data_dir, ORDERS), lines, target, checkpoint
     )
-    return spark.read.parquet(f"{target}/result")
+    return streams.monthly_revenue_result(spark, target)
 
 
-def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream orders against static customer records; new people per month."""
-    target, checkpoint = _stream_dirs(spark, "stream_new_customers")
+    target, checkpoint = _stream_dirs(spark, "stream_new_customers", target)
     streams.new_customers_stream(
         stream_common.table_stream(spark, data_dir, ORDERS),
         _t(spark, data_dir, CUSTOMERS),
@@ -634,16 +644,16 @@ def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.new_customers_result(spark, target)
 
 
-def stream_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_sla(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream orders against static customer records; on-time deliveries per state."""
-    target, checkpoint = _stream_dirs(spark, "stream_delivery_sla")
+    target, checkpoint = _stream_dirs(spark, "stream_delivery_sla", target)
     streams.delivery_sla_stream(
         stream_common.table_stream(spark, data_dir, ORDERS),
         _t(spark, data_dir, CUSTOMERS),
         target,
         checkpoint,
     )
-    return spark.read.parquet(f"{target}/result")
+    return streams.delivery_sla_result(spark, target)
 
 
 # Learned scores.
@@ -656,7 +666,7 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, ORDERS),
         _t(spark, data_dir, ITEMS),
         _t(spark, data_dir, PAYMENTS),
-        _kept_reviews(spark, data_dir),
+        _kept_scores(spark, data_dir),
     )
     return models.churn_propensity(feats)
 
@@ -688,4 +698,6 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hours from review creation to answer, per score."""
-    return reviews.review_response_time(_kept_reviews(spark, data_dir))
+    return reviews.review_response_time(
+        _kept_scores(spark, data_dir, "review_creation_date", "review_answer_timestamp")
+    )

@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.times import parse_time
+from marketlens.functions.times import parse_time, zoneless_seconds
 from marketlens.operators.facts import buyer_orders, order_line_totals, order_payment_totals
 
 CHURN_CUTOFF = dt.datetime(2018, 1, 1)
@@ -65,7 +65,7 @@ def churn_features(
     active = buyer_orders(customers, orders, "active", expand=False).where(
         F.col("customer_unique_id").isNotNull()
     )
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = F.lit(str(cutoff)).cast("timestamp_ntz")  # as text, which no time zone shifts
     before = active.where(F.col("purchased_at") < cut)
     after = (
         active.where(F.col("purchased_at") >= cut)
@@ -140,10 +140,9 @@ def churn_propensity(features: DataFrame) -> DataFrame:
 
 
 def commented_reviews(reviews: DataFrame) -> DataFrame:
-    """Cleaned reviews whose message is not empty after trimming, with the text to learn from
+    """Cleaned reviews whose message has more than white space, with the text to learn from
     (title and message) and the label ``positive`` (score 4 or more)."""
-    message = F.trim(F.col("review_comment_message"))
-    return reviews.where(message.isNotNull() & (message != "")).select(
+    return reviews.where(F.col("review_comment_message").rlike(r"(?U)\S")).select(
         "review_id",
         F.concat_ws(" ", F.coalesce("review_comment_title", F.lit("")), "review_comment_message")
         .alias("text"),
@@ -185,8 +184,7 @@ def delivery_examples(
         "order_id",
         "customer_id",
         purchased.alias("purchased_at"),
-        ((F.unix_micros(delivered.cast("timestamp")) - F.unix_micros(purchased.cast("timestamp")))
-         / F.lit(86_400_000_000.0)).alias("days"),
+        ((zoneless_seconds(delivered) - zoneless_seconds(purchased)) / F.lit(86_400.0)).alias("days"),
     ).where(F.col("days").isNotNull())
     buyers = customers.select(
         "customer_id",

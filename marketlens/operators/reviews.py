@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import pct, ratio, round_ratio
-from marketlens.functions.times import parse_time
+from marketlens.functions.times import parse_time, zoneless_seconds
 
 
 def satisfaction_score(reviews: DataFrame, threshold: int = 4) -> DataFrame:
@@ -85,30 +85,6 @@ SELECT CAST(count(*) AS BIGINT) AS total_reviews,
 FROM {_KEPT}
 """
 
-
-def _nps_sql(promoter: str, passive: str, detractor: str) -> str:
-    return f"""
-WITH g AS (
-  SELECT count(*) FILTER (WHERE {promoter}) AS promoters,
-         count(*) FILTER (WHERE {detractor}) AS detractors,
-         count(*) FILTER (WHERE {passive}) AS passives, count(*) AS total
-  FROM {_KEPT})
-SELECT CAST(promoters AS BIGINT) AS promoters, CAST(detractors AS BIGINT) AS detractors,
-       CAST(passives AS BIGINT) AS passives,
-       {sql.pct('promoters', 'total')} AS promoters_pct,
-       {sql.pct('detractors', 'total')} AS detractors_pct,
-       {sql.pct('promoters - detractors', 'total')} AS nps
-FROM g
-"""
-
-
-NPS_TEN_POINT_SQL = _nps_sql(
-    "review_score IN (9, 10)", "review_score IN (7, 8)", "review_score BETWEEN 1 AND 6"
-)
-NPS_FIVE_POINT_SQL = _nps_sql(
-    "review_score = 5", "review_score = 4", "review_score BETWEEN 1 AND 3"
-)
-
 REVIEW_SCORE_STATS_SQL = f"""
 SELECT {sql.scaled_round('sum(review_score)', 'count(*)', 100)} AS avg_review_score,
        round(stddev_samp(review_score), 2) AS stddev_review_score
@@ -121,7 +97,7 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
     the mean hours from creation to answer (exact mean of whole seconds, 2 places)."""
     created = parse_time("review_creation_date")
     answered = parse_time("review_answer_timestamp")
-    seconds = F.unix_seconds(answered.cast("timestamp")) - F.unix_seconds(created.cast("timestamp"))
+    seconds = zoneless_seconds(answered) - zoneless_seconds(created)
     per = reviews.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(seconds).alias("answered"),

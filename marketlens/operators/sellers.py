@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money, pct, ratio
-from marketlens.functions.times import parse_time
+from marketlens.functions.times import parse_time, zoneless_seconds
 
 
 def seller_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -111,6 +111,38 @@ def seller_customer_state_flow(
     )
 
 
+def seller_delivery_delay(
+    items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Median days from hand-over to the carrier to delivery, per seller state and buyer state, to
+    tell slow shipping from slow sellers.
+
+    Delivered orders with both times valid count once in each state they have a seller in. The
+    median is exact; its buffer holds a state pair's distinct durations in seconds, whose number
+    is bounded by the longest delivery rather than by the orders.
+    """
+    handed = parse_time("order_delivered_carrier_date")
+    delivered = parse_time("order_delivered_customer_date")
+    timed = orders.where(F.col("order_status") == "delivered").select(
+        "order_id", "customer_id", (zoneless_seconds(delivered) - zoneless_seconds(handed)).alias("seconds")
+    ).where(F.col("seconds").isNotNull())
+    seller_states = (
+        items.select("order_id", "seller_id")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    return (
+        timed.join(customers.select("customer_id", "customer_state"), "customer_id")
+        .join(seller_states, "order_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            (F.median("seconds") / 86_400).alias("median_days"),
+        )
+    )
+
+
 # DuckDB statements of what each query returns, used by the tests.
 SELLER_PERFORMANCE_SQL = f"""
 WITH lines AS (SELECT i.* FROM shop_order_items i WHERE i.order_id IN (SELECT order_id FROM shop_orders)),

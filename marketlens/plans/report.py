@@ -137,24 +137,6 @@ def _report_sql(label: str, statements: dict[str, str]) -> str:
     )
 
 
-ANALYSIS_REPORT_SQL = _report_sql(
-    "query_name",
-    {
-        "top_states_by_orders": sales.TOP_STATES_BY_ORDERS_SQL,
-        "top_states_by_revenue": sales.TOP_STATES_BY_REVENUE_SQL,
-        "top_state_categories": sales.TOP_STATE_CATEGORIES_SQL,
-        "monthly_new_customers": sales.MONTHLY_NEW_CUSTOMERS_SQL,
-        "best_month_per_year": sales.BEST_MONTH_PER_YEAR_SQL,
-        "retention_rate": cm.RETENTION_RATE_SQL,
-        "repeat_purchase_rate": cm.REPEAT_PURCHASE_RATE_SQL,
-        "churn_by_last_year": cm.CHURN_BY_LAST_YEAR_SQL,
-        "lifetime_value": cm.LIFETIME_VALUE_SQL,
-        "satisfaction_score": rv.SATISFACTION_SCORE_SQL,
-        "nps_ten_point": rv.NPS_TEN_POINT_SQL,
-        "review_score_stats": rv.REVIEW_SCORE_STATS_SQL,
-    },
-)
-
 DASHBOARD_REFRESH_SQL = _report_sql(
     "panel_name",
     {

@@ -92,5 +92,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files, quoting with doubled quotes; NULL as an empty field."""
-    df.write.mode("overwrite").options(header="true", quote='"', escape='"').csv(path)
+    """Write ``df`` as headed CSV files, quoting with doubled quotes; NULL as an empty field and
+    text exactly, outer spaces included."""
+    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(header="true", quote='"', escape='"', **exact).csv(path)

@@ -24,18 +24,19 @@ def table_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``folder`` in arrival order.
+    """Stream the table ``<folder>/<name>.parquet``, a single file or a folder of part files.
 
-    ``pattern`` selects the files (default ``<name>.parquet``). Each row carries its file's
-    arrival time (ARRIVAL) and ROW_ORDER, its place within its file, so "first" and "last"
-    follow arrival order, then stored order.
+    With ``pattern``, stream the files of ``folder`` that match it instead. Files come in arrival
+    order; each row carries its file's arrival time (ARRIVAL) and ROW_ORDER, its stored order.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", pattern or f"{name}.parquet"
-    )
+    # A path with a wildcard may name a file as well as a folder.
+    path = folder if pattern else f"{folder}/{name}.parque[t]"
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_stored_order(reader.parquet(folder)).withColumn(
+    return with_stored_order(reader.parquet(path)).withColumn(
         ARRIVAL, F.col("_metadata.file_modification_time")
     )
 
@@ -55,6 +56,14 @@ def read_log(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
         )
 
 
+def latest_version(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    """The rows of the latest micro-batch in ``log``. Each batch stores its result as a version of
+    its own, so readers always find a complete one."""
+    versions = read_log(spark, log, schema)
+    last = versions.agg(F.max(BATCH)).first()[0]
+    return versions.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+
+
 def run_until_caught_up(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

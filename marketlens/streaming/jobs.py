@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Column
 from pyspark.sql.types import (
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -23,11 +24,18 @@ from pyspark.sql.types import (
 from marketlens.functions.numbers import pct
 from marketlens.functions.states import expand_states
 from marketlens.functions.times import parse_time
-from marketlens.operators.cleaning import drop_incomplete
+from marketlens.operators.cleaning import keep_first_review
 from marketlens.operators.dashboards import delivery_punctuality
 from marketlens.operators.facts import order_line_totals
 from marketlens.sources.tables import ROW_ORDER, SCHEMAS
-from marketlens.streaming.common import ARRIVAL, BATCH, read_log, run_until_caught_up, write_batch
+from marketlens.streaming.common import (
+    ARRIVAL,
+    BATCH,
+    latest_version,
+    read_log,
+    run_until_caught_up,
+    write_batch,
+)
 
 ORDER_STATE = StructType(
     [
@@ -41,13 +49,15 @@ ORDER_STATE = StructType(
 
 
 def ingest_orders(orders_stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Upsert valid order rows by ``order_id`` (a later row replaces an earlier one) and append
+    """Upsert valid order rows by ``order_id`` (a later row, by its file's arrival and then by stored
+    order, replaces an earlier one, whether or not they share a batch) and append
     rows without an id or a valid purchase time to the quarantine with reason
     'bad_purchase_time'. Each batch's last row per order is stored in ``target/orders_log``;
     :func:`current_orders` merges the log on read.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         purchased = parse_time("order_purchase_timestamp")
         valid = F.col("order_id").isNotNull() & purchased.isNotNull()
         rows = batch.select(
@@ -56,17 +66,18 @@ def ingest_orders(orders_stream: DataFrame, target: str, checkpoint: str) -> Non
             "order_status",
             purchased.alias("purchased_at"),
             parse_time("order_delivered_customer_date").alias("delivered_at"),
-            ROW_ORDER,
+            F.struct(ARRIVAL, ROW_ORDER).alias("_order"),
             F.coalesce(valid, F.lit(False)).alias("_valid"),
         )
         last = rows.where("_valid").groupBy("order_id").agg(
-            F.max_by(F.struct(*ORDER_STATE.names), F.col(ROW_ORDER)).alias("r")
+            F.max_by(F.struct(*ORDER_STATE.names), F.col("_order")).alias("r")
         )
         write_batch(last.select("r.*"), f"{target}/orders_log", batch_id)
         bad = batch.where(~F.coalesce(valid, F.lit(False))).select(
             *SCHEMAS["shop_orders"].names, F.lit("bad_purchase_time").alias("reason")
         )
         write_batch(bad, f"{target}/quarantine", batch_id)
+        batch.unpersist()
 
     run_until_caught_up(orders_stream, handle, checkpoint)
 
@@ -88,40 +99,50 @@ REVIEW_COLUMNS = SCHEMAS["shop_order_reviews"].names
 
 
 def keep_first_reviews(reviews_stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Keep the first complete row of each review id across all batches.
+    """Store the first complete row of each review id, once.
 
-    A streaming aggregation keeps, per review id, the earliest row by arrival and stored
-    order (state in the state store, no watermark). Each batch stores the ids it touched
-    under its batch id; an id seen again is stored again with the same first row, and
-    :func:`kept_reviews` returns each id once.
+    Within a batch "first" is the stored order of the table, as for the whole table; an id that an
+    earlier batch has stored is not stored again. Only the stored ids are read for that.
     """
-    order = F.struct(
-        F.col(ARRIVAL).alias("arrived"),
-        F.col(f"{ROW_ORDER}.file").alias("file"),
-        F.col(f"{ROW_ORDER}.row").alias("row"),
-    )
-    firsts = (
-        drop_incomplete(reviews_stream)
-        .groupBy("review_id")
-        .agg(F.min_by(F.struct(*REVIEW_COLUMNS), order).alias("r"))
-        .select("r.*")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{target}/reviews_log", batch_id)
+        log = f"{target}/reviews_log"
+        stored = read_log(batch.sparkSession, log, SCHEMAS["shop_order_reviews"])
+        earlier = stored.where(F.col(BATCH) < batch_id).select(F.col("review_id").alias("_stored_id"))
+        firsts = keep_first_review(batch.select(*REVIEW_COLUMNS, ROW_ORDER))
+        new = firsts.join(earlier, F.col("review_id").eqNullSafe(F.col("_stored_id")), "left_anti")
+        write_batch(new, log, batch_id)
 
-    run_until_caught_up(firsts, handle, checkpoint, "update")
+    run_until_caught_up(reviews_stream, handle, checkpoint)
 
 
 def kept_reviews(spark: SparkSession, target: str) -> DataFrame:
     """One row per review id: its first complete row."""
     log = read_log(spark, f"{target}/reviews_log", SCHEMAS["shop_order_reviews"])
-    return log.dropDuplicates(["review_id"]).select(*REVIEW_COLUMNS)
+    return log.select(*REVIEW_COLUMNS)
+
+
+MONTHLY_REVENUE = StructType(
+    [
+        StructField("year", IntegerType()),
+        StructField("month", IntegerType()),
+        StructField("total_orders", LongType()),
+        StructField("revenue", DoubleType()),
+    ]
+)
+PUNCTUALITY = StructType(
+    [
+        StructField("customer_state", StringType()),
+        StructField("on_time", LongType()),
+        StructField("late", LongType()),
+        StructField("on_time_pct", DoubleType()),
+    ]
+)
 
 
-def _rewrite_result(path: str):
+def _store_version(target: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_batch(batch, f"{target}/result_versions", batch_id)
 
     return handle
 
@@ -129,7 +150,7 @@ def _rewrite_result(path: str):
 def monthly_revenue_stream(
     orders_stream: DataFrame, line_totals: DataFrame, target: str, checkpoint: str
 ) -> None:
-    """Keep ``target/result`` (year, month, total_orders, revenue) up to date: dated orders of
+    """Keep the latest version in ``target/result_versions`` (year, month, total_orders, revenue) up to date: dated orders of
     any status joined to their static per-order line totals, summed per purchase month.
 
     ``line_totals`` should be a stored table (one row per order), so each batch scans it
@@ -144,7 +165,7 @@ def monthly_revenue_stream(
         .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("revenue").alias("revenue"))
         .select("year", "month", "total_orders", F.col("revenue").cast("double").alias("revenue"))
     )
-    run_until_caught_up(per_month, _rewrite_result(f"{target}/result"), checkpoint, "complete")
+    run_until_caught_up(per_month, _store_version(target), checkpoint, "complete")
 
 
 NEW_CUSTOMERS = StructType(
@@ -189,6 +210,7 @@ def new_customers_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         earlier = read_log(spark, history, FIRSTS).where(F.col(BATCH) < batch_id)
         touched = batch.select(F.col("customer_unique_id").alias("_p"))
         previous = (
@@ -226,21 +248,20 @@ def new_customers_stream(
         )
         write_batch(current, versions, batch_id)
         write_batch(batch, history, batch_id)
+        batch.unpersist()
 
     run_until_caught_up(firsts, handle, checkpoint, "update")
 
 
 def new_customers_result(spark: SparkSession, target: str) -> DataFrame:
     """The latest version of the monthly new-customer table."""
-    versions = read_log(spark, f"{target}/result_versions", NEW_CUSTOMERS)
-    last = versions.agg(F.max(BATCH)).first()[0]
-    return versions.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    return latest_version(spark, f"{target}/result_versions", NEW_CUSTOMERS)
 
 
 def delivery_sla_stream(
     orders_stream: DataFrame, customers: DataFrame, target: str, checkpoint: str
 ) -> None:
-    """Keep ``target/result`` (customer_state, on_time, late, on_time_pct) up to date for
+    """Keep the latest version in ``target/result_versions`` (customer_state, on_time, late, on_time_pct) up to date for
     delivered orders, states as names."""
     buyers = customers.select(
         "customer_id", expand_states("customer_state").alias("customer_state")
@@ -250,15 +271,16 @@ def delivery_sla_stream(
         F.count_if("on_time").alias("on_time"), F.count_if(~F.col("on_time")).alias("late")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "customer_state",
-            "on_time",
-            "late",
-            pct("on_time", F.col("on_time") + F.col("late")).alias("on_time_pct"),
-        ).write.mode("overwrite").parquet(f"{target}/result")
-
-    run_until_caught_up(counts, handle, checkpoint, "complete")
+    rated = counts.withColumn("on_time_pct", pct("on_time", F.col("on_time") + F.col("late")))
+    run_until_caught_up(rated, _store_version(target), checkpoint, "complete")
+
+
+def delivery_sla_result(spark: SparkSession, target: str) -> DataFrame:
+    return latest_version(spark, f"{target}/result_versions", PUNCTUALITY)
+
+
+def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
+    return latest_version(spark, f"{target}/result_versions", MONTHLY_REVENUE)
 
 
 def stored_line_totals(items: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,6 @@ CASES = [
     (jobs.seller_performance, sellers.SELLER_PERFORMANCE_SQL),
     (jobs.seller_customer_state_flow, sellers.SELLER_CUSTOMER_STATE_FLOW_SQL),
     (jobs.zip_centroids, geo.ZIP_CENTROIDS_SQL),
-    (jobs.order_facts_table, facts.ORDER_FACTS_SQL),
     (jobs.payment_reconciliation, facts.PAYMENT_RECONCILIATION_SQL),
     (jobs.category_monthly_revenue, facts.CATEGORY_MONTHLY_REVENUE_SQL),
     (jobs.rfm_scores, segments.RFM_SCORES_SQL),

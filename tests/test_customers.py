@@ -10,15 +10,8 @@ CASES = [
     (jobs.scoped_orders, customers.SCOPED_ORDERS_SQL),
     (jobs.active_years, customers.ACTIVE_YEARS_SQL),
     (jobs.retention_rate, customers.RETENTION_RATE_SQL),
-    (jobs.repeat_purchase_rate, customers.REPEAT_PURCHASE_RATE_SQL),
-    (jobs.churn_by_last_year, customers.CHURN_BY_LAST_YEAR_SQL),
     (jobs.churn_of_active, customers.CHURN_OF_ACTIVE_SQL),
-    (jobs.customer_value, customers.CUSTOMER_VALUE_SQL),
-    (jobs.lifetime_value, customers.LIFETIME_VALUE_SQL),
-    (jobs.pooled_order_value, customers.POOLED_ORDER_VALUE_SQL),
     (jobs.satisfaction_score, reviews.SATISFACTION_SCORE_SQL),
-    (jobs.nps_ten_point, reviews.NPS_TEN_POINT_SQL),
-    (jobs.nps_five_point, reviews.NPS_FIVE_POINT_SQL),
     (jobs.review_score_stats, reviews.REVIEW_SCORE_STATS_SQL),
     (jobs.monthly_active_customers, customers.MONTHLY_ACTIVE_CUSTOMERS_SQL),
     (jobs.review_response_time, reviews.REVIEW_RESPONSE_TIME_SQL),

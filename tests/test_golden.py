@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import completed_years, pct
 from marketlens.functions.times import parse_time
-from marketlens.operators import cleaning, customers, reviews, sales
+from marketlens.operators import cleaning, customers, models, reviews, sales, sellers
 from marketlens.sources.tables import SCHEMAS
 
 CUSTOMERS = [
@@ -164,3 +164,41 @@ def test_state_codes_are_exact(spark):
     assert got == ["São Paulo", "sp", "XX", "São Paulo", None, "SP "]
     again = [r[0] for r in cleaning.expand_state_codes(cleaning.expand_state_codes(df)).collect()]
     assert again == got
+
+
+def test_orders_without_a_person_set_the_latest_year(spark):
+    c = _frame(spark, "shop_customers", [("c1", "u1", "SP"), ("c2", None, "RJ")], ["customer_id", "customer_unique_id", "customer_state"])
+    o = _frame(spark, "shop_orders", [("o1", "c1", "delivered", "2017-01-01 00:00:00"), ("o2", "c2", "delivered", "2018-01-01 00:00:00")],
+               ["order_id", "customer_id", "order_status", "order_purchase_timestamp"])
+    assert rows(customers.churn_of_active(c, o)) == [(2017, 1, 1, 100.0)]
+
+
+def test_comments_of_white_space_are_none(spark):
+    r = spark.createDataFrame(
+        [("a", None, "\n\t", 5), ("b", None, " ", 5), ("c", "t", " bom\n", 5), ("d", "t", None, 1)],
+        "review_id string, review_comment_title string, review_comment_message string, review_score int",
+    )
+    assert [x.review_id for x in models.commented_reviews(r).collect()] == ["c"]
+
+
+def test_durations_ignore_clock_changes(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:  # clocks went forward there in the night to 2017-10-15
+        r = spark.createDataFrame([(5, "2017-10-14 00:00:00", "2017-10-16 00:00:00")], "review_score int, review_creation_date string, review_answer_timestamp string")
+        assert rows(reviews.review_response_time(r)) == [(5, 1, 1, 48.0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_seller_delivery_delay(spark):
+    orders = [("o1", "c1", "delivered", "2018-01-01 00:00:00", "2018-01-03 00:00:00"),
+              ("o2", "c2", "delivered", "2018-01-01 00:00:00", "2018-01-02 12:00:00"),
+              ("o3", "c1", "delivered", "2018-01-05 00:00:00", "2018-01-04 00:00:00"),
+              ("o4", "c1", "shipped", "2018-01-01 00:00:00", "2018-01-09 00:00:00"),
+              ("o5", "c1", "delivered", "", "2018-01-09 00:00:00")]
+    o = _frame(spark, "shop_orders", orders, ["order_id", "customer_id", "order_status", "order_delivered_carrier_date", "order_delivered_customer_date"])
+    c = _frame(spark, "shop_customers", [("c1", "u1", "SP"), ("c2", "u2", None)], ["customer_id", "customer_unique_id", "customer_state"])
+    i = _frame(spark, "shop_order_items", [("o1", "s1"), ("o1", "s1"), ("o1", "s2"), ("o2", "s1"), ("o3", "s1"), ("o4", "s1"), ("o5", "s1")], ["order_id", "seller_id"])
+    s = _frame(spark, "shop_sellers", [("s1", "SP"), ("s2", "RJ")], ["seller_id", "seller_state"])
+    got = sorted(rows(sellers.seller_delivery_delay(i, s, o, c)), key=str)
+    assert got == sorted([("RJ", "SP", 1, 2.0), ("SP", "SP", 2, 0.5), ("SP", None, 1, 1.5)], key=str)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.plans import report, storage, validation
+from marketlens.sources import csv
 from marketlens.sources.csv import read_csv_table
 from marketlens.sources.store import export_tables, read_stored
 from marketlens.sources.tables import (
@@ -17,6 +18,7 @@ from marketlens.sources.tables import (
     SCHEMAS,
     TABLE_NAMES,
     load_tables,
+    read_table,
 )
 from tests.compare import assert_same_rows, normalize
 
@@ -24,7 +26,6 @@ CASES = [
     (jobs.clean_and_export, storage.CLEAN_AND_EXPORT_SQL),
     (jobs.export_tables, storage.EXPORT_TABLES_SQL),
     (jobs.state_names_update, storage.STATE_NAMES_UPDATE_SQL),
-    (jobs.analysis_report, report.ANALYSIS_REPORT_SQL),
     (jobs.dashboard_refresh, report.DASHBOARD_REFRESH_SQL),
     (jobs.order_facts, report.ORDER_FACTS_SQL),
     (jobs.raw_table_validation, validation.RAW_TABLE_VALIDATION_SQL),
@@ -98,7 +99,7 @@ def test_cleaning_drops_before_keeping_first(spark):
         F.lit(None).cast("string").alias("review_answer_timestamp"),
     ).coalesce(1).write.parquet(path)
     from marketlens.operators.cleaning import clean_reviews
-    from marketlens.sources.tables import with_stored_order
+    from marketlens.sources.tables import SCHEMAS, read_table, with_stored_order
 
     kept = clean_reviews(with_stored_order(spark.read.parquet(path)))
     got = sorted((r.review_id, r.order_id, r.review_score, r.review_comment_title, r.review_creation_date)
@@ -162,3 +163,30 @@ def test_csv_keeps_leading_zeros(spark):
     df = read_csv_table(spark, f"{root}/c", SCHEMAS[CUSTOMERS])
     r = df.first()
     assert r.customer_zip_code_prefix == "01037" and r.customer_id == "c1" and r.customer_state is None
+
+
+@pytest.mark.parametrize("name", ["shop_order_reviews", "shop_customers"])
+def test_csv_keeps_text_exactly(spark, odd, name):
+    """Only the empty text and the missing-value tokens change on the way through CSV."""
+    path = tempfile.mkdtemp(prefix="marketlens-csv-")
+    table = read_table(spark, odd, name)
+    csv.write_csv_table(table, path)
+    missing = ["", *csv.NA_TOKENS]
+    want = table.select(
+        *[F.when(~F.col(c).isin(missing), F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in table.dtypes]
+    )
+    got = csv.read_csv_table(spark, path, SCHEMAS[name])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.satisfaction_score, jobs.nps_ten_point, jobs.nps_five_point, jobs.review_score_stats, jobs.review_score_mix,
+        jobs.executive_kpis, jobs.seller_performance, jobs.review_response_time,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_review_metrics_read_no_texts(spark, sf01, job):
+    plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "review_score" in plan and "review_comment" not in plan

@@ -1,6 +1,9 @@
 """Streaming jobs: multi-batch runs, restarts from the checkpoint and replayed batches give the
 same results as the batch queries."""
 
+import glob
+import os
+import shutil
 import tempfile
 
 import pytest
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.operators import cleaning, dashboards, sales
-from marketlens.sources.tables import ORDERS, REVIEWS, read_table
+from marketlens.sources.tables import ORDERS, REVIEWS, SCHEMAS, read_table
 from marketlens.streaming import common
 from marketlens.streaming import jobs as streams
 from tests.compare import assert_same_rows, normalize
@@ -50,7 +53,6 @@ STREAM_CASES = [
     (jobs.stream_order_ingest, streams.STREAM_ORDER_INGEST_SQL),
     (jobs.stream_review_keep_first, cleaning.KEEP_FIRST_REVIEW_SQL),
     (jobs.stream_monthly_revenue, sales.MONTHLY_REVENUE_SQL),
-    (jobs.stream_new_customers, sales.MONTHLY_NEW_CUSTOMERS_SQL),
     (jobs.stream_delivery_sla, dashboards.ON_TIME_BY_STATE_SQL),
 ]
 IDS = [c[0].__name__ for c in STREAM_CASES]
@@ -143,6 +145,37 @@ def test_monthly_revenue_restart(spark, sf01):
     for i in range(3):
         _publish(spark, folder, i, ORDERS)
         streams.monthly_revenue_stream(_stream(spark, folder, ORDERS), lines, target, ck)
-    got = spark.read.parquet(f"{target}/result")
+    got = streams.monthly_revenue_result(spark, target)
     want = jobs.revenue_trend(spark, sf01)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_table_as_a_folder_of_part_files(spark, odd):
+    """Part files that arrived out of name order give the batch results, and a job called again
+    with the same target goes on instead of starting over."""
+    folder = _split(spark, odd, REVIEWS, 3)
+    for i in (2, 0, 1):
+        _publish(spark, folder, i, REVIEWS)
+    table = f"{folder}/tables/{REVIEWS}.parquet"
+    shutil.copytree(f"{folder}/in", table)
+    kept = jobs.stream_review_keep_first(spark, f"{folder}/tables", f"{folder}/run")
+    want = normalize(jobs.keep_first_review(spark, odd).collect())
+    assert normalize(kept.collect()) == want
+    again = jobs.stream_review_keep_first(spark, f"{folder}/tables", f"{folder}/run")
+    assert normalize(again.collect()) == want
+
+
+def test_upsert_is_the_same_in_one_batch_and_in_several(spark):
+    """Made-up rows: the file that arrives last has the name that sorts first."""
+    folder = tempfile.mkdtemp(prefix="marketlens-stream-")
+    columns = [f"CAST(NULL AS STRING) AS {c}" for c in SCHEMAS[ORDERS].names if c not in ("order_id", "order_status", "order_purchase_timestamp")]
+    os.makedirs(f"{folder}/in")
+    for n, (name, status) in enumerate([("b", "shipped"), ("a", "delivered")]):
+        row = spark.range(1).selectExpr("'o1' AS order_id", f"'{status}' AS order_status", "'2018-01-01 00:00:00' AS order_purchase_timestamp", *columns)
+        row.select(*SCHEMAS[ORDERS].names).coalesce(1).write.parquet(f"{folder}/{name}")
+        shutil.copy(glob.glob(f"{folder}/{name}/part-*.parquet")[0], f"{folder}/in/{name}.parquet")
+        os.utime(f"{folder}/in/{name}.parquet", (1_700_000_000 + n * 60, 1_700_000_000 + n * 60))
+    for files in (1, 10):
+        stream = common.table_stream(spark, f"{folder}/in", ORDERS, pattern="*.parquet", max_files_per_trigger=files)
+        streams.ingest_orders(stream, f"{folder}/out{files}", f"{folder}/ck{files}")
+        assert [r.order_status for r in streams.current_orders(spark, f"{folder}/out{files}").collect()] == ["delivered"]
