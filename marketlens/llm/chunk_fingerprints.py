@@ -93,7 +93,7 @@ def _followed(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     points = docs.agg(F.percentile_approx("doc_id", [i / _RANGES for i in range(1, _RANGES)], 10_000)).first()[0]
-    edges = [-float("inf"), *sorted({float(p) for p in points or []}), float("inf")]
+    edges = [-float("inf"), *sorted({float(p) for p in points or [0]}), float("inf")]
     as_number = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
         {"key": text_key(), "number": F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))}
     )

@@ -73,6 +73,8 @@ class Merges:
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """The number of tokens of each of ``words`` (none empty)."""
+        if not words:
+            return np.zeros(0, np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         row = np.repeat(np.arange(len(words)), lengths)
