@@ -101,10 +101,11 @@ def _followed(docs: DataFrame) -> DataFrame:
     first = F.max(F.struct("doc_id", F.bitwise_not("key"))).alias("first")
     firsts = sorted((r.stretch, r.first[0], ~r.first[1]) for r in placed.groupBy("stretch").agg(first).collect())
     # Ids descend, so a stretch is followed by the first row of the stretch of smaller ids.
+    # There is one row for each stretch at most, so the table is always small enough to broadcast.
     follows = [(firsts[(i + 1) % len(firsts)][0], *keys) for i, (_, *keys) in enumerate(firsts)]
     kinds = f"to double, guest_id {dict(docs.dtypes)['doc_id']}, guest_key long"
     guests = spark.createDataFrame(follows, kinds)
-    marked = placed.join(guests, F.col("doc_id").eqNullSafe(F.col("guest_id")) & (F.col("key") == F.col("guest_key")), "left")
+    marked = placed.join(F.broadcast(guests), F.col("doc_id").eqNullSafe(F.col("guest_id")) & (F.col("key") == F.col("guest_key")), "left")
     places = F.array_compact(F.array(F.struct(F.col("stretch").alias("stretch"), F.lit(False).alias("guest")), F.when(F.col("to").isNotNull(), F.struct(F.col("to").alias("stretch"), F.lit(True).alias("guest")))))
     return (
         marked.select("doc_id", "text", "key", F.explode(places).alias("place"))
