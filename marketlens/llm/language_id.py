@@ -110,9 +110,10 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     if not counts:
         return LanguageFilters.build({})
     spark = labelled.sparkSession
+    # One row for each language, like the counts.
     shares = spark.createDataFrame([(k, min(1.0, SAMPLED_DOCUMENTS / n)) for k, n in counts.items()], "lang string, share double")
     point = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1_000_000
-    sample = rows.join(shares, "lang").where(point < F.col("share")).select("lang", "text")
+    sample = rows.join(F.broadcast(shares), "lang").where(point < F.col("share")).select("lang", "text")
 
     def distinct_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
