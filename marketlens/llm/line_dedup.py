@@ -24,14 +24,15 @@ MIN_WORDS = 5
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that have words: ``doc_id, text_key, pos, words`` and the ``hash`` of the trimmed line."""
     split = docs.select("doc_id", text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return split.select(
+    # A filter on the count itself would be worked out twice.
+    return split.where(F.col("line").rlike(WORD)).select(
         "doc_id", "text_key", "pos", F.regexp_count("line", F.lit(WORD)).alias("words"), F.xxhash64(F.trim("line", F.lit(" \t\r"))).alias("hash")
-    ).where("words > 0")
+    )
 
 
 def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The window minima of every document with the lines around them, nearest first."""
-    rows = _lines(docs).dropDuplicates(["doc_id", "text_key", "pos"])
+    rows = _lines(docs).repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "pos"])
     document = Window.partitionBy("doc_id", "text_key")
     order = document.orderBy("pos")
     counted = rows.withColumn("start", F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).withColumn(
