@@ -100,7 +100,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     masks = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), 8 - max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.struct(F.lit(i).alias("bytes_of"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared")) for i, m in enumerate(signed)])
-    postings = fingerprints.select("fingerprint", F.explode(keys).alias("key"))
+    # Few fingerprints lie in few files, but each makes many entries.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = fingerprints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(keys).alias("key"))
     lists = postings.groupBy("key.bytes_of", "key.shared").agg(F.collect_list("fingerprint").alias("members"))
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
