@@ -31,7 +31,7 @@ from marketlens.llm.common import read_table, stored
 
 DEPTH = 50  # bytes
 _CORE = 8  # bytes of the strings whose smallest hash deals out a suffix
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _BUCKET_BYTES = 14 << 20  # text whose suffixes one task orders
 _PARTS = 16  # of a bucket, ordered one after another
 _NO_ID = (1 << 63) - 1  # a row without an id counts as the last
