@@ -2,10 +2,12 @@
 
 From every line on, the shortest stretch of at least five words is a window, and each window's
 smallest line (the longest one; of equally long ones that with the smallest hash) is a fingerprint.
-Whatever run of five words or more is repeated holds a whole window, so both copies have a
+A line of five words is known by its own hash, a shorter one by the hashes of its whole window.
+Whatever run of five words or more is repeated holds a whole window, so both copies have the same
 fingerprint at the same place. Each fingerprint is joined to its earliest occurrence only, the
 match is extended line by line both ways, and the later copy is deleted if the run has five words.
-Lines further off are reached from the next fingerprint, so the lines carried along are few.
+Lines further off are reached from the next fingerprint, so the lines carried along are few. Lines
+of fewer words beside a window go with it only if its earliest occurrence has them too.
 
 Everything is built from Spark's own expressions. Texts are read twice and shuffled once; what
 is shuffled besides are hashes of lines.
@@ -31,7 +33,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The window minima of every document with the lines around them, nearest first."""
+    """The window minima of every document with the lines around them, nearest first.
+
+    A short line that is the smallest of several different windows has a row for each.
+    """
     rows = _lines(docs).repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "pos"])
     document = Window.partitionBy("doc_id", "text_key")
     order = document.orderBy("pos")
@@ -39,16 +44,19 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "total", F.sum("words").over(document)
     )
     window = document.orderBy("start").rangeBetween(Window.currentRow, min_words - 1)
-    smallest = F.min(F.struct(-F.col("words"), "hash", "pos")).over(window)["pos"]
-    chosen = F.when(F.col("total") - F.col("start") >= min_words, smallest)
     line = F.struct("hash", "words", "pos")
+    smallest = F.col("smallest")
+    known_by = F.when(smallest["words"] <= -min_words, smallest["hash"]).otherwise(F.xxhash64("window"))
+    chosen = F.when(F.col("total") - F.col("start") >= min_words, F.struct(smallest["pos"].alias("pos"), known_by.alias("key")))
+    here = F.filter("chosen_near", lambda x: x["pos"] == F.col("pos"))
     return (
-        counted.withColumn("chosen", chosen)
+        counted.withColumn("smallest", F.min(F.struct((-F.col("words")).alias("words"), "hash", "pos")).over(window))
+        .withColumn("window", F.collect_list("hash").over(window))
+        .withColumn("chosen", chosen)
         .withColumn("chosen_near", F.collect_set("chosen").over(order.rowsBetween(-min_words, Window.currentRow)))
         .withColumn("before", F.reverse(F.collect_list(line).over(order.rowsBetween(-min_words, -1))))
         .withColumn("after", F.collect_list(line).over(order.rowsBetween(1, min_words)))
-        .where(F.array_contains("chosen_near", F.col("pos")))
-        .select("doc_id", "text_key", "pos", "hash", "words", "before", "after")
+        .select("doc_id", "text_key", "pos", "hash", "words", "before", "after", F.explode(here["key"]).alias("key"))
     )
 
 
@@ -65,13 +73,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "pos")
     hashes = [F.transform(c, lambda x: x["hash"]).alias(f"{c}_first") for c in ("before", "after")]
     first = (
-        found.groupBy("hash")
+        found.groupBy("key")
         .agg(F.min(F.struct(place.alias("place"), *hashes)).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("hash", "first.*")
+        .select("key", "first.*")
     )
     later = (
-        found.join(first, "hash")
+        found.join(first, "key")
         .where(place > F.col("place"))
         .withColumn("run", F.concat(_shared("before", "before_first"), F.array(F.struct("hash", "words", "pos")), _shared("after", "after_first")))
     )

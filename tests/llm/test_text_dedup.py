@@ -128,6 +128,37 @@ def test_repeated_runs_of_lines_go(spark):
     assert got.count() == len(rows)
 
 
+def test_repeated_lines_against_brute_force(spark):
+    """Nothing goes that is not in an earlier run of five words; each repeated line of five words
+    goes, and so does each repeated stretch of shorter lines."""
+    rng = random.Random(11)
+    vocabulary = ["a", "b", "c d", "e f", "g h i", "j k l m", "n o p q r", "s t u v w x"]
+    rows = [(i, "\n".join(rng.choices(vocabulary, k=rng.randint(1, 9)))) for i in range(60)]
+    lines = [text.split("\n") for _, text in rows]
+    size = lambda run: sum(len(line.split()) for line in run)
+    seen, may, must = {}, set(), set()
+    for d, own in enumerate(lines):
+        for at in range(len(own)):
+            for end in range(at + 1, len(own) + 1):
+                run, places = tuple(own[at:end]), {(d, pos) for pos in range(at, end)}
+                if size(run) < 5:
+                    continue
+                if run in seen:
+                    may |= places
+                    if size(run[:-1]) < 5 and (len(run) == 1 or max(size([line]) for line in run) < 5):
+                        must |= places
+                seen.setdefault(run, d)
+    found = line_dedup.repeated_lines(documents(spark, rows)).collect()
+    got = {(r.doc_id, pos) for r in found for pos in r.repeated}
+    assert must <= got <= may and len(must) > 50
+
+
+def test_short_lines_repeat_though_the_longest_stands_elsewhere(spark):
+    rows = [(1, "x\nlongest of all\ny"), (2, "one two\nlongest of all\nend"), (3, "new\none two\nlongest of all\nend")]
+    got = line_dedup.without_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [rows[0][1], rows[1][1], "new"]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [(1, "a")]).where("false")
     assert suffix_dedup.remove_repeats(none).count() == 0
