@@ -1,6 +1,6 @@
 """Score document quality by co-training on two views of a page.
 
-One classifier reads the text (which byte pairs it uses, how often words repeat), the other the
+One classifier reads the text (which byte pairs it uses, how its words repeat and look), the other the
 page's metadata (source, language, length and layout). Starting from the labelled documents, each
 round lets both score a pool of unlabelled ones; what one is sure of becomes a label for the other.
 At the end each view's score is calibrated on labelled documents that took no part, the two are
@@ -12,6 +12,7 @@ Training uses bounded samples, of which only features reach the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -25,14 +26,25 @@ MAX_LABELLED = 6000  # labelled documents that are learned from, about
 MAX_POOL = 6000  # unlabelled documents that may get pseudo-labels, about
 ROUNDS = 5
 SHARE_A_ROUND = 0.05  # of the pool, that each view labels in a round
+SURE_FROM = 0.98  # chance of a class, were both equally common, from which a view may label
 KEEP_FROM = 0.5
 _PAIR_SLOTS = 512
+_WORD_SIGNS = 5
 _NAME_SLOTS = 32
 _BLOCK_CHARS = 2_000_000
 
 
+def _word_signs(text: str) -> tuple[float, ...]:
+    """Shares of a text's words: distinct ones, ones like the word before, ones of letters only,
+    ones without a letter or digit at either end; and the mean length."""
+    words = text.split()
+    n = max(len(words), 1)
+    bare = sum(not (w[0].isalnum() or w[-1].isalnum()) for w in words)
+    return len(set(words)) / n, sum(map(eq, words, words[1:])) / n, sum(map(str.isalpha, words)) / n, bare / n, np.log1p(len(text) / n)
+
+
 def text_features(texts: list[str]) -> np.ndarray:
-    """Per text: the roots of the shares of its byte pairs, and the share of distinct words."""
+    """Per text: the roots of the shares of its byte pairs, and the signs of its words."""
     encoded = [t.encode() for t in texts]
     sizes = np.array([len(t) for t in encoded])
     data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.uint32)
@@ -40,9 +52,8 @@ def text_features(texts: list[str]) -> np.ndarray:
     pair = (((data[:-1] << 8) | data[1:]) * np.uint32(2654435761)) >> np.uint32(23)
     within = owner[1:] == owner[:-1]
     counts = np.bincount((owner[:-1] * _PAIR_SLOTS + pair)[within], minlength=len(texts) * _PAIR_SLOTS).reshape(-1, _PAIR_SLOTS)
-    words = [t.split() for t in texts]
-    distinct = np.array([len(set(w)) / max(len(w), 1) for w in words])
-    return np.column_stack([np.sqrt(counts / np.maximum(sizes - 1, 1)[:, None]), distinct]).astype(np.float32)
+    signs = np.array([_word_signs(t) for t in texts]).reshape(-1, _WORD_SIGNS)
+    return np.column_stack([np.sqrt(counts / np.maximum(sizes - 1, 1)[:, None]), signs]).astype(np.float32)
 
 
 def page_features(texts: list[str], sources: list[str | None], langs: list[str | None]) -> np.ndarray:
@@ -60,15 +71,21 @@ def page_features(texts: list[str], sources: list[str | None], langs: list[str |
 
 
 class Logistic:
-    """Logistic regression on standardised features, fitted by accelerated gradient descent."""
+    """Logistic regression on standardised features, fitted by accelerated gradient descent.
+
+    ``even`` gives both classes the same weight in all, so that a score tells what the features say
+    and not which class is common.
+    """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> None:
+    def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300, even: bool = False) -> None:
+        share = np.where(y > 0.5, y.mean(), 1 - y.mean())
+        weight = 0.5 / share if even else np.ones(len(y))
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
         z = np.column_stack([(x - self.mean) / self.scale, np.ones(len(x))])
-        rate = 4 / (np.linalg.norm(z, 2) ** 2 / len(z) + 4 * penalty)
+        rate = 4 / (np.linalg.norm(z * np.sqrt(weight)[:, None], 2) ** 2 / len(z) + 4 * penalty)
         self.weights = ahead = np.zeros(z.shape[1])
         for step in range(steps):
-            slope = z.T @ (_probability(z @ ahead) - y) / len(z) + penalty * ahead
+            slope = z.T @ (weight * (_probability(z @ ahead) - y)) / len(z) + penalty * ahead
             before, self.weights = self.weights, ahead - rate * slope
             ahead = self.weights + step / (step + 3) * (self.weights - before)
 
@@ -80,6 +97,11 @@ def _probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
+def _evidence(text: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """Both views' scores, bounded so that a few extreme documents don't set the scale."""
+    return np.clip(np.column_stack([text, page]), -5, 5)
+
+
 def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) -> tuple[Logistic, Logistic, Logistic]:
     """The two views' classifiers and the one that combines their scores.
 
@@ -92,7 +114,7 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) ->
     x, label = [v[~spare] for v in views], [y[~spare], y[~spare]]
     free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
     for _ in range(ROUNDS):
-        models = [Logistic(a, b) for a, b in zip(x, label)]
+        models = [Logistic(a, b, even=True) for a, b in zip(x, label)]
         for one, other in ((0, 1), (1, 0)):
             left = np.flatnonzero(free[other])
             score = _probability(models[one].logit(pool[one][left]))
@@ -100,13 +122,13 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) ->
             most, good = SHARE_A_ROUND * len(pool[0]), y.mean()
             order = np.argsort(score)
             low, high = order[: int(most * (1 - good))], order[len(order) - int(most * good) :]
-            chosen = np.concatenate([low[score[low] < 0.1], high[score[high] > 0.9]])
+            chosen = np.concatenate([low[score[low] < 1 - SURE_FROM], high[score[high] > SURE_FROM]])
             x[other] = np.concatenate([x[other], pool[other][left[chosen]]])
             label[other] = np.concatenate([label[other], (score[chosen] > 0.5).astype(float)])
             free[other][left[chosen]] = False
-    text, page = (Logistic(a, b) for a, b in zip(x, label))
+    text, page = (Logistic(a, b, even=True) for a, b in zip(x, label))
     held = spare if spare.any() else ~spare
-    both = np.column_stack([text.logit(views[0][held]), page.logit(views[1][held])])
+    both = _evidence(text.logit(views[0][held]), page.logit(views[1][held]))
     return text, page, Logistic(both, y[held], penalty=1e-2)
 
 
@@ -120,7 +142,7 @@ def _features(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
             yield pd.DataFrame({"good": b["good"], "text": [r.tobytes() for r in views[0]], "page": [r.tobytes() for r in views[1]]})
 
     found = rows.mapInPandas(extract, "good double, text binary, page binary").toPandas().sort_values(["text", "page"])
-    widths = {"text": _PAIR_SLOTS + 1, "page": 2 * _NAME_SLOTS + 5}
+    widths = {"text": _PAIR_SLOTS + _WORD_SIGNS, "page": 2 * _NAME_SLOTS + 5}
     return [np.frombuffer(b"".join(found[c]), np.float32).reshape(-1, w) for c, w in widths.items()], found["good"].to_numpy(float)
 
 
@@ -170,7 +192,7 @@ def _score(models) -> Column:
             for _, part in rows.groupby(rows["text"].str.len().cumsum() // _BLOCK_CHARS):
                 texts = part["text"].tolist()
                 scores = logit(text, text_features(texts)), logit(page, page_features(texts, part["source"].tolist(), part["lang"].tolist()))
-                out.append(_probability(logit(both, np.column_stack(scores))))
+                out.append(_probability(logit(both, _evidence(*scores))))
             yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
     return score

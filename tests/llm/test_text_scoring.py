@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,16 @@ def test_quality_on_held_out_labels(spark):
     assert sum(r.keep == bool(r.good) for r in scored) / len(scored) > 0.95
 
 
+def test_a_weak_view_does_not_mislead_the_other():
+    """The page view knows almost nothing here, so it may not teach that most documents are good."""
+    rng = np.random.default_rng(2)
+    truth = (rng.random(4000) < 0.85).astype(float)
+    strong, weak = truth[:, None] * 3 + rng.normal(size=(4000, 3)), truth[:, None] * 0.3 + rng.normal(size=(4000, 3))
+    text, _, _ = quality_classifier.co_train([strong[:400], weak[:400]], truth[:400], [strong[400:3000], weak[400:3000]])
+    bad = truth[3000:] == 0
+    assert np.mean(text.logit(strong[3000:])[bad] < 0) > 0.97
+
+
 def test_quality_without_labels(docs):
     none = docs.select("doc_id", F.lit(1).alias("quality")).where("false")
     assert {(r.score, r.keep) for r in quality_classifier.score_quality(docs, none).collect()} == {(0.5, True)}
