@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
 from marketlens.functions.states import expand_states
-from marketlens.operators.quantiles import exact_quantiles, split_points
+from marketlens.operators.quantiles import exact_quantiles
 from marketlens.sources.tables import (
     CATEGORIES,
     CUSTOMERS,
@@ -112,15 +112,7 @@ def impute_median(df: DataFrame, cols: tuple[str, ...] = PRODUCT_SIZE_COLUMNS) -
     present = [c for c in cols if c in df.columns]
     if not present:
         return df
-    splits = split_points(df, present)
-    medians = exact_quantiles(df, present[0], [0.5], splits=splits[present[0]]).select(
-        F.lit(present[0]).alias("c"), "value"
-    )
-    for c in present[1:]:
-        medians = medians.unionByName(
-            exact_quantiles(df, c, [0.5], splits=splits[c]).select(F.lit(c).alias("c"), "value")
-        )
-    found = {r["c"]: r["value"] for r in medians.collect() if r["value"] is not None}
+    found = {r["column"]: r["value"] for r in exact_quantiles(df, present, [0.5]).where("value is not null").collect()}
     return df.withColumns(
         {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in found.items()}
     )

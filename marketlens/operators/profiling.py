@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marketlens.functions import check_sql as sql
-from marketlens.operators.quantiles import exact_quantiles, split_points
+from marketlens.operators.quantiles import exact_quantiles
 from marketlens.sources.tables import ROW_ORDER, data_columns
 
 
@@ -85,7 +85,19 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: str = ROW_ORDER) -> DataFrame:
-    """The first ``n`` rows in storage order (a top-n, not a sort of the whole table)."""
+    """The first ``n`` rows in storage order, from the first files that hold as many.
+
+    Spark skips files by their path. Any range of paths from the start gives the right rows if it
+    has ``n`` of them, so the file list only saves reading.
+    """
+    files = sorted(df.inputFiles())
+    taken = 1
+    while taken < len(files):
+        first = df.where(F.col(order_by)["file"] <= files[taken - 1])
+        if first.limit(n).count() == n:
+            df = first
+            break
+        taken *= 4
     return df.orderBy(order_by).limit(n).select(*data_columns(df))
 
 
@@ -171,42 +183,38 @@ def describe_numeric(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
     quartiles are exact, interpolated between neighbours, found without gathering a column.
     The mean of a decimal column is its exact sum over its count, then a double.
     """
-    stats_names = ("n", "mean", "std", "min", "max")
     by_frame: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
     for t, df, c in columns:
         by_frame.setdefault(id(df), (df, []))[1].append((t, c))
-    frames = []
-    for df, cols in by_frame.values():
-        aggs = []
-        for i, (_, c) in enumerate(cols):
-            x = F.col(c)
-            exact_mean = (
-                (F.sum(x) / F.count(x)).cast("double")
-                if df.schema[c].dataType.typeName() == "decimal"
-                else F.avg(x)
-            )
-            aggs += [
-                F.count(x).alias(f"n{i}"),
-                exact_mean.alias(f"mean{i}"),
-                F.stddev_samp(x.cast("double")).alias(f"std{i}"),
-                F.min(x).cast("double").alias(f"min{i}"),
-                F.max(x).cast("double").alias(f"max{i}"),
-            ]
-        stats = df.agg(*aggs)
-        splits = split_points(df, [c for _, c in cols])
-        for i, (t, c) in enumerate(cols):
-            one = stats.select(*[F.col(f"{k}{i}").alias(k) for k in stats_names])
-            q = exact_quantiles(df, c, [0.25, 0.5, 0.75], splits=splits[c]).agg(
-                *[
-                    F.max(F.when(F.col("quantile") == p, F.col("value"))).alias(name)
-                    for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
-                ]
-            )
-            row = one.unionByName(q, allowMissingColumns=True).agg(
-                *[F.max(k).alias(k) for k in ("n", "mean", "std", "min", "p25", "p50", "p75", "max")]
+    return _union([_describe(df, cols) for df, cols in by_frame.values()])
+
+
+def _describe(df: DataFrame, named: list[tuple[str, str]]) -> DataFrame:
+    """:func:`describe_numeric` of one frame's (table, column) pairs."""
+    cols = [c for _, c in named]
+    stats = []
+    for t, c in named:
+        x = F.col(c)
+        is_decimal = df.schema[c].dataType.typeName() == "decimal"
+        stats.append(
+            F.struct(
+                F.lit(c).alias("column"),
+                F.lit(f"{t}.{c}").alias("column_name"),
+                F.count(x).alias("n"),
+                ((F.sum(x) / F.count(x)).cast("double") if is_decimal else F.avg(x)).alias("mean"),
+                F.stddev_samp(x.cast("double")).alias("std"),
+                F.min(x).cast("double").alias("min"),
+                F.max(x).cast("double").alias("max"),
             )
-            frames.append(row.select(F.lit(f"{t}.{c}").alias("column_name"), "*"))
-    return _union(frames)
+        )
+    basic = df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+    quartile = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
+    wide = exact_quantiles(df, cols, list(quartile)).groupBy("column").agg(
+        *[F.max(F.when(F.col("quantile") == q, F.col("value"))).alias(name) for q, name in quartile.items()]
+    )
+    return basic.join(wide, "column", "left").select(
+        "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def mean_group_size(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,10 +1,11 @@
 """Exact ranks and quantiles without gathering a column in one task.
 
-A column is reduced to its histogram (one row per distinct value), which a hot value cannot
-skew. The histogram is cut into buckets of about equal numbers of distinct values, using
-approximate split points; running counts are taken within each bucket, and each bucket is
-offset by the total of the buckets before it (a table of at most ``buckets`` rows). Bucket
-numbers are a pure function of the value, so a recomputed task gives the same answer.
+Columns are turned into (column, value) rows and reduced to their histograms (one row per distinct
+value), which a hot value cannot skew. A histogram is cut into buckets of about equal numbers of
+rows, using approximate split points; running counts are taken within each bucket, and each bucket
+is offset by the total of the buckets before it (at most ``buckets`` rows per column). Bucket
+numbers are a pure function of the value, so a recomputed task gives the same answer. However many
+columns are ranked, the table is read once for the split points and once for the histograms.
 """
 
 from __future__ import annotations
@@ -22,137 +23,100 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c.cast("double"))
 
 
-def value_histogram_of(df: DataFrame, col: str, value: str = "value", count: str = "n") -> DataFrame:
-    """One row per distinct non-missing value of ``col`` with its number of rows."""
-    return (
-        df.where(_finite(F.col(col)))
-        .groupBy(F.col(col).alias(value))
-        .agg(F.count(F.lit(1)).alias(count))
-    )
-
-
-def split_probabilities(buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    return [i / buckets for i in range(1, buckets)]
+def split_columns(cols: list[str], buckets: int = DEFAULT_BUCKETS) -> list[Column]:
+    """Aggregates giving approximate ``buckets``-quantile split points of each column.
 
+    They are small (``buckets - 1`` numbers per column) and only steer how work is divided;
+    exact answers never depend on them.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    return [
+        F.percentile_approx(F.when(_finite(F.col(c)), F.col(c)), probs, 10_000).alias(f"splits{i}")
+        for i, c in enumerate(cols)
+    ]
 
-def split_points(df: DataFrame, cols: list[str], buckets: int = DEFAULT_BUCKETS) -> dict:
-    """Approximate ``buckets``-quantile split points of several columns in one aggregation.
 
-    The result is small (``buckets - 1`` numbers per column) and only steers how work is
-    divided; exact answers never depend on it.
-    """
-    probs = split_probabilities(buckets)
-    row = df.agg(
-        *[
-            F.percentile_approx(F.when(_finite(F.col(c)), F.col(c)), probs, 10_000).alias(f"s{i}")
-            for i, c in enumerate(cols)
-        ]
-    ).first()
-    return {c: sorted(set(row[f"s{i}"] or [])) for i, c in enumerate(cols)}
-
-
-def _bucketed(hist: DataFrame, value: str, splits: list) -> DataFrame:
-    """Add ``_bucket``: the number of split points at or below the value (a binary search in
-    the JVM), so equal values share a bucket and buckets follow value order."""
-    edges = sorted({float(s) for s in splits if s is not None})
-    if not edges:
-        return hist.withColumn("_bucket", F.lit(0))
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *edges, math.inf],
-        inputCol="_as_double",
-        outputCol="_bucket_d",
-    )
-    keyed = hist.withColumn("_as_double", F.col(value).cast("double"))
+def _histograms(df: DataFrame, cols: list[str], splits: list[list]) -> DataFrame:
+    """``column, bucket, value, n``: one row per distinct value of each column. Equal values share
+    a bucket, and buckets follow value order. Missing values are a NULL that no row counts for."""
+    edges = [sorted({float(s) for s in points or []}) or [0.0] for points in splits]
+    numbers = df.select(*[F.when(_finite(F.col(c)), F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)])
+    bucketed = Bucketizer(
+        splitsArray=[[-math.inf, *e, math.inf] for e in edges],
+        inputCols=[f"v{i}" for i in range(len(cols))],
+        outputCols=[f"b{i}" for i in range(len(cols))],
+        handleInvalid="keep",
+    ).transform(numbers)
+    entries = [
+        F.struct(F.lit(c).alias("column"), F.coalesce(F.col(f"b{i}").cast("int"), F.lit(0)).alias("bucket"), F.col(f"v{i}").alias("value"))
+        for i, c in enumerate(cols)
+    ]
     return (
-        bucketizer.transform(keyed)
-        .withColumn("_bucket", F.col("_bucket_d").cast("int"))
-        .drop("_as_double", "_bucket_d")
+        bucketed.select(F.explode(F.array(*entries)).alias("e"))
+        .select("e.*")
+        .groupBy("column", "bucket", "value")
+        .agg(F.count("value").alias("n"))
     )
 
 
-def rank_histogram(
-    hist: DataFrame,
-    value: str = "value",
-    count: str = "n",
-    buckets: int = DEFAULT_BUCKETS,
-    splits: list | None = None,
+def rank_values(
+    df: DataFrame, cols: list[str], buckets: int = DEFAULT_BUCKETS, splits: list[list] | None = None
 ) -> DataFrame:
-    """Add ``before`` (rows with a strictly smaller value) and ``total`` (all rows) to a histogram.
+    """For each distinct value of each column: ``column``, ``value`` (double), ``n``, ``smaller``
+    (rows with a strictly smaller value) and ``total``. NULL and NaN add a NULL with ``n`` 0.
 
-    ``hist`` holds one row per distinct value. Split points come from ``percentile_approx`` over
-    the distinct values unless given (see :func:`split_points`).
+    ``splits`` holds each column's results of :func:`split_columns` where they are known already.
     """
     if splits is None:
-        splits = split_points(hist, [value], buckets)[value]
-    with_bucket = _bucketed(hist, value, splits)
-    running = Window.partitionBy("_bucket").orderBy(value).rowsBetween(
+        splits = list(df.agg(*split_columns(cols, buckets)).first())
+    hist = _histograms(df, cols, splits)
+    running = Window.partitionBy("column", "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = with_bucket.withColumn("_local", F.coalesce(F.sum(count).over(running), F.lit(0)))
-    totals = with_bucket.groupBy("_bucket").agg(F.sum(count).alias("_bucket_total"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_total").over(everything).alias("total"),
+    earlier = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        hist.groupBy("column", "bucket")
+        .agg(F.sum("n").alias("_rows"))
+        .select(
+            "column",
+            "bucket",
+            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+            F.sum("_rows").over(Window.partitionBy("column")).alias("total"),
+        )
     )
     return (
-        local.join(F.broadcast(offsets), "_bucket")
-        .withColumn("before", (F.col("_local") + F.col("_offset")).cast("long"))
-        .drop("_bucket", "_local", "_offset")
+        hist.withColumn("_local", F.coalesce(F.sum("n").over(running), F.lit(0)))
+        .join(F.broadcast(offsets), ["column", "bucket"])
+        .select("column", "value", "n", (F.col("_local") + F.col("_offset")).alias("smaller"), "total")
     )
 
 
 def exact_quantiles(
     df: DataFrame,
-    col: str,
+    cols: list[str],
     qs: list[float],
     buckets: int = DEFAULT_BUCKETS,
-    splits: list | None = None,
+    splits: list[list] | None = None,
 ) -> DataFrame:
-    """Exact quantiles of ``col`` (NULL and NaN skipped) as rows ``quantile, value`` (double).
+    """Exact quantiles of each column (NULL and NaN skipped) as rows ``column, quantile, value``.
 
     Quantile q is the value at 0-based position q*(n-1) of the sorted values, interpolated
-    linearly between neighbours, so 1, 2, 3, 10 give 1.75, 2.5, 4.75 at the quartiles. With no
-    values each quantile is NULL.
+    linearly between neighbours, so 1, 2, 3, 10 give 1.75, 2.5, 4.75 at the quartiles. Without
+    values each quantile is NULL; a table without rows gives none.
     """
-    ranked = rank_histogram(value_histogram_of(df, col), buckets=buckets, splits=splits)
-    v = F.col("value").cast("double")
-    covers_lo, covers_hi, picks = [], [], []
+    start, end = F.col("smaller"), F.col("smaller") + F.col("n") - 1
+    found, picks = [], []
     for i, q in enumerate(qs):
-        pos = F.lit(q) * (F.col("total") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        start, end = F.col("before"), F.col("before") + F.col("n") - 1
-        covers_lo.append(F.min(F.when((start <= lo) & (lo <= end), v)).alias(f"lo{i}"))
-        covers_hi.append(F.min(F.when((start <= hi) & (hi <= end), v)).alias(f"hi{i}"))
-        picks.append(F.first(pos - lo).alias(f"frac{i}"))
-    row = ranked.agg(*covers_lo, *covers_hi, *picks)
-    parts = [
-        F.struct(
-            F.lit(float(q)).alias("quantile"),
-            (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"frac{i}")).alias(
-                "value"
-            ),
-        )
-        for i, q in enumerate(qs)
-    ]
-    return row.select(F.explode(F.array(*parts)).alias("q")).select("q.quantile", "q.value")
-
-
-def rank_values(
-    df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS, splits: list | None = None
-) -> DataFrame:
-    """For each distinct non-NULL value of ``col``: ``value``, ``n``, ``smaller``, ``larger``
-    (rows with a strictly smaller or larger value) and ``total``."""
-    ranked = rank_histogram(value_histogram_of(df, col), buckets=buckets, splits=splits)
-    return ranked.withColumn(
-        "larger", F.col("total") - F.col("before") - F.col("n")
-    ).withColumnRenamed("before", "smaller")
+        pos = F.lit(float(q)) * (F.col("total") - 1)
+        for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            found.append(F.min(F.when((start <= at) & (at <= end), F.col("value"))).alias(f"{side}{i}"))
+        found.append(F.first(pos - F.floor(pos)).alias(f"part{i}"))
+        value = F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"part{i}")
+        picks.append(F.struct(F.lit(float(q)).alias("quantile"), value.alias("value")))
+    ranked = rank_values(df, cols, buckets, splits)
+    return ranked.groupBy("column").agg(*found).select("column", F.inline(F.array(*picks)))
 
 
 def quantile_score(worse: Column, total: Column, levels: int = 5) -> Column:
     """``1 + floor(levels * worse / total)``: a 1..levels score from the count of worse rows."""
     return (F.lit(1) + F.floor(F.lit(levels) * worse / total)).cast("int")
-
-

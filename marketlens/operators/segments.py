@@ -1,8 +1,8 @@
 """Recency, frequency and monetary value per person, quintile scores and segments.
 
-Scores count, for each person, the people with a strictly worse value. Those counts come from
-the exact rank routine over each measure's histogram, so no global sort or single-partition
-window is needed however many people there are.
+Scores count, for each person, the people with a strictly worse value. The exact rank routine over
+the measures' histograms gives the values at which scores change, four per measure, and people are
+scored by comparison with them: no join on a measure, global sort or single-partition window.
 """
 
 from __future__ import annotations
@@ -13,25 +13,20 @@ from pyspark.sql import functions as F
 from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money
 from marketlens.operators.customers import customer_value_exact
-from marketlens.operators.quantiles import quantile_score, rank_values, split_probabilities
+from marketlens.operators.quantiles import quantile_score, rank_values, split_columns
 from marketlens.sources.workspace import checkpoint_root
 
 
-def _score(people: DataFrame, col: str, worse: str, out: str, splits: list) -> DataFrame:
-    ranks = rank_values(people, col, splits=splits).select(
-        F.col("value").alias(col), quantile_score(F.col(worse), F.col("total")).alias(out)
-    )
-    return people.join(ranks, col)
+MEASURES = {"last_day": "r_score", "frequency": "f_score", "monetary": "m_score"}
 
 
 def rfm_scores(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per person of the lifetime-value population: recency in days before the latest purchase
     date, frequency (orders), monetary (revenue) and 1-5 scores, where a score is
     ``1 + floor(5 * W / N)`` with W the people with a strictly worse value."""
-    # The per-person table feeds three rankings and their joins; checkpointing it to the
-    # shared folder runs the order joins once and keeps lineage short.
+    # Checkpointing the per-person table to the shared folder runs the order joins once.
     checkpoint_root(customers.sparkSession)
-    cv = (
+    people = (
         customer_value_exact(customers, orders, items)
         .select(
             "customer_unique_id",
@@ -41,35 +36,28 @@ def rfm_scores(customers: DataFrame, orders: DataFrame, items: DataFrame) -> Dat
         )
         .checkpoint()
     )
-    # One pass finds the latest purchase day and the split points that divide the ranking.
-    probs = split_probabilities()
-    row = cv.agg(
-        F.max("last_day").alias("latest"),
-        *[F.percentile_approx(c, probs, 10_000).alias(c) for c in ("last_day", "frequency", "monetary")],
-    ).first()
-    latest = row["latest"] or 0
-    people = cv.select(
-        "customer_unique_id",
-        (F.lit(latest) - F.col("last_day")).alias("recency_days"),
-        "frequency",
-        "monetary",
-    )
-
-    def splits(c: str) -> list:
-        return sorted(set(row[c] or []))
-
-    recency_splits = sorted({latest - d for d in splits("last_day")})
-    scored = _score(people, "recency_days", "larger", "r_score", recency_splits)
-    scored = _score(scored, "frequency", "smaller", "f_score", splits("frequency"))
-    scored = _score(scored, "monetary", "smaller", "m_score", splits("monetary"))
-    return scored.select(
+    latest, *splits = people.agg(F.max("last_day"), *split_columns(list(MEASURES))).first()
+    # A score never falls as its measure grows, so the smallest value of each score tells all.
+    score = quantile_score(F.col("smaller"), F.col("total"))
+    levels = range(2, 6)
+    starts = {
+        row["column"]: [row[f"from{s}"] for s in levels if row[f"from{s}"] is not None]
+        for row in rank_values(people, list(MEASURES), splits=splits)
+        .where("value is not null")
+        .groupBy("column")
+        .agg(*[F.min(F.when(score >= s, F.col("value"))).alias(f"from{s}") for s in levels])
+        .collect()
+    }
+    scores = [
+        sum((F.when(F.col(c).cast("double") >= v, 1).otherwise(0) for v in starts.get(c, [])), F.lit(1)).alias(name)
+        for c, name in MEASURES.items()
+    ]
+    return people.dropna(subset=list(MEASURES)).select(
         "customer_unique_id",
-        F.col("recency_days").cast("int").alias("recency_days"),
+        (F.lit(latest) - F.col("last_day")).cast("int").alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
         money("monetary").alias("monetary"),
-        "r_score",
-        "f_score",
-        "m_score",
+        *scores,
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.operators import profiling
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.sources.tables import ROW_ORDER, with_stored_order
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -39,13 +40,13 @@ def test_odd_tables(spark, odd, duck_odd, job, statement):
 
 def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
-    got = {r.quantile: r.value for r in exact_quantiles(df, "x", [0.25, 0.5, 0.75]).collect()}
+    got = {r.quantile: r.value for r in exact_quantiles(df, ["x"], [0.25, 0.5, 0.75]).collect()}
     assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
 
 
 def test_quantiles_of_empty_column_are_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
-    assert [r.value for r in exact_quantiles(df, "x", [0.5]).collect()] == [None]
+    assert [r.value for r in exact_quantiles(df, ["x"], [0.5]).collect()] == [None]
 
 
 def test_quantiles_with_many_buckets_and_a_hot_value(spark):
@@ -58,7 +59,7 @@ def test_quantiles_with_many_buckets_and_a_hot_value(spark):
         pos = q * (n - 1)
         lo, hi = int(pos), min(int(pos) + 1, n - 1)
         want = values[lo] + (values[hi] - values[lo]) * (pos - lo)
-        got = exact_quantiles(df, "x", [q], buckets=16).first().value
+        got = exact_quantiles(df, ["x"], [q], buckets=16).first().value
         assert got == pytest.approx(want)
 
 
@@ -85,3 +86,24 @@ def test_describe_numeric_on_decimals(spark):
     )
     r = profiling.describe_numeric([("t", df, "x")]).first()
     assert (r.n, r.mean, r.min, r.p25, r.p50, r.p75, r.max) == (4, 4.0, 1.0, 1.75, 2.5, 4.75, 10.0)
+
+
+def test_describe_and_impute_read_each_table_a_few_times(spark, tmp_path):
+    """However many columns are described, the histograms share their scans."""
+    path = str(tmp_path / "t")
+    spark.range(100).selectExpr("id * 1.5 AS a", "id % 7 AS b", "nullif(id, 3) AS c", "-id AS d").write.parquet(path)
+    df = spark.read.parquet(path)
+    described = profiling.describe_numeric([("t", df, c) for c in "abcd"])
+    plan = described._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("FileScan") <= 3
+    assert {r.column_name: r.p50 for r in described.collect()} == {"t.a": 74.25, "t.b": 3.0, "t.c": 50.0, "t.d": -49.5}
+
+
+def test_preview_takes_rows_from_the_first_files(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for k in range(6):
+        spark.range(3 * k, 3 * k + 3).coalesce(1).write.mode("append").parquet(path)
+    df = with_stored_order(spark.read.parquet(path))
+    want = [r.id for r in df.orderBy(ROW_ORDER).limit(5).collect()]
+    assert [r.id for r in profiling.preview_rows(df).collect()] == want
+    assert profiling.preview_rows(df, 100).count() == 18
