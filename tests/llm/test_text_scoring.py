@@ -142,6 +142,40 @@ def test_licences(spark):
     }
 
 
+# Usual wordings, put together for the test.
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_3 = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+GNU = "/*\n * This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} Public\n * License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.\n *\n * It comes without any warranty.\n */"
+
+
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        (GNU.format("program", "General", "2"), "GPL-2.0"),
+        (GNU.format("library", "Lesser General", "2.1"), "LGPL-2.1"),
+        (GNU.format("program", "Affero General", "3"), "AGPL-3.0"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nand its terms", "GPL-2.0"),
+        ("Licensed under the GNU General Public License.", "GPL"),
+        ("Licensed under the BSD 2-Clause License.", "BSD-2-Clause"),
+        (f"{BSD}\n\n1. Keep this notice.\n\n2. Print it in the manual.", "BSD-2-Clause"),
+        (f"{BSD}\n\n1. Keep this notice.\n\n2. Print it in the manual.\n\n{BSD_3}", "BSD-3-Clause"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License.", "CC-BY-NC-ND-3.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+        ("Licensed under the ISC License.", "ISC"),
+        ("# SPDX-License-Identifier: MIT", "MIT"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0", "GPL-2.0 WITH Classpath-exception-2.0"),
+        ("Apache-2.0", "Apache-2.0"),
+        ("License", None),
+        ("The licence of a driver is for life.", None),
+    ],
+)
+def test_related_licences_are_told_apart(text, licence):
+    templates = license_scan.Templates(license_scan.NOTICES, {"the": 900, "of": 900, "this": 500, "license": 30}, 1000)
+    assert templates.scan(f"some words before\n\n{text}\n\nsome words after")[0] == licence
+
+
 def test_benchmark_windows(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "Short ITEM"), (3, None), (10, item)], "item_id long, text string")
