@@ -263,13 +263,10 @@ def _frequencies(files: DataFrame, notices: dict[str, list[str]]) -> tuple[dict[
     return counts, counts.pop("", 0)
 
 
-def scan_licences(files: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
-    """``files`` (with ``path`` and ``text``) without its text, with ``licence``, its ``origin``
-    (``file``, ``directory`` or null), ``score`` (the cosine of the file's best piece) and
-    ``licence_dir``, the directory that the licence was inherited from.
+def own_licences(files: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
+    """``files`` without its ``text``, with the ``licence`` that each text itself names or null, and
+    ``score``, the cosine of its best piece. Null and empty texts have no notice.
 
-    Null and empty texts have no notice. A null path has no directory and inherits nothing. If
-    files of one directory name several licences, the best match counts, then the first by name.
     ``notices`` of your own are matched by their cosine only and give their licence as it is named.
     """
     notices = notices or NOTICES
@@ -281,26 +278,45 @@ def scan_licences(files: DataFrame, notices: dict[str, list[str]] | None = None)
         for texts in batches:
             yield pd.DataFrame([vectors.scan(t) for t in texts], columns=["own", "score"])
 
-    directory = F.regexp_replace("path", "/?[^/]*$", "")
-    others = [c for c in files.columns if c not in ("text", "licence", "origin", "score", "licence_dir", "_dir", "_found")]
-    scanned = stored(files.select(*others, directory.alias("_dir"), scan("text").alias("_found")), "licence_notices")
+    others = [c for c in files.columns if c not in ("text", "licence", "score", "_found")]
+    scanned = stored(files.select(*others, scan("text").alias("_found")), "licence_notices")
+    return scanned.select(*others, F.col("_found.own").alias("licence"), F.col("_found.score").alias("score"))
+
 
-    speaks = F.regexp_extract("path", "[^/]*$", 0).rlike(_DIRECTORY_FILE) & F.col("_found.own").isNotNull()
-    named = scanned.where(speaks).groupBy(F.col("_dir").alias("above")).agg(F.min(F.struct(-F.col("_found.score"), F.col("_found.own").alias("licence"))).alias("best"))
+def pass_down(files: DataFrame) -> DataFrame:
+    """``files`` (with ``path``, ``licence`` and ``score``) where those without a licence take that of
+    the nearest directory above them that has one.
+
+    Adds ``origin`` (``file``, ``directory`` or null) and ``licence_dir``, the directory that the
+    licence was inherited from. A null path has no directory and inherits nothing. If files of one
+    directory name several licences, the best match counts, then the first by name.
+    """
+    others = [c for c in files.columns if c not in ("licence", "origin", "score", "licence_dir", "_dir", "_spread")]
+    # Files without a path match nothing; a number of their own keeps them from meeting in one task.
+    spread = F.when(F.col("path").isNull(), F.monotonically_increasing_id()).otherwise(F.lit(-1))
+    placed = files.select(*others, "licence", "score", F.regexp_replace("path", "/?[^/]*$", "").alias("_dir"), spread.alias("_spread"))
+    speaks = F.regexp_extract("path", "[^/]*$", 0).rlike(_DIRECTORY_FILE) & F.col("licence").isNotNull()
+    named = placed.where(speaks).groupBy(F.col("_dir").alias("above")).agg(F.min(F.struct(-F.col("score"), "licence")).alias("best"))
     parts = F.split("_dir", "/")
     ancestors = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
     inherited = (
-        scanned.select("_dir").where("_dir is not null").distinct()
+        placed.select("_dir").where("_dir is not null").distinct()
         .withColumn("above", F.explode(F.array_distinct(ancestors)))
         .join(named, "above")
         .groupBy(F.col("_dir").alias("_in"))
-        .agg(F.max_by(F.struct("above", "best.licence"), F.length("above")).alias("nearest"))
+        .agg(F.max_by(F.struct("above", "best.licence"), F.length("above")).alias("nearest"), F.min(F.lit(-1).cast("long")).alias("_none"))
     )
-    own, nearest = F.col("_found.own"), F.col("nearest.licence")
-    return scanned.join(inherited, F.col("_dir") == F.col("_in"), "left").select(
+    own, nearest = placed["licence"], F.col("nearest.licence")
+    return placed.join(inherited, (F.col("_dir") == F.col("_in")) & (F.col("_spread") == F.col("_none")), "left").select(
         *others,
         F.coalesce(own, nearest).alias("licence"),
         F.when(own.isNotNull(), "file").when(nearest.isNotNull(), "directory").alias("origin"),
-        F.col("_found.score").alias("score"),
+        "score",
         F.when(own.isNull(), F.col("nearest.above")).alias("licence_dir"),
     )
+
+
+def scan_licences(files: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
+    """``files`` (with ``path`` and ``text``) without its text, with the ``licence`` of each file by its
+    own text or else by its directories; see ``own_licences`` and ``pass_down`` for the columns."""
+    return pass_down(own_licences(files, notices))

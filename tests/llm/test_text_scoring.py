@@ -142,6 +142,21 @@ def test_licences(spark):
     }
 
 
+def test_licences_come_down_several_levels(spark):
+    files = spark.createDataFrame(
+        [
+            (1, "tool/LICENSE", "MIT", 1.0), (2, "tool/src/core/io/read.c", None, 0.0), (3, "tool/vendor/zip/COPYING", "GPL-2.0", 1.0),
+            (4, "tool/vendor/zip/src/zip.c", None, 0.0), (5, "tool/vendor/readme", None, 0.0), (6, "toolbox/a.c", None, 0.0), (7, None, None, 0.0),
+        ],
+        "doc_id long, path string, licence string, score double",
+    )
+    got = {r.doc_id: (r.licence, r.licence_dir) for r in license_scan.pass_down(files).collect()}
+    assert got == {
+        1: ("MIT", None), 2: ("MIT", "tool"), 3: ("GPL-2.0", None), 4: ("GPL-2.0", "tool/vendor/zip"), 5: ("MIT", "tool"),
+        6: (None, None), 7: (None, None),
+    }
+
+
 # Usual wordings, put together for the test.
 BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
 BSD_3 = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
