@@ -1,13 +1,11 @@
-"""Delete runs of lines that repeat earlier ones, found by winnowing.
+"""Delete runs of lines that repeat earlier ones, found by the hashes of short windows.
 
-From every line on, the shortest stretch of at least five words is a window, and each window's
-smallest line (the longest one; of equally long ones that with the smallest hash) is a fingerprint.
-A line of five words is known by its own hash, a shorter one by the hashes of its whole window.
-Whatever run of five words or more is repeated holds a whole window, so both copies have the same
-fingerprint at the same place. Each fingerprint is joined to its earliest occurrence only, the
-match is extended line by line both ways, and the later copy is deleted if the run has five words.
-Lines further off are reached from the next fingerprint, so the lines carried along are few. Lines
-of fewer words beside a window go with it only if its earliest occurrence has them too.
+From every line on, the shortest stretch of at least five words is a window, and so is the shortest
+one that ends with the line. A repeated run of five words or more is covered by the windows inside
+it: those that begin at its lines reach all but its last few words, and the one that ends with its
+last line has these. So a line is deleted if one of its windows stands at an earlier place too,
+whatever else stands beside either, and each window need only be compared with its earliest
+occurrence.
 
 Everything is built from Spark's own expressions. Texts are read twice and shuffled once; what
 is shuffled besides are hashes of lines.
@@ -15,7 +13,7 @@ is shuffled besides are hashes of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import WORD, attach, read_table, stored, text_key
@@ -32,61 +30,35 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The window minima of every document with the lines around them, nearest first.
-
-    A short line that is the smallest of several different windows has a row for each.
-    """
+def windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every window of every document: its ``key``, a hash of its lines, and its ``lines`` by number."""
     rows = _lines(docs).repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "pos"])
     document = Window.partitionBy("doc_id", "text_key")
-    order = document.orderBy("pos")
-    counted = rows.withColumn("start", F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).withColumn(
-        "total", F.sum("words").over(document)
+    line = F.struct("hash", "pos")
+    counted = rows.withColumn("end", F.sum("words").over(document.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
+        "start", F.col("end") - F.col("words")
     )
-    window = document.orderBy("start").rangeBetween(Window.currentRow, min_words - 1)
-    line = F.struct("hash", "words", "pos")
-    smallest = F.col("smallest")
-    known_by = F.when(smallest["words"] <= -min_words, smallest["hash"]).otherwise(F.xxhash64("window"))
-    chosen = F.when(F.col("total") - F.col("start") >= min_words, F.struct(smallest["pos"].alias("pos"), known_by.alias("key")))
-    here = F.filter("chosen_near", lambda x: x["pos"] == F.col("pos"))
-    return (
-        counted.withColumn("smallest", F.min(F.struct((-F.col("words")).alias("words"), "hash", "pos")).over(window))
-        .withColumn("window", F.collect_list("hash").over(window))
-        .withColumn("chosen", chosen)
-        .withColumn("chosen_near", F.collect_set("chosen").over(order.rowsBetween(-min_words, Window.currentRow)))
-        .withColumn("before", F.reverse(F.collect_list(line).over(order.rowsBetween(-min_words, -1))))
-        .withColumn("after", F.collect_list(line).over(order.rowsBetween(1, min_words)))
-        .select("doc_id", "text_key", "pos", "hash", "words", "before", "after", F.explode(here["key"]).alias("key"))
+    found = (
+        counted.withColumn("total", F.sum("words").over(document))
+        .withColumn("from_here", F.collect_list(line).over(document.orderBy("start").rangeBetween(Window.currentRow, min_words - 1)))
+        .withColumn("up_to_here", F.collect_list(line).over(document.orderBy("end").rangeBetween(1 - min_words, Window.currentRow)))
+    )
+    whole = F.array(F.when(F.col("total") - F.col("start") >= min_words, F.col("from_here")), F.when(F.col("end") >= min_words, F.col("up_to_here")))
+    return found.select("doc_id", "text_key", F.explode(F.array_distinct(F.array_compact(whole))).alias("window")).select(
+        "doc_id", "text_key", F.xxhash64("window.hash").alias("key"), F.col("window.pos").alias("lines")
     )
-
-
-def _shared(own: str, other: str) -> Column:
-    """The lines of ``own`` up to the first whose hash differs from the one in ``other``."""
-    differs = F.array_position(F.zip_with(own, other, lambda a, b: a["hash"].eqNullSafe(b)), F.lit(False))
-    return F.slice(own, F.lit(1), F.when(differs == 0, F.size(own)).otherwise(F.least(differs - 1, F.size(own))).cast("int"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text_key`` and the numbers of its ``repeated`` lines, from 0, for documents that
     have any. Earlier means a smaller doc_id (null last), then an earlier line of the same one."""
-    found = stored(fingerprints(docs, min_words), "line_fingerprints")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "pos")
-    hashes = [F.transform(c, lambda x: x["hash"]).alias(f"{c}_first") for c in ("before", "after")]
-    first = (
-        found.groupBy("key")
-        .agg(F.min(F.struct(place.alias("place"), *hashes)).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("key", "first.*")
-    )
-    later = (
+    found = stored(windows(docs, min_words), "line_windows")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", F.get("lines", F.lit(0)).alias("pos"))
+    first = found.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "place")
+    return (
         found.join(first, "key")
         .where(place > F.col("place"))
-        .withColumn("run", F.concat(_shared("before", "before_first"), F.array(F.struct("hash", "words", "pos")), _shared("after", "after_first")))
-    )
-    words = F.aggregate("run", F.lit(0), lambda total, x: total + x["words"])
-    return (
-        later.where(words >= min_words)
-        .select("doc_id", "text_key", F.explode(F.transform("run", lambda x: x["pos"])).alias("pos"))
+        .select("doc_id", "text_key", F.explode("lines").alias("pos"))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("pos").alias("repeated"))
     )

@@ -129,14 +129,13 @@ def test_repeated_runs_of_lines_go(spark):
 
 
 def test_repeated_lines_against_brute_force(spark):
-    """Nothing goes that is not in an earlier run of five words; each repeated line of five words
-    goes, and so does each repeated stretch of shorter lines."""
+    """Exactly the lines go that lie in a run of five words which an earlier place has."""
     rng = random.Random(11)
     vocabulary = ["a", "b", "c d", "e f", "g h i", "j k l m", "n o p q r", "s t u v w x"]
     rows = [(i, "\n".join(rng.choices(vocabulary, k=rng.randint(1, 9)))) for i in range(60)]
     lines = [text.split("\n") for _, text in rows]
     size = lambda run: sum(len(line.split()) for line in run)
-    seen, may, must = {}, set(), set()
+    seen, repeated = set(), set()
     for d, own in enumerate(lines):
         for at in range(len(own)):
             for end in range(at + 1, len(own) + 1):
@@ -144,13 +143,19 @@ def test_repeated_lines_against_brute_force(spark):
                 if size(run) < 5:
                     continue
                 if run in seen:
-                    may |= places
-                    if size(run[:-1]) < 5 and (len(run) == 1 or max(size([line]) for line in run) < 5):
-                        must |= places
-                seen.setdefault(run, d)
+                    repeated |= places
+                seen.add(run)
     found = line_dedup.repeated_lines(documents(spark, rows)).collect()
     got = {(r.doc_id, pos) for r in found for pos in r.repeated}
-    assert must <= got <= may and len(must) > 50
+    assert got == repeated and len(repeated) > 50
+
+
+def test_short_lines_beside_a_long_one_repeat(spark):
+    """The long line stands alone at its earliest place."""
+    long = "a line of more than five words"
+    rows = [(1, long), (2, f"before\n{long}\nafter"), (3, f"before\n{long}\nafter"), (4, f"other\n{long}\nafter")]
+    got = line_dedup.without_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [long, "before\nafter", "", "other"]
 
 
 def test_short_lines_repeat_though_the_longest_stands_elsewhere(spark):
