@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import read_table
 
 MAX_LABELLED = 6000  # labelled documents that are learned from, about
+MIN_A_CLASS = 500  # of them of each class, about, or all that it has
 MAX_POOL = 6000  # unlabelled documents that may get pseudo-labels, about
 ROUNDS = 5
 SHARE_A_ROUND = 0.05  # of the pool, that each view labels in a round
@@ -73,13 +74,13 @@ def page_features(texts: list[str], sources: list[str | None], langs: list[str |
 class Logistic:
     """Logistic regression on standardised features, fitted by accelerated gradient descent.
 
-    ``even`` gives both classes the same weight in all, so that a score tells what the features say
-    and not which class is common.
+    ``good`` is the share of the weight that the good class gets in all; by default each row weighs
+    the same. With a half, a score tells what the features say and not which class is common.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300, even: bool = False) -> None:
+    def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300, good: float | None = None) -> None:
         share = np.where(y > 0.5, y.mean(), 1 - y.mean())
-        weight = 0.5 / share if even else np.ones(len(y))
+        weight = np.ones(len(y)) if good is None else np.where(y > 0.5, good, 1 - good) / share
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
         z = np.column_stack([(x - self.mean) / self.scale, np.ones(len(x))])
         rate = 4 / (np.linalg.norm(z * np.sqrt(weight)[:, None], 2) ** 2 / len(z) + 4 * penalty)
@@ -102,34 +103,36 @@ def _evidence(text: np.ndarray, page: np.ndarray) -> np.ndarray:
     return np.clip(np.column_stack([text, page]), -5, 5)
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) -> tuple[Logistic, Logistic, Logistic]:
+def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], good: float | None = None) -> tuple[Logistic, Logistic, Logistic]:
     """The two views' classifiers and the one that combines their scores.
 
     ``views`` and ``pool`` have the features of both views for labelled and unlabelled documents.
-    Every fourth labelled document is kept for calibration.
+    Every fourth labelled document is kept for calibration. ``good`` is the share of good ones among
+    all labelled documents, if ``y`` has another.
     """
+    good = y.mean() if good is None else good
     spare = np.arange(len(y)) % 4 == 3
     if len(set(y[spare])) < 2 or len(set(y[~spare])) < 2:
         spare = np.zeros(len(y), bool)
     x, label = [v[~spare] for v in views], [y[~spare], y[~spare]]
     free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
     for _ in range(ROUNDS):
-        models = [Logistic(a, b, even=True) for a, b in zip(x, label)]
+        models = [Logistic(a, b, good=0.5) for a, b in zip(x, label)]
         for one, other in ((0, 1), (1, 0)):
             left = np.flatnonzero(free[other])
             score = _probability(models[one].logit(pool[one][left]))
             # As many of each class as the labels have, and only those it is sure of.
-            most, good = SHARE_A_ROUND * len(pool[0]), y.mean()
+            most = SHARE_A_ROUND * len(pool[0])
             order = np.argsort(score)
             low, high = order[: int(most * (1 - good))], order[len(order) - int(most * good) :]
             chosen = np.concatenate([low[score[low] < 1 - SURE_FROM], high[score[high] > SURE_FROM]])
             x[other] = np.concatenate([x[other], pool[other][left[chosen]]])
             label[other] = np.concatenate([label[other], (score[chosen] > 0.5).astype(float)])
             free[other][left[chosen]] = False
-    text, page = (Logistic(a, b, even=True) for a, b in zip(x, label))
+    text, page = (Logistic(a, b, good=0.5) for a, b in zip(x, label))
     held = spare if spare.any() else ~spare
     both = _evidence(text.logit(views[0][held]), page.logit(views[1][held]))
-    return text, page, Logistic(both, y[held], penalty=1e-2)
+    return text, page, Logistic(both, y[held], penalty=1e-2, good=good)
 
 
 def _features(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
@@ -152,6 +155,18 @@ def _sample(rows: DataFrame, most: int, name: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(name)), F.lit(1_000_000)) < share * 1_000_000)
 
 
+def _labelled_sample(labels: DataFrame) -> tuple[DataFrame, float]:
+    """About ``MAX_LABELLED`` rows of ``labels`` with enough of the rarer class, and the share of good
+    ones among all rows."""
+    sizes = {r.good: r.n for r in labels.groupBy("good").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = max(sum(sizes.values()), 1)
+    share = F.lit(0.0)
+    for good, n in sizes.items():
+        share = F.when(F.col("good") == good, min(1.0, max(MAX_LABELLED / total, MIN_A_CLASS / n))).otherwise(share)
+    place = F.pmod(F.xxhash64("doc_id", F.lit("labelled")), F.lit(1_000_000_000))
+    return labels.where(place < share * 1_000_000_000), sizes.get(1.0, 0) / total
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, score`` (0 to 1, the chance of good quality) and ``keep`` for every row of ``docs``.
 
@@ -167,13 +182,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .where("least = good")
         .select("doc_id", F.col("good").cast("double").alias("good"))
     )
-    learned = _sample(agreed, MAX_LABELLED, "labelled")
-    views, y = _features(pages.join(learned, "doc_id"))
+    learned, good = _labelled_sample(agreed.join(pages.select("doc_id"), "doc_id", "left_semi"))
+    # The sample is bounded, which Spark can't tell; texts need not be shuffled for it.
+    views, y = _features(pages.join(F.broadcast(learned), "doc_id"))
     if len(set(y)) < 2:
         return docs.select("doc_id", F.lit(0.5).alias("score"), F.lit(True).alias("keep"))
     unlabelled = pages.select("doc_id").join(agreed, "doc_id", "left_anti")
     pool, _ = _features(pages.join(_sample(unlabelled, MAX_POOL, "pool").distinct(), "doc_id").withColumn("good", F.lit(0.0)))
-    models = docs.sparkSession.sparkContext.broadcast([vars(m) for m in co_train(views, y, pool)])
+    models = docs.sparkSession.sparkContext.broadcast([vars(m) for m in co_train(views, y, pool, good)])
     return pages.select("doc_id", _score(models)(F.col("text"), F.col("source"), F.col("lang")).alias("score")).withColumn(
         "keep", F.col("score") >= KEEP_FROM
     )

@@ -119,6 +119,13 @@ def test_a_weak_view_does_not_mislead_the_other():
     assert np.mean(text.logit(strong[3000:])[bad] < 0) > 0.97
 
 
+def test_rare_bad_labels_are_learned_from(spark):
+    labels = spark.range(1_000_000).select(F.col("id").alias("doc_id"), (F.col("id") % 100_000 != 7).cast("double").alias("good"))
+    chosen, good = quality_classifier._labelled_sample(labels)
+    assert chosen.where("good = 0").count() == 10 and 5000 < chosen.count() < 7000
+    assert good == 0.99999
+
+
 def test_quality_without_labels(docs):
     none = docs.select("doc_id", F.lit(1).alias("quality")).where("false")
     assert {(r.score, r.keep) for r in quality_classifier.score_quality(docs, none).collect()} == {(0.5, True)}
