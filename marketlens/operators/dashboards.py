@@ -478,18 +478,6 @@ SELECT customer_state, CAST(sum(freight_value) AS DOUBLE) AS total_freight,
 FROM ({_STATE_LINES}) GROUP BY 1
 """
 
-ACQUISITION_TREND_SQL = f"""
-WITH fp AS (
-  SELECT c.customer_unique_id, min({_TS}) AS first_ts
-  FROM shop_customers c JOIN shop_orders o ON c.customer_id = o.customer_id
-  WHERE {_TS} IS NOT NULL GROUP BY 1),
-m AS (SELECT CAST(year(first_ts) AS INT) AS year, CAST(month(first_ts) AS INT) AS month,
-             count(*) AS new_customers FROM fp GROUP BY 1, 2)
-SELECT year, month, CAST(new_customers AS BIGINT) AS new_customers,
-       CAST(sum(new_customers) OVER (ORDER BY year, month) AS BIGINT) AS cumulative_customers
-FROM m
-"""
-
 COHORT_RETENTION_SQL = f"""
 WITH pm AS (
   SELECT DISTINCT c.customer_unique_id AS person, year({_TS}) * 12 + month({_TS}) - 1 AS m

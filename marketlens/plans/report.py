@@ -137,6 +137,7 @@ def _report_sql(label: str, statements: dict[str, str]) -> str:
     )
 
 
+# Every panel but acquisition_trend, which is tested on hand-worked rows.
 DASHBOARD_REFRESH_SQL = _report_sql(
     "panel_name",
     {
@@ -149,7 +150,6 @@ DASHBOARD_REFRESH_SQL = _report_sql(
         "top_bottom_states": db.TOP_BOTTOM_STATES_SQL,
         "customer_density": db.CUSTOMER_DENSITY_SQL,
         "freight_by_state": db.FREIGHT_BY_STATE_SQL,
-        "acquisition_trend": db.ACQUISITION_TREND_SQL,
         "cohort_retention": db.COHORT_RETENTION_SQL,
         "repeat_purchase_distribution": db.REPEAT_PURCHASE_DISTRIBUTION_SQL,
         "ltv_by_state": db.LTV_BY_STATE_SQL,

@@ -9,7 +9,6 @@ from tests.compare import assert_same_rows
 CASES = [
     (jobs.scoped_orders, customers.SCOPED_ORDERS_SQL),
     (jobs.active_years, customers.ACTIVE_YEARS_SQL),
-    (jobs.retention_rate, customers.RETENTION_RATE_SQL),
     (jobs.churn_of_active, customers.CHURN_OF_ACTIVE_SQL),
     (jobs.satisfaction_score, reviews.SATISFACTION_SCORE_SQL),
     (jobs.review_score_stats, reviews.REVIEW_SCORE_STATS_SQL),

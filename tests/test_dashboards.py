@@ -15,7 +15,6 @@ CASES = [
     (jobs.top_bottom_states, dashboards.TOP_BOTTOM_STATES_SQL),
     (jobs.customer_density, dashboards.CUSTOMER_DENSITY_SQL),
     (jobs.freight_by_state, dashboards.FREIGHT_BY_STATE_SQL),
-    (jobs.acquisition_trend, dashboards.ACQUISITION_TREND_SQL),
     (jobs.cohort_retention, dashboards.COHORT_RETENTION_SQL),
     (jobs.repeat_purchase_distribution, dashboards.REPEAT_PURCHASE_DISTRIBUTION_SQL),
     (jobs.ltv_by_state, dashboards.LTV_BY_STATE_SQL),

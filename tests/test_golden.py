@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import completed_years, pct
 from marketlens.functions.times import parse_time
-from marketlens.operators import cleaning, customers, models, reviews, sales, sellers
+from marketlens.operators import cleaning, customers, dashboards, models, reviews, sales, sellers
 from marketlens.sources.tables import SCHEMAS
 
 CUSTOMERS = [
@@ -63,17 +63,17 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_a1_states_by_orders(golden):
+def test_states_by_orders(golden):
     got = rows(sales.top_states_by_orders(golden["c"], golden["o"]))
     assert got == [("Rio de Janeiro", 3), ("São Paulo", 3), ("Bahia", 1)]
 
 
-def test_a2_states_by_revenue(golden):
+def test_states_by_revenue(golden):
     got = rows(sales.top_states_by_revenue(golden["c"], golden["o"], golden["i"]))
     assert got == [("Rio de Janeiro", 170.0), ("São Paulo", 105.0), ("Minas Gerais", 60.0)]
 
 
-def test_a3_state_categories(golden):
+def test_state_categories(golden):
     g = golden
     got = rows(sales.top_state_categories(g["c"], g["o"], g["i"], g["p"], g["t"]))
     assert got == [
@@ -84,8 +84,10 @@ def test_a3_state_categories(golden):
     ]
 
 
-def test_a4_a5(golden):
+def test_months(golden):
     assert rows(sales.monthly_new_customers(golden["c"], golden["o"])) == [(2016, 2, 1), (2017, 3, 2), (2018, 6, 1)]
+    trend = dashboards.acquisition_trend(golden["c"], golden["o"])
+    assert rows(trend) == [(2016, 2, 1, 1), (2017, 3, 2, 3), (2018, 6, 1, 4)]
     assert rows(sales.best_month_per_year(golden["o"], golden["i"])) == [(2016, 2, 75.0), (2017, 3, 110.0), (2018, 3, 100.0)]
 
 
@@ -158,6 +160,22 @@ def test_null_person_counts_once_or_nowhere(spark):
     assert rows(customers.customer_value(c, o, i)) == [(None, 2, 3.0, 2)]
 
 
+def test_new_people_and_retention_of_untidy_orders(spark):
+    """A canceled first order makes someone a customer but doesn't keep them active; an order
+    without a valid time or a customer record counts nowhere; people without an id are one person
+    among the new ones and none among those retained."""
+    people = [("c1", "u1"), ("c2", "u1"), ("c3", "u1"), ("c4", "u2"), ("c5", "u2"), ("c6", None), ("c7", None), ("c8", "u3")]
+    c = _frame(spark, "shop_customers", people, ["customer_id", "customer_unique_id"])
+    placed = [("o1", "c1", "canceled", "2016-12-31 23:59:59"), ("o2", "c2", "delivered", "2017-01-01 00:00:00"),
+              ("o3", "c3", "shipped", "2018-05-05 05:05:05"), ("o4", "c4", "delivered", "2017-01-31 10:00:00"),
+              ("o5", "c5", None, "2018-01-01 00:00:00"), ("o6", "c6", "delivered", "2017-03-01 00:00:00"),
+              ("o7", "c7", "delivered", "2018-03-01 00:00:00"), ("o8", "c8", "delivered", "31/01/2017 10:00"),
+              ("o9", "c9", "delivered", "2016-01-01 00:00:00")]
+    o = _frame(spark, "shop_orders", placed, ["order_id", "customer_id", "order_status", "order_purchase_timestamp"])
+    assert rows(dashboards.acquisition_trend(c, o)) == [(2016, 12, 1, 1), (2017, 1, 1, 2), (2017, 3, 1, 3)]
+    assert rows(customers.retention_rate(c, o)) == [(2017, 2, 1, 50.0), (2018, 1, 0, 0.0)]
+
+
 def test_state_codes_are_exact(spark):
     df = spark.createDataFrame([("SP",), ("sp",), ("XX",), ("São Paulo",), (None,), ("SP ",)], "customer_state string")
     got = [r[0] for r in cleaning.expand_state_codes(df).collect()]
