@@ -1,15 +1,18 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw tables
 (``<data_dir>/shop_*.parquet``) and returns the result as a lazy DataFrame.
 
-Jobs that store tables write under a fresh folder of the cluster's shared checkpoint location
-(see ``marketlens.sources.workspace``) and return what they read back.
+Jobs that store tables write under the cluster's shared checkpoint location, replacing what they
+stored before (see ``marketlens.sources.workspace``), and return what they read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
+    addresses,
     cleaning,
     customers,
     dashboards,
@@ -17,6 +20,7 @@ from marketlens.operators import (
     geo,
     models,
     profiling,
+    repurchase,
     reviews,
     sales,
     segments,
@@ -39,7 +43,7 @@ from marketlens.sources.tables import (
     load_tables,
     read_table,
 )
-from marketlens.sources.workspace import new_run_dir
+from marketlens.sources.workspace import job_place, new_run_dir, replace_version
 from marketlens.streaming import common as stream_common
 from marketlens.streaming import jobs as streams
 
@@ -491,6 +495,17 @@ def zip_centroid_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.zip_centroid_trimmed(_t(spark, data_dir, GEOLOCATION))
 
 
+def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight and shipping time by distance between seller and buyer."""
+    return geo.shipping_distance(
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, CUSTOMERS),
+        _t(spark, data_dir, SELLERS),
+        zip_centroid_trimmed(spark, data_dir),
+    )
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments differ from their prices plus freight."""
     return facts.payment_reconciliation(
@@ -549,53 +564,69 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.review_sample(_kept_reviews(spark, data_dir))
 
 
-# Jobs that store their results under a fresh folder of the shared location.
+# Jobs that store their results, each in place of what its last run over the same tables stored.
+
+
+def _replace(spark: SparkSession, job: str, data_dir: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    return replace_version(spark, job_place(spark, job, data_dir), write)
 
 
 def clean_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the nine raw tables and store them; stored row and column counts."""
     raw = load_tables(spark, data_dir, ordered=(REVIEWS,))
-    return storage.clean_and_export(raw, new_run_dir(spark, "clean_and_export"))
+    return _replace(spark, "clean_and_export", data_dir, lambda target: storage.clean_and_export(raw, target))
 
 
 def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nine tables as given; stored row counts."""
-    return storage.store_tables(load_tables(spark, data_dir), new_run_dir(spark, "export_tables"))
+    return _replace(spark, "export_tables", data_dir, lambda target: storage.store_tables(load_tables(spark, data_dir), target))
 
 
 def state_names_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite customers and geolocation with state names into a separate target."""
     source = load_tables(spark, data_dir, names=(CUSTOMERS, GEOLOCATION))
-    return storage.state_names_update(spark, source, new_run_dir(spark, "state_names_update"))
+    return _replace(spark, "state_names_update", data_dir, lambda target: storage.state_names_update(spark, source, target))
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, run the twelve analyses, store each; their row counts."""
     raw = load_tables(spark, data_dir, ordered=(REVIEWS,))
-    return report.analysis_report(spark, raw, new_run_dir(spark, "analysis_report"))
+    return _replace(spark, "analysis_report", data_dir, lambda target: report.analysis_report(spark, raw, target))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, build the seventeen dashboard panels, store each; their row counts."""
     raw = load_tables(spark, data_dir, ordered=(REVIEWS,))
-    return report.dashboard_refresh(spark, raw, new_run_dir(spark, "dashboard_refresh"))
+    return _replace(spark, "dashboard_refresh", data_dir, lambda target: report.dashboard_refresh(spark, raw, target))
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the order fact table; the stored table."""
     raw = load_tables(spark, data_dir, names=(ORDERS, CUSTOMERS, ITEMS, PAYMENTS))
-    return report.store_order_facts(spark, raw, new_run_dir(spark, "order_facts"))
+    return _replace(spark, "order_facts", data_dir, lambda target: report.store_order_facts(spark, raw, target))
 
 
 def raw_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw tables, quarantine failing rows, store and return the report."""
     raw = load_tables(spark, data_dir, ordered=(REVIEWS, GEOLOCATION))
-    return validation.raw_table_validation(spark, raw, new_run_dir(spark, "raw_table_validation"))
+    return _replace(spark, "raw_table_validation", data_dir, lambda target: validation.raw_table_validation(spark, raw, target))
 
 
 def csv_ingest(spark: SparkSession, csv_root: str) -> DataFrame:
     """Load CSV exports under ``csv_root/<table>/`` into typed tables; counts per table."""
-    return ingest.ingest_csv_tables(spark, csv_root, new_run_dir(spark, "raw_csv_ingest"))
+    return _replace(spark, "raw_csv_ingest", csv_root, lambda target: ingest.ingest_csv_tables(spark, csv_root, target))
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the periods in which each person bought from one zip prefix."""
+    history = addresses.address_history(_t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS))
+    return _replace(spark, "customer_address_history", data_dir, lambda target: storage.store_and_read(history, target, "address_history"))
+
+
+def address_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store buyer and seller records with valid states and one spelling per city."""
+    raw = load_tables(spark, data_dir, names=(CUSTOMERS, SELLERS, GEOLOCATION))
+    return _replace(spark, "address_repair", data_dir, lambda target: storage.address_repair(raw, target))
 
 
 # Streaming jobs: the orders or reviews table of ``data_dir`` is read as a stream to its end.
@@ -701,3 +732,24 @@ def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_response_time(
         _kept_scores(spark, data_dir, "review_creation_date", "review_answer_timestamp")
     )
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people who ordered again by each day after an on-time or late first delivery."""
+    return repurchase.repurchase_curve(_t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories that the same people buy."""
+    return repurchase.category_affinity(
+        _t(spark, data_dir, CUSTOMERS),
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, PRODUCTS),
+        _t(spark, data_dir, CATEGORIES),
+    )
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of unhappy and happy buyers' reviews."""
+    return reviews.complaint_words(_kept_scores(spark, data_dir, "review_comment_title", "review_comment_message"))

@@ -6,13 +6,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import ratio
+from marketlens.functions.times import parse_time, zoneless_seconds
 from marketlens.operators.cleaning import drop_exact_duplicates
+from marketlens.operators.quantiles import group_medians
 from marketlens.sources.workspace import checkpoint_root
 
 ZIP = "geolocation_zip_code_prefix"
+EARTH_RADIUS_KM = 6371
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
@@ -48,7 +52,8 @@ def zip_centroid_trimmed(geolocation: DataFrame, tolerance: float = 0.5) -> Data
     Each round is one distributed pass over the zips still changing; the loop runs on the
     driver and only asks whether any zip is still changing. Each round's rows are checkpointed
     to the shared folder, so lineage stays short and a lost executor recomputes one round at
-    most; zips that settle are set aside and not touched again. A zip's point set shrinks in
+    most; zips that settle are set aside and not touched again. Medians of a zip with very many
+    points are found by many tasks. A zip's point set shrinks in
     every round it changes, so the loop ends.
     """
     checkpoint_root(geolocation.sparkSession)
@@ -60,9 +65,7 @@ def zip_centroid_trimmed(geolocation: DataFrame, tolerance: float = 0.5) -> Data
     )
     settled = []
     while True:
-        medians = active.where("kept").groupBy("zip").agg(
-            F.median("lat").alias("_mlat"), F.median("lng").alias("_mlng")
-        )
+        medians = group_medians(active.where("kept"), "zip", ["lat", "lng"]).toDF("zip", "_mlat", "_mlng")
         near = (
             F.col("kept")
             & (F.abs(F.col("lat") - F.col("_mlat")) <= tolerance)
@@ -97,6 +100,49 @@ def zip_centroid_trimmed(geolocation: DataFrame, tolerance: float = 0.5) -> Data
     )
 
 
+def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
+    """Distance in km between two points given in degrees, along the surface of a sphere."""
+    across, along = F.radians(lat_b - lat_a) / 2, F.radians(lng_b - lng_a) / 2
+    part = F.sin(across) ** 2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.sin(along) ** 2
+    # Rounding can lift opposite points above 1; a missing coordinate must stay missing.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(part > 1, 1.0).otherwise(F.sqrt(part)))
+
+
+def shipping_distance(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, points: DataFrame, band_km: int = 250
+) -> DataFrame:
+    """Order lines, mean freight and mean shipping time by distance between seller and buyer.
+
+    ``points`` has ``zip_code_prefix, lat, lng``. Returns ``distance_from_km`` (null for lines that lack
+    a point at either end), ``lines, avg_freight, avg_shipping_days``; the latter covers delivered
+    orders with valid carrier and delivery times. Every order line counts in one band. Lines are
+    added up per order and seller before they meet the other tables.
+    """
+    handed, arrived = parse_time("order_delivered_carrier_date"), parse_time("order_delivered_customer_date")
+    buyers = customers.join(points, F.col("customer_zip_code_prefix") == F.col("zip_code_prefix")).select(
+        "customer_id", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng")
+    )
+    shipped = orders.select(
+        "order_id", "customer_id", F.when(F.col("order_status") == "delivered", zoneless_seconds(arrived) - zoneless_seconds(handed)).alias("seconds")
+    ).join(buyers, "customer_id", "left")
+    senders = sellers.join(points, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).select(
+        "seller_id", F.col("lat").alias("from_lat"), F.col("lng").alias("from_lng")
+    )
+    parcels = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("freight_value").alias("freight"))
+    distance = great_circle_km(F.col("from_lat"), F.col("from_lng"), F.col("to_lat"), F.col("to_lng"))
+    return (
+        parcels.join(shipped, "order_id", "left")
+        .join(senders, "seller_id", "left")
+        .groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("distance_from_km"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            ratio(F.sum("freight"), F.sum("lines")).alias("avg_freight"),
+            (F.sum(F.col("seconds") * F.col("lines")) / F.sum(F.when(F.col("seconds").isNotNull(), F.col("lines"))) / 86_400).alias("avg_shipping_days"),
+        )
+        .orderBy("distance_from_km")
+    )
+
+
 # DuckDB statement of what zip_centroids returns, used by the tests.
 ZIP_CENTROIDS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM shop_geolocation),

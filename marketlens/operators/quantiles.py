@@ -117,6 +117,33 @@ def exact_quantiles(
     return ranked.groupBy("column").agg(*found).select("column", F.inline(F.array(*picks)))
 
 
+def placed_in_cells(df: DataFrame, key: str, cols: list[str], cells_per_unit: int = 1000) -> DataFrame:
+    """``key, column, cell, value, at``: every value of ``cols`` with its place among the values of its
+    key in the same narrow cell of the number line. Cells are a pure function of the value, and each
+    is a task's work of its own, so a key with very many values is shared by many tasks."""
+    entries = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("e")
+    values = df.select(key, entries).select(key, "e.*").where("value is not null")
+    in_cell = Window.partitionBy(key, "column", "cell").orderBy("value")
+    return values.withColumn("cell", F.floor(F.col("value") * cells_per_unit)).withColumn("at", F.row_number().over(in_cell))
+
+
+def group_medians(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """``key`` and the exact median of each of ``cols``: the middle value or the mean of the middle two."""
+    placed = placed_in_cells(df, key, cols)
+    by_cell = Window.partitionBy(key, "column").orderBy("cell")
+    cells = placed.groupBy(key, "column", "cell").agg(F.count(F.lit(1)).alias("n")).select(
+        key,
+        "column",
+        "cell",
+        (F.sum("n").over(by_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")).alias("before"),
+        F.sum("n").over(Window.partitionBy(key, "column")).alias("total"),
+    )
+    place = F.col("before") + F.col("at")
+    middle = placed.join(cells, [key, "column", "cell"]).where((2 * place >= F.col("total")) & (2 * place <= F.col("total") + 2))
+    # Of an odd number of values the condition keeps one, of an even number two.
+    return middle.groupBy(key).agg(*[F.avg(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in cols])
+
+
 def quantile_score(worse: Column, total: Column, levels: int = 5) -> Column:
     """``1 + floor(levels * worse / total)``: a 1..levels score from the count of worse rows."""
     return (F.lit(1) + F.floor(F.lit(levels) * worse / total)).cast("int")

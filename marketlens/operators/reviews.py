@@ -75,6 +75,28 @@ def review_score_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_words(reviews: DataFrame) -> DataFrame:
+    """Each review with a word in it: ``positive`` (a score of four or more) and ``words``, its
+    different words. A word is a run of letters and combining marks in title or message."""
+    found = [F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)) for c in ("review_comment_title", "review_comment_message")]
+    return reviews.select((F.col("review_score") >= 4).alias("positive"), F.array_distinct(F.concat(*found)).alias("words")).where(F.size("words") > 0)
+
+
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """How many unhappy and happy buyers use each word: ``word, negative_reviews, positive_reviews``
+    and each as a percentage of all reviews of its kind that have words."""
+    worded = review_words(reviews)
+    kinds = worded.agg(F.struct(F.count_if(~F.col("positive")).alias("negative"), F.count_if("positive").alias("positive"))).scalar()
+    counts = worded.select("positive", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if(~F.col("positive")).alias("negative_reviews"), F.count_if("positive").alias("positive_reviews")
+    )
+    return counts.select(
+        "*",
+        pct("negative_reviews", kinds.getField("negative")).alias("negative_pct"),
+        pct("positive_reviews", kinds.getField("positive")).alias("positive_pct"),
+    )
+
+
 # DuckDB statements of what each query returns, used by the tests.
 _KEPT = sql.kept_reviews()
 
@@ -120,3 +142,17 @@ SELECT review_score, CAST(count(*) AS BIGINT) AS reviews, CAST(count(s) AS BIGIN
        {sql.scaled_round('sum(s)', 'count(s) * 3600', 100)} AS mean_hours_to_answer
 FROM t GROUP BY 1 ORDER BY 1
 """
+
+COMPLAINT_WORDS_SQL = f"""
+WITH worded AS (
+  SELECT review_score >= 4 AS positive,
+         list_distinct(regexp_extract_all(lower(coalesce(review_comment_title, '')), '[\\p{{L}}\\p{{M}}]+')
+                       || regexp_extract_all(lower(coalesce(review_comment_message, '')), '[\\p{{L}}\\p{{M}}]+')) AS words
+  FROM {sql.kept_reviews()}),
+kinds AS (SELECT count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n FROM worded WHERE len(words) > 0),
+counts AS (SELECT word, count(*) FILTER (NOT positive) AS n, count(*) FILTER (positive) AS p
+           FROM (SELECT positive, unnest(words) AS word FROM worded) GROUP BY 1)
+SELECT word, c.n AS negative_reviews, c.p AS positive_reviews,
+       {sql.pct('c.n', 'kinds.n')} AS negative_pct, {sql.pct('c.p', 'kinds.p')} AS positive_pct
+FROM counts c, kinds
+"""

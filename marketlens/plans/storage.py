@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.addresses import repaired_addresses
 from marketlens.operators.cleaning import clean_dataset, expand_state_codes
 from marketlens.sources.store import export_tables, read_stored, write_table, write_tables
-from marketlens.sources.tables import CUSTOMERS, GEOLOCATION, TABLE_NAMES, data_columns
+from marketlens.sources.tables import CUSTOMERS, GEOLOCATION, SELLERS, TABLE_NAMES, data_columns
 
 STATE_COLUMNS = {CUSTOMERS: "customer_state", GEOLOCATION: "geolocation_state"}
 
@@ -60,6 +61,31 @@ def state_names_update(spark: SparkSession, source: dict[str, DataFrame], target
     return frames[0].unionByName(frames[1])
 
 
+def store_and_read(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Store one table and return it read back."""
+    write_table(df, target, name)
+    return read_stored(df.sparkSession, target, name)
+
+
+def address_repair(source: dict[str, DataFrame], target: str) -> DataFrame:
+    """Store customers and sellers with repaired addresses, all other columns unchanged.
+
+    Returns ``table_name, record_id, state, city`` of both, read back.
+    """
+    kinds = {CUSTOMERS: "customer", SELLERS: "seller"}
+    repaired = repaired_addresses({name: (source[name], prefix) for name, prefix in kinds.items()}, source[GEOLOCATION])
+    frames = [
+        store_and_read(repaired[name], target, name).select(
+            F.lit(name).alias("table_name"),
+            F.col(f"{prefix}_id").alias("record_id"),
+            F.col(f"{prefix}_state").alias("state"),
+            F.col(f"{prefix}_city").alias("city"),
+        )
+        for name, prefix in kinds.items()
+    ]
+    return frames[0].unionByName(frames[1])
+
+
 # DuckDB statements of what each job returns, used by the tests.
 def _counts_sql(label_value_sources: list[tuple[str, str]], extra: str = "") -> str:
     return " UNION ALL ".join(
