@@ -18,6 +18,7 @@ from marketlens.llm import (
     source_mixing,
     token_counts,
 )
+from marketlens.llm.web_pages import page_addresses
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, window string"
 # Made-up syllables; each "language" has its own.
@@ -114,9 +115,48 @@ def test_a_weak_view_does_not_mislead_the_other():
     rng = np.random.default_rng(2)
     truth = (rng.random(4000) < 0.85).astype(float)
     strong, weak = truth[:, None] * 3 + rng.normal(size=(4000, 3)), truth[:, None] * 0.3 + rng.normal(size=(4000, 3))
-    text, _, _ = quality_classifier.co_train([strong[:400], weak[:400]], truth[:400], [strong[400:3000], weak[400:3000]])
+    free = [strong[400:3000], weak[400:3000]]
+
+    def teach(views):
+        sums = quality_classifier.label_sums(views, free)
+        return [{good: (total[-1], total[:-1] / total[-1]) for (view, good), total in sums.items() if view == v and total[-1]} for v in (0, 1)]
+
+    text, _, _ = quality_classifier.co_train([strong[:400], weak[:400]], truth[:400], truth[:400].mean(), teach)
     bad = truth[3000:] == 0
-    assert np.mean(text.logit(strong[3000:])[bad] < 0) > 0.97
+    assert np.mean(text.model.score(strong[3000:])[bad] < 0) > 0.97
+
+
+def test_pseudo_labels_come_from_all_documents(spark, monkeypatch):
+    """Every round asks about all unlabelled documents, and the page view learns from the sure ones."""
+    rng, counts = random.Random(6), []
+    rows = [(i, prose(rng, "aa", 30) if i % 3 else "||| ! " * 30, "aa", "clean" if i % 3 else "spam") for i in range(3000)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = pages.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 3 > 0) as quality")
+    taught = quality_classifier._taught
+
+    def count(unlabelled, views):
+        found = taught(unlabelled, views)
+        counts.append((unlabelled.count(), sum(n for n, _ in found[1].values())))
+        return found
+
+    monkeypatch.setattr(quality_classifier, "_taught", count)
+    assert quality_classifier.score_quality(pages, labels).where("keep = (doc_id % 3 > 0)").count() == 3000
+    assert counts == [(2700, 2700)] * quality_classifier.ROUNDS
+
+
+def test_page_view_reads_no_text(spark):
+    """Texts alike, so only the address can tell: bad pages lie on one host."""
+    pages = spark.createDataFrame([(i, None if i % 50 else "", None, None) for i in range(600)], "doc_id long, text string, lang string, source string")
+    urls = pages.selectExpr("doc_id as shown", "concat('https://', if(doc_id % 4 = 0, 'spam', 'news'), '.example.org/en/', doc_id) as url")
+    labels = pages.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 4 > 0) as quality")
+    assert quality_classifier.score_quality(pages, labels, urls).where("keep = (doc_id % 4 > 0)").count() == 600
+
+
+def test_page_addresses(spark):
+    # Made-up addresses.
+    urls = ["https://www.a.example.com/en/12.html?page=2#top", "http://b.example.com/fr/13/", "http://a.example.com/13", "http://b.example.com/", "http://b.example.com/x12", None]
+    found = page_addresses(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    assert {(r.shown, r.url) for r in found} == {(12, urls[0]), (13, urls[2])}
 
 
 def test_rare_bad_labels_are_learned_from(spark):
