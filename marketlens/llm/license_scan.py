@@ -19,14 +19,16 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored
+from marketlens.llm.common import read_table, stored
+from marketlens.llm.web_pages import address_path, page_addresses
 
 MIN_COSINE = 0.75
 
@@ -134,7 +136,11 @@ _FAMILIES = r"(?:[AL]?GPL|Apache|MPL|EPL|BSD|CC-BY(?:-NC)?(?:-SA|-ND)?)-[0-9][\w
 _SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.I)
 _DECLARED = re.compile(rf"^[^\w\n]*(?:licen[sc]e[^\w\n]+(MIT|ISC|Unlicense|CC0-1\.0|{_FAMILIES})|({_FAMILIES}))[^\w\n]*$", re.I | re.M)
 _DIRECTORY_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
-_FOLLOWING_CHARS = 3000  # after a BSD notice, that hold its clauses
+# The BSD licences' terms and the clauses that tell them apart, across line breaks and comment signs.
+_TERMS, _ADVERTISING, _ENDORSE = (
+    re.compile(r"[\W_]+".join(words.split()), re.I)
+    for words in ("redistribution and use in source and binary forms", "all advertising materials", "endorse or promote")
+)
 
 
 def _words(text: str) -> list[str]:
@@ -153,8 +159,25 @@ def declared_licence(text: str) -> str | None:
     return re.sub(r"(-only|-or-later|\+)(?![\w.-])", "", next(filter(None, found.groups())), flags=re.I) if found else None
 
 
-def licence_name(family: str, notice: str, following: str = "") -> str | None:
-    """The licence of a notice of ``family``, by its own words and, for BSD, by the text after it.
+class Clauses:
+    """Where the text of a file has the terms and clauses of BSD licences, looked up once."""
+
+    def __init__(self, text: str) -> None:
+        self.terms, self.advertising, self.endorse = ([m.start() for m in p.finditer(text)] for p in (_TERMS, _ADVERTISING, _ENDORSE))
+
+    def licence(self, start: int) -> str:
+        """The BSD licence whose notice begins at ``start``, by all of the text from there on."""
+        at = bisect_left(self.terms, start)
+        if at == len(self.terms):
+            return "BSD"
+        # The next licence's terms end this one's.
+        span = self.terms[at], self.terms[at + 1] if at + 1 < len(self.terms) else math.inf
+        has = lambda places: bisect_left(places, span[0]) < bisect_left(places, span[1])
+        return "BSD-4-Clause" if has(self.advertising) else "BSD-3-Clause" if has(self.endorse) else "BSD-2-Clause"
+
+
+def licence_name(family: str, notice: str) -> str | None:
+    """The licence of a notice of ``family`` by its own words; ``BSD`` if it names no clauses.
 
     None if the notice doesn't name the family at all.
     """
@@ -163,13 +186,7 @@ def licence_name(family: str, notice: str, following: str = "") -> str | None:
         return None
     if family == "BSD":
         clauses = re.search(r"\b([0-4]) clause", said)
-        if clauses:
-            return f"BSD-{clauses[1]}-Clause"
-        body = _tokens(notice + "\n" + following)
-        if "redistribution and use in source and binary forms" not in body:
-            return "BSD"
-        body = body.split("redistribution and use in source and binary forms")[1]
-        return "BSD-4-Clause" if "all advertising materials" in body else "BSD-3-Clause" if "endorse or promote" in body else "BSD-2-Clause"
+        return f"BSD-{clauses[1]}-Clause" if clauses else "BSD"
     if family == "CC-BY":
         kinds = {"-NC": r"\bby nc\b|non ?commercial", "-SA": r"\b(by|nc) sa\b|share ?alike", "-ND": r"\b(by|nc) nd\b|no ?deriv"}
         family += "".join(kind for kind, words in kinds.items() if re.search(words, said))
@@ -217,7 +234,7 @@ class Templates:
         declared = declared_licence(text)
         if declared:
             return declared, 1.0
-        found, highest, paragraph, start = [], 0.0, [], 0
+        found, highest, paragraph, start, clauses = [], 0.0, [], 0, None
         for line in [*text.split("\n"), ""]:
             words = _words(line)
             if words:
@@ -232,7 +249,10 @@ class Templates:
                 end = min(start - 1, len(text))
                 for score, name in [x for x in near if x[0] >= MIN_COSINE]:
                     if self.families:
-                        name = licence_name(name, text[at:end], text[end : end + _FOLLOWING_CHARS])
+                        name = licence_name(name, text[at:end])
+                    if name == "BSD":
+                        clauses = clauses or Clauses(text)
+                        name = clauses.licence(at)
                     if name:
                         found.append((score, name))
                         break
@@ -320,3 +340,26 @@ def scan_licences(files: DataFrame, notices: dict[str, list[str]] | None = None)
     """``files`` (with ``path`` and ``text``) without its text, with the ``licence`` of each file by its
     own text or else by its directories; see ``own_licences`` and ``pass_down`` for the columns."""
     return pass_down(own_licences(files, notices))
+
+
+def site_licences(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The licence of each document of a website by its own text, or by the pages above it.
+
+    Pages are the files of a tree: their address is the path, and a document lies where the page that
+    shows it does. A page named like a licence file (``/tool/LICENSE``) speaks for all documents below
+    its directory; other pages speak for nobody, so only such pages are read. Returns ``doc_id, path,
+    licence, origin, score, licence_dir`` for every row of ``docs``.
+    """
+    name = F.regexp_extract(address_path(), "[^/]*$", 0)
+    html = F.regexp_replace(F.coalesce("html", F.lit("")), r"<[^>]*>", "\n")
+    notices = pages.where(name.rlike(_DIRECTORY_FILE)).select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.lit(False).alias("is_doc"), address_path().alias("page"), html.alias("text"))
+    files = docs.select("doc_id", F.lit(True).alias("is_doc"), F.lit(None).cast("string").alias("page"), "text").unionByName(notices)
+    # Texts are read and done with before documents meet their addresses.
+    found, shown = own_licences(files), page_addresses(pages).select("shown", address_path().alias("at"))
+    placed = found.join(shown, found["doc_id"] == shown["shown"], "left").withColumn("path", F.coalesce("page", "at"))
+    return pass_down(placed.select("doc_id", "is_doc", "path", "licence", "score")).where("is_doc").drop("is_doc")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every document, by its own text or by the licence pages above it."""
+    return site_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "pages"))

@@ -204,6 +204,29 @@ def test_licences_come_down_several_levels(spark):
     }
 
 
+def test_a_licence_page_speaks_for_the_documents_below_it(spark):
+    """Addresses and pages are made up."""
+    docs = spark.createDataFrame([(i, "Released under the MIT License." if i == 3 else "an ordinary text") for i in range(1, 8)] + [(None, "no id")], "doc_id long, text string")
+    pages = spark.createDataFrame(
+        [
+            ("https://a.example.org/tool/LICENSE", "<p>Licensed under the <b>Apache</b> License,<br>Version 2.0.</p>"), ("https://a.example.org/tool/en/1.html", "x"),
+            ("https://a.example.org/tool/2?page=1", "Released under the MIT License."), ("http://a.example.org/tool/3", "x"), ("https://a.example.org/toolbox/4", "x"),
+            ("https://b.example.org/tool/5", "x"), ("https://b.example.org/LICENSE", None), ("https://a.example.org/6", "x"), (None, "x"),
+        ],
+        "url string, html string",
+    )
+    got = {r.doc_id: (r.licence, r.origin, r.licence_dir) for r in license_scan.site_licences(docs, pages).collect()}
+    below = ("Apache-2.0", "directory", "a.example.org/tool")
+    assert got == {1: below, 2: below, 3: ("MIT", "file", None), **dict.fromkeys([4, 5, 6, 7, None], (None, None, None))}
+
+
+def test_clean_documents_among_many_notices_have_no_licence(spark):
+    texts = [(i, "Released under the MIT License." if i % 2 else "an ordinary text about nothing") for i in range(4000)]
+    none = spark.createDataFrame([], "url string, html string")
+    found = license_scan.site_licences(spark.createDataFrame(texts, "doc_id long, text string"), none).collect()
+    assert len(found) == 4000 and all(r.licence == ("MIT" if r.doc_id % 2 else None) for r in found)
+
+
 # Usual wordings, put together for the test.
 BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
 BSD_3 = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
@@ -222,6 +245,8 @@ GNU = "/*\n * This {} is free software; you can redistribute it and/or modify\n
         ("Licensed under the BSD 2-Clause License.", "BSD-2-Clause"),
         (f"{BSD}\n\n1. Keep this notice.\n\n2. Print it in the manual.", "BSD-2-Clause"),
         (f"{BSD}\n\n1. Keep this notice.\n\n2. Print it in the manual.\n\n{BSD_3}", "BSD-3-Clause"),
+        (f"{BSD}\n\n" + "a long list of files\n" * 1000 + BSD_3, "BSD-3-Clause"),
+        (f"{BSD}\n\n1. Keep this notice.\n\n{BSD}\n\n{BSD_3}", "BSD-2-Clause"),
         ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
         ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License.", "CC-BY-NC-ND-3.0"),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
