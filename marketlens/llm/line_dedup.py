@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import WORD, attach, read_table, stored, text_key
 
 MIN_WORDS = 5
+# A window that more than one in so many windows repeats is looked up rather than joined by its hash.
+_FREQUENT = 10_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -54,9 +56,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     have any. Earlier means a smaller doc_id (null last), then an earlier line of the same one."""
     found = stored(windows(docs, min_words), "line_windows")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", F.get("lines", F.lit(0)).alias("pos"))
-    first = found.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "place")
+    first = found.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Fewer than _FREQUENT windows can be that frequent, so they always fit into a broadcast. The join
+    # on hashes would send all copies of each to one task.
+    first = stored(first, "repeated_windows")
+    frequent = F.col("n") > found.count() / _FREQUENT
+    often = F.broadcast(first.where(frequent).select("key", "place"))
+    seldom = found.join(often.select("key"), "key", "left_anti").join(first.where(~frequent).select("key", "place"), "key")
     return (
-        found.join(first, "key")
+        found.join(often, "key")
+        .unionByName(seldom)
         .where(place > F.col("place"))
         .select("doc_id", "text_key", F.explode("lines").alias("pos"))
         .groupBy("doc_id", "text_key")

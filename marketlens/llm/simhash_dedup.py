@@ -78,8 +78,30 @@ def simhash(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return fingerprint(text)
 
 
-def connecting_links(fingerprints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links of at most ``max_bits`` differing bits that connect whatever such links connect."""
+def _split_list(fingerprints: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+    """Parts of a long list in which every pair of at most ``max_bits`` differing bits meets again.
+
+    The bits that vary in the list form twice ``max_bits`` pieces; such a pair agrees on half of them.
+    """
+    varying = int(np.bitwise_or.reduce(fingerprints ^ fingerprints[0])) & (2**64 - 1)
+    bits = [1 << i for i in range(64) if varying >> i & 1]
+    pieces = [sum(bits[i :: 2 * max_bits]) for i in range(2 * max_bits)]
+    for chosen in combinations(pieces, max_bits):
+        shared = fingerprints.view(np.uint64) & np.uint64(sum(chosen))
+        order = np.argsort(shared, kind="stable")
+        ends = np.flatnonzero(np.diff(shared[order])) + 1
+        for a, b in zip(np.append(0, ends), np.append(ends, len(order))):
+            if b - a > 1:
+                yield fingerprints[order[a:b]]
+
+
+def connecting_links(fingerprints: np.ndarray, max_bits: int, longest: int = 20_000) -> list[tuple[int, int]]:
+    """Links of at most ``max_bits`` differing bits that connect whatever such links connect.
+
+    Comparing all of a list takes quadratic time, so lists beyond ``longest`` are split first.
+    """
+    if len(fingerprints) > longest:
+        return list({link for part in _split_list(fingerprints, max_bits) for link in connecting_links(part, max_bits, len(part))})
     rest, links = np.sort(fingerprints), []
     while len(rest) > 1:
         reached, rest = [rest[0]], rest[1:]

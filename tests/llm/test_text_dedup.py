@@ -95,6 +95,23 @@ def test_links_connect_what_all_pairs_connect():
     assert len(links) <= len(prints) - 1 and all((a ^ b).bit_count() <= 4 for a, b in links)
 
 
+def test_long_lists_are_split_without_losing_a_link():
+    rng = np.random.default_rng(4)
+    near = rng.integers(0, 2**32, 300, dtype=np.int64)
+    prints = np.unique(np.concatenate([near, *[near ^ (1 << int(i)) ^ (1 << int(j)) ^ (1 << int(k)) for i, j, k in rng.integers(0, 32, (4, 3))]]))
+    group = lambda links: {frozenset(g) for g in _groups(links)}
+    assert group(simhash_dedup.connecting_links(prints, 4, 100)) == group(simhash_dedup.connecting_links(prints, 4))
+
+
+def _groups(links):
+    found = {}
+    for a, b in links:
+        joined = found.get(a, {a}) | found.get(b, {b})
+        for x in joined:
+            found[x] = joined
+    return found.values()
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = documents(spark, texts)
     kept = simhash_dedup.one_of_each_group(docs)
