@@ -133,8 +133,9 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1).astype(float)
 
 
-def _viewed(docs: DataFrame, addresses: DataFrame) -> DataFrame:
-    """``doc_id`` and the features of both views for every row of ``docs``, stored."""
+def _viewed(docs: DataFrame, addresses: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, the features of both views and whether it is ``labelled``, for every row of
+    ``docs``; stored, so that features meet other tables only once."""
 
     @F.pandas_udf("binary")
     def text_view(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -149,8 +150,10 @@ def _viewed(docs: DataFrame, addresses: DataFrame) -> DataFrame:
         return pd.Series([row.tobytes() for row in page_features(source.tolist(), lang.tolist(), url.tolist())], dtype=object)
 
     read = docs.select("doc_id", F.col("source").cast("string"), F.col("lang").cast("string"), text_view(F.coalesce("text", F.lit(""))).alias("text"))
-    placed = read.join(addresses, F.col("doc_id") == F.col("shown"), "left")
-    return stored(placed.select("doc_id", "text", page_view("source", "lang", "url").alias("page")), "quality_views")
+    known = labels.select(F.col("doc_id").alias("shown"), F.lit(True).alias("labelled"))
+    placed = read.join(addresses.join(known, "shown", "full"), F.col("doc_id") == F.col("shown"), "left")
+    labelled = F.coalesce("labelled", F.lit(False)).alias("labelled")
+    return stored(placed.select("doc_id", "text", page_view("source", "lang", "url").alias("page"), labelled), "quality_views")
 
 
 def _labelled_sample(labels: DataFrame) -> tuple[DataFrame, float]:
@@ -237,12 +240,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, addresses: DataFrame | Non
         .select("doc_id", F.col("good").cast("double").alias("good"))
     )
     learned, good = _labelled_sample(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    viewed = _viewed(docs, addresses)
-    known = viewed.join(F.broadcast(learned), "doc_id").toPandas().sort_values(["doc_id", *VIEWS])
+    viewed = _viewed(docs, addresses, agreed)
+    known = viewed.drop("labelled").join(F.broadcast(learned), "doc_id").toPandas().sort_values(["doc_id", *VIEWS])
     y = known["good"].to_numpy(float)
     if len(set(y)) < 2:
         return docs.select("doc_id", F.lit(0.5).alias("score"), F.lit(True).alias("keep"))
-    unlabelled = viewed.join(agreed, "doc_id", "left_anti")
+    unlabelled = viewed.where("not labelled")
     models = docs.sparkSession.sparkContext.broadcast(co_train([_matrix(known[v]) for v in VIEWS], y, good, lambda views: _taught(unlabelled, views)))
 
     @F.pandas_udf("double")

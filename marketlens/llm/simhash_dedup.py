@@ -29,6 +29,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 _SEED = 42
 _BLOCK_CHARS = 4_000_000
+_FEW = 100  # fingerprints that are compared pair by pair
 
 
 def shingle_hashes(text: str | None, words: int) -> list[int]:
@@ -78,11 +79,13 @@ def simhash(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return fingerprint(text)
 
 
-def _split_list(fingerprints: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
-    """Parts of a long list in which every pair of at most ``max_bits`` differing bits meets again.
+def _links_by_pieces(fingerprints: np.ndarray, max_bits: int) -> set[tuple[int, int]]:
+    """What :func:`connecting_links` returns, for a long list and with more links.
 
-    The bits that vary in the list form twice ``max_bits`` pieces; such a pair agrees on half of them.
+    The bits that vary in the list form twice ``max_bits`` pieces. A pair of at most ``max_bits``
+    differing bits agrees on half of them, so it meets again among fingerprints that share these.
     """
+    links = set()
     varying = int(np.bitwise_or.reduce(fingerprints ^ fingerprints[0])) & (2**64 - 1)
     bits = [1 << i for i in range(64) if varying >> i & 1]
     pieces = [sum(bits[i :: 2 * max_bits]) for i in range(2 * max_bits)]
@@ -90,18 +93,26 @@ def _split_list(fingerprints: np.ndarray, max_bits: int) -> Iterator[np.ndarray]
         shared = fingerprints.view(np.uint64) & np.uint64(sum(chosen))
         order = np.argsort(shared, kind="stable")
         ends = np.flatnonzero(np.diff(shared[order])) + 1
-        for a, b in zip(np.append(0, ends), np.append(ends, len(order))):
-            if b - a > 1:
-                yield fingerprints[order[a:b]]
+        starts, sizes = np.append(0, ends), np.diff(np.concatenate(([0], ends, [len(order)])))
+        sorted_, few = fingerprints[order], np.repeat(np.where(sizes <= _FEW, sizes, 0), sizes)
+        place = np.arange(len(order)) - np.repeat(starts, sizes)
+        for step in range(1, min(_FEW, sizes.max())):  # all short groups at once
+            at = np.flatnonzero(place + step < few)
+            at = at[np.bitwise_count((sorted_[at] ^ sorted_[at + step]).view(np.uint64)) <= max_bits]
+            links.update(zip(sorted_[at].tolist(), sorted_[at + step].tolist()))
+        for group in np.flatnonzero(sizes > _FEW):
+            part = sorted_[starts[group] : starts[group] + sizes[group]]
+            links.update(connecting_links(part, max_bits, len(part)))
+    return links
 
 
-def connecting_links(fingerprints: np.ndarray, max_bits: int, longest: int = 20_000) -> list[tuple[int, int]]:
+def connecting_links(fingerprints: np.ndarray, max_bits: int, longest: int = 50_000) -> list[tuple[int, int]]:
     """Links of at most ``max_bits`` differing bits that connect whatever such links connect.
 
     Comparing all of a list takes quadratic time, so lists beyond ``longest`` are split first.
     """
     if len(fingerprints) > longest:
-        return list({link for part in _split_list(fingerprints, max_bits) for link in connecting_links(part, max_bits, len(part))})
+        return list(_links_by_pieces(fingerprints, max_bits))
     rest, links = np.sort(fingerprints), []
     while len(rest) > 1:
         reached, rest = [rest[0]], rest[1:]
