@@ -19,6 +19,7 @@ from marketlens.operators import (
     facts,
     geo,
     models,
+    planning,
     profiling,
     repurchase,
     reviews,
@@ -28,7 +29,7 @@ from marketlens.operators import (
     sketches,
 )
 from marketlens.operators.scopes import order_scopes
-from marketlens.plans import ingest, report, storage, validation
+from marketlens.plans import erasure, ingest, report, storage, validation
 from marketlens.sources.tables import (
     CATEGORIES,
     CUSTOMERS,
@@ -753,3 +754,24 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of unhappy and happy buyers' reviews."""
     return reviews.complaint_words(_kept_scores(spark, data_dir, "review_comment_title", "review_comment_message"))
+
+
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment split over the lines of its order."""
+    return facts.payment_allocation(_t(spark, data_dir, PAYMENTS), _t(spark, data_dir, ITEMS))
+
+
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products by revenue, in classes A, B and C."""
+    return planning.product_revenue_classes(_t(spark, data_dir, ITEMS), _t(spark, data_dir, ORDERS))
+
+
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders waiting at each stage of fulfilment on every day."""
+    return planning.open_orders_by_day(_t(spark, data_dir, ORDERS))
+
+
+def inactive_people_erasure(spark: SparkSession, data_dir: str, cutoff: str = "2017-01-01 00:00:00") -> DataFrame:
+    """Store the tables with personal data without people whose last order is before ``cutoff``."""
+    tables = load_tables(spark, data_dir, names=erasure.PERSONAL_TABLES)
+    return _replace(spark, "inactive_people_erasure", data_dir, lambda target: erasure.erase_inactive_people(tables, target, cutoff))

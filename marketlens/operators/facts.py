@@ -6,7 +6,7 @@ per order instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as _sql
@@ -165,6 +165,34 @@ def category_monthly_revenue(
     )
 
 
+def payment_allocation(payments: DataFrame, items: DataFrame) -> DataFrame:
+    """Every payment split over the lines of its order, in proportion to price and freight.
+
+    Returns ``order_id, payment_sequential, order_item_id, seller_id, payment_type, amount``. Parts are
+    whole cents and add up to the payment: each is rounded down, and the cents left over go to the
+    lines that lost most, ties to the lowest line number. Lines that cost nothing share equally, and a
+    payment without lines is one row with its whole value.
+    """
+    whole = "decimal(38,0)"
+    order = Window.partitionBy("order_id")
+    cost = ((F.col("price") + F.col("freight_value")) * 100).cast(whole)
+    lines = items.select("order_id", "order_item_id", "seller_id", cost.alias("cost")).withColumn("all_cost", F.sum("cost").over(order).cast(whole))
+    lines = lines.withColumn("share", F.when(F.col("all_cost") == 0, F.lit(1).cast(whole)).otherwise(F.col("cost")))
+    lines = lines.withColumn("of", F.when(F.col("all_cost") == 0, F.count(F.lit(1)).over(order).cast(whole)).otherwise(F.col("all_cost"))).drop("cost", "all_cost")
+    payment = Window.partitionBy("order_id", "payment_sequential")
+    paid = payments.select("order_id", "payment_sequential", "payment_type", (F.col("payment_value") * 100).cast(whole).alias("cents"))
+    lost = F.col("cents") * F.col("share") % F.col("of")
+    split = (
+        paid.join(lines, "order_id", "left")
+        .withColumn("lost", lost)
+        .withColumn("part", ((F.col("cents") * F.col("share") - F.col("lost")) / F.col("of")).cast(whole))
+        .withColumn("left_over", F.col("cents") - F.sum("part").over(payment))
+        .withColumn("turn", F.row_number().over(payment.orderBy(F.desc("lost"), "order_item_id")))
+    )
+    amount = F.when(F.col("share").isNull(), F.col("cents")).otherwise(F.col("part") + (F.col("turn") <= F.col("left_over")).cast("int"))
+    return split.select("order_id", "payment_sequential", "order_item_id", "seller_id", "payment_type", (amount.cast("double") / 100).alias("amount"))
+
+
 # DuckDB statements of what each query returns, used by the tests.
 
 
@@ -205,3 +233,20 @@ JOIN shop_products p ON i.product_id = p.product_id
 LEFT JOIN shop_category_names t ON coalesce(p.product_category_name, 'unknown') = t.product_category_name
 WHERE {_PTS} IS NOT NULL GROUP BY 1, 2, 3
 """
+
+PAYMENT_ALLOCATION_SQL = f"""
+WITH l AS (
+  SELECT order_id, order_item_id, seller_id, {_sql.cents('(price + freight_value)')} AS cost,
+         sum({_sql.cents('(price + freight_value)')}) OVER (PARTITION BY order_id) AS total, count(*) OVER (PARTITION BY order_id) AS n
+  FROM shop_order_items),
+s AS (
+  SELECT p.*, order_item_id, seller_id, {_sql.cents('payment_value')} AS v,
+         CAST(CASE WHEN total = 0 THEN 1 ELSE cost END AS HUGEINT) AS w, CAST(CASE WHEN total = 0 THEN n ELSE total END AS HUGEINT) AS d
+  FROM shop_order_payments p LEFT JOIN l USING (order_id)),
+r AS (SELECT *, v * w // d AS part, v - sum(v * w // d) OVER g AS spare,
+             row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY v * w % d DESC, order_item_id) AS turn
+      FROM s WINDOW g AS (PARTITION BY order_id, payment_sequential))
+SELECT order_id, payment_sequential, order_item_id, seller_id, payment_type,
+       CASE WHEN w IS NULL THEN v WHEN turn <= spare THEN part + 1 ELSE part END / 100.0 AS amount
+FROM r
+"""
