@@ -740,6 +740,19 @@ def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return repurchase.repurchase_curve(_t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS))
 
 
+def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people who order again within a year, by circumstances of their first order."""
+    return repurchase.return_factors(
+        _t(spark, data_dir, CUSTOMERS),
+        _t(spark, data_dir, ORDERS),
+        _t(spark, data_dir, ITEMS),
+        _t(spark, data_dir, PAYMENTS),
+        _kept_scores(spark, data_dir),
+        _t(spark, data_dir, PRODUCTS),
+        _t(spark, data_dir, CATEGORIES),
+    )
+
+
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories that the same people buy."""
     return repurchase.category_affinity(
@@ -771,6 +784,11 @@ def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.open_orders_by_day(_t(spark, data_dir, ORDERS))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders expected from each state in each week of 2018, from the weeks before it."""
+    return planning.demand_forecast(_t(spark, data_dir, CUSTOMERS), _t(spark, data_dir, ORDERS))
+
+
 def inactive_people_erasure(spark: SparkSession, data_dir: str, cutoff: str = "2017-01-01 00:00:00") -> DataFrame:
     """Store the tables with personal data without people whose last order is before ``cutoff``."""
     tables = load_tables(spark, data_dir, names=erasure.PERSONAL_TABLES)

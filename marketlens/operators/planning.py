@@ -1,16 +1,23 @@
-"""Numbers for planning stock and staff: which products earn most, and where orders wait each day."""
+"""Numbers for planning stock, staff and carriers: which products earn most, where orders wait each day,
+and how many orders each state will place next week."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
 from marketlens.functions.numbers import money, pct
+from marketlens.functions.states import STATE_NAMES, expand_states, is_state_code
 from marketlens.functions.times import parse_time
 from marketlens.operators.scopes import scoped_orders
 from marketlens.sources.workspace import checkpoint_root
 
+# Weights that the forecast tries for the latest week in its running average.
+LATEST_WEIGHTS = (0.2, 0.4, 0.6, 0.8)
+
 
 def product_revenue_classes(items: DataFrame, orders: DataFrame, limits: tuple[int, int] = (80, 95)) -> DataFrame:
     """Every sold product with its place by revenue and its class.
@@ -90,6 +97,66 @@ def open_orders_by_day(orders: DataFrame) -> DataFrame:
     return days.join(changed, "day", "left").select("day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in stages])
 
 
+def weekly_orders(customers: DataFrame, orders: DataFrame, first: dt.date, weeks: int) -> DataFrame:
+    """Dated orders per buyer state and week (from Monday), with a row for each of the 27 states and each
+    of the ``weeks`` weeks from ``first``: ``customer_state, week_start, orders``."""
+    end = first + dt.timedelta(weeks=weeks)
+    text = F.col("order_purchase_timestamp")  # times sort as text, so files of other years can be skipped
+    bought = orders.where((text >= str(first)) & (text < str(end))).select("customer_id", F.to_date(parse_time(text)).alias("day"))
+    counts = (
+        bought.where("day is not null")
+        .join(customers.where(is_state_code("customer_state")).select("customer_id", "customer_state"), "customer_id")
+        .groupBy(expand_states("customer_state").alias("customer_state"), F.trunc("day", "week").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    states = F.explode(F.array(*[F.lit(name) for name in STATE_NAMES.values()]))
+    grid = customers.sparkSession.range(weeks).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("week_start"), states.alias("customer_state"))
+    return grid.join(counts, ["customer_state", "week_start"], "left").select("customer_state", "week_start", F.coalesce("n", F.lit(0)).alias("orders"))
+
+
+def demand_forecast(
+    customers: DataFrame,
+    orders: DataFrame,
+    first: dt.date = dt.date(2018, 1, 1),
+    weeks: int = 35,
+    history: int = 52,
+) -> DataFrame:
+    """Orders expected from each state in each of ``weeks`` weeks from Monday ``first``.
+
+    A state gets its share so far of the orders expected in the whole country, which are far steadier
+    than its own. That number is a running average in which the latest week has a weight of
+    :data:`LATEST_WEIGHTS`; each week takes the weight that would have forecast the earlier weeks best.
+    Only orders before a week steer its forecast, from ``history`` weeks before ``first`` on. Returns
+    ``customer_state, week_start, predicted_orders``.
+    """
+    # A row per state and week from here on, however many orders there are.
+    counts = weekly_orders(customers, orders, first - dt.timedelta(weeks=history), history + weeks)
+    country = counts.withColumn("total", F.sum("orders").over(Window.partitionBy("week_start")))
+    earlier = Window.partitionBy("customer_state").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    known = country.select(
+        "customer_state",
+        "week_start",
+        "orders",
+        F.coalesce(F.try_divide(F.sum("orders").over(earlier), F.sum("total").over(earlier)), F.lit(0.0)).alias("share"),
+        F.collect_list(F.col("total").cast("double")).over(earlier).alias("totals"),
+    )
+
+    def expected(weight: float) -> Column:
+        return F.aggregate("totals", F.coalesce(F.get("totals", F.lit(0)), F.lit(0.0)), lambda level, n: level + weight * (n - level))
+
+    tries = F.explode(F.array(*[F.struct(F.lit(w).alias("weight"), (F.col("share") * expected(w)).alias("orders")) for w in LATEST_WEIGHTS]))
+    tried = known.select("customer_state", "week_start", "orders", tries.alias("try"))
+    missed = tried.groupBy("try.weight", "week_start").agg(F.sum((F.col("try.orders") - F.col("orders")) ** 2).alias("missed"))
+    before = Window.partitionBy("weight").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    best = missed.withColumn("missed", F.sum("missed").over(before)).groupBy("week_start").agg(F.min_by("weight", F.struct("missed", "weight")).alias("best"))
+    return (
+        tried.where(F.col("week_start") >= F.lit(first))
+        .join(best, "week_start")
+        .where(F.col("try.weight") == F.col("best"))
+        .select("customer_state", "week_start", F.col("try.orders").alias("predicted_orders"))
+    )
+
+
 # DuckDB statements of what the jobs return, used by the tests.
 PRODUCT_REVENUE_CLASSES_SQL = f"""
 WITH sold AS (SELECT product_id, sum(price) AS revenue FROM shop_order_items

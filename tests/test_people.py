@@ -19,6 +19,7 @@ CASES = [
     (jobs.customer_address_history, addresses.ADDRESS_HISTORY_SQL),
     (jobs.address_repair, addresses.ADDRESS_REPAIR_SQL),
     (jobs.repurchase_curve, repurchase.REPURCHASE_CURVE_SQL),
+    (jobs.return_factors, repurchase.RETURN_FACTORS_SQL),
     (jobs.category_affinity, repurchase.CATEGORY_AFFINITY_SQL),
     (jobs.complaint_words, reviews.COMPLAINT_WORDS_SQL),
 ]
@@ -158,3 +159,20 @@ def test_two_exports_leave_one_current_set(spark, sf01):
     assert first != second and {r.table_name: r.row_count for r in counts}[CUSTOMERS] == spark.read.parquet(f"{second}/{CUSTOMERS}").count()
     jobs.export_tables(spark, sf01)
     assert current_version(spark, place) == first
+
+
+def test_factors_of_the_first_order(spark):
+    """Two people had a year to return; the one who took 366 days doesn't count as returned."""
+    c = customers_of(spark, [("a1", "a", "z"), ("a2", "a", "z"), ("b1", "b", "z"), ("b2", "b", "z"), ("d1", "d", "z")])
+    o = orders_of(spark, [("a1", "a1", "created", "2017-01-01 09:00:00"), ("a2", "a2", "created", "2018-01-01 10:00:00"),
+                          ("b1", "b1", "created", "2017-01-01 09:00:00"), ("b2", "b2", "created", "2018-01-02 00:00:00"), ("d1", "d1", "created", "2017-01-03 00:00:00")])
+    i = table(spark, "shop_order_items", ["order_id", "order_item_id", "product_id", "price"],
+              [("a1", "1", "cheap", "1.00"), ("a1", "3", "toy", "9.00"), ("a1", "2", "book", "9.00"), ("b1", "1", "gone", "5.00")])
+    p = table(spark, "shop_order_payments", ["order_id", "payment_sequential", "payment_type", "payment_value"],
+              [("a1", "1", "card", "6.00"), ("a1", "2", "voucher", "5.00"), ("a1", "3", "voucher", "5.00"), ("b1", "1", "voucher", "1.00"), ("b1", "2", "boleto", "1.00")])
+    r = table(spark, "shop_order_reviews", ["review_id", "order_id", "review_score"], [("r1", "a1", "5"), ("r2", "a1", "2")])
+    products = table(spark, "shop_products", ["product_id", "product_category_name"], [("toy", "toys"), ("book", None), ("cheap", "toys")])
+    names = table(spark, "shop_category_names", ["product_category_name", "product_category_name_english"], [])
+    got = sorted(tuple(x) for x in repurchase.return_factors(c, o, i, p, r, products, names).collect())
+    both = [("category", "none", 1, 0, 0.0), ("category", "unknown", 1, 1, 100.0), ("delivery", "other", 2, 1, 50.0), ("payment_type", "boleto", 1, 0, 0.0)]
+    assert got == [*both, ("payment_type", "voucher", 1, 1, 100.0), ("review_score", "2", 1, 1, 100.0), ("review_score", "none", 1, 0, 0.0)]

@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.operators import facts, planning
 from marketlens.plans import erasure
 from marketlens.sources.store import read_stored_tables
-from marketlens.sources.tables import load_tables
+from marketlens.sources.tables import load_tables, read_table
 from tests.compare import assert_same_rows, normalize
 from tests.test_people import customers_of, orders_of, table
 
@@ -66,3 +67,31 @@ def test_one_unreadable_order_keeps_its_person(spark):
     c = customers_of(spark, [("c1", "u", "z"), ("c2", "u", "z"), ("c3", "v", "z"), ("c4", "w", "z"), ("c5", None, "z")])
     o = orders_of(spark, [("o1", "c1", "delivered", "2016-01-01 00:00:00"), ("o2", "c2", "delivered", "x"), ("o3", "c3", None, "2016-12-31 23:59:59"), ("o5", "c5", None, "2016-01-01 00:00:00")])
     assert [r.customer_id for r in erasure.inactive_records(c, o, "2017-01-01 00:00:00").collect()] == ["c3"]
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecasts_beat_the_week_before(spark, sf01, sample):
+    folder = sf01.replace("sf0.01", sample)
+    c, o = (read_table(spark, folder, name) for name in ("shop_customers", "shop_orders"))
+    known = {(r.customer_state, r.week_start): r.orders for r in planning.weekly_orders(c, o, dt.date(2017, 12, 25), 36).collect()}
+    forecasts = jobs.demand_forecast(spark, folder).collect()
+    assert len({(r.customer_state, r.week_start) for r in forecasts}) == len(forecasts) == 27 * 35
+    assert min(r.predicted_orders for r in forecasts) >= 0
+    missed = sum((r.predicted_orders - known[r.customer_state, r.week_start]) ** 2 for r in forecasts)
+    repeated = sum((known[r.customer_state, r.week_start - dt.timedelta(7)] - known[r.customer_state, r.week_start]) ** 2 for r in forecasts)
+    assert missed**0.5 <= 0.9 * repeated**0.5
+
+
+def test_later_orders_do_not_change_a_forecast(spark, odd):
+    c, o = (read_table(spark, odd, name) for name in ("shop_customers", "shop_orders"))
+    week = dt.date(2018, 5, 7)
+    until = lambda orders: {tuple(r) for r in planning.demand_forecast(c, orders).where(F.col("week_start") <= F.lit(week)).collect()}
+    assert until(o) == until(o.where(F.col("order_purchase_timestamp") < str(week)))
+
+
+def test_weeks_start_on_monday_at_midnight(spark):
+    c = table(spark, "shop_customers", ["customer_id", "customer_state"], [("a", "SP"), ("b", "sp"), ("d", None)])
+    at = ["2018-01-07 23:59:59", "2018-01-08 00:00:00", "2018-01-14 23:59:59", "2018-01-15 00:00:00", "2018-01-10"]
+    o = orders_of(spark, [(f"{who}{n}", who, None, t) for who in "abdx" for n, t in enumerate(at)])
+    got = {tuple(r) for r in planning.weekly_orders(c, o, dt.date(2018, 1, 1), 2).where("orders > 0").collect()}
+    assert got == {("São Paulo", dt.date(2018, 1, 1), 1), ("São Paulo", dt.date(2018, 1, 8), 2)}
