@@ -15,7 +15,6 @@ from pyspark.ml.feature import (
     HashingTF,
     IDF,
     NGram,
-    OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
     StandardScaler,
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import parse_time, zoneless_seconds
 from marketlens.operators.facts import buyer_orders, order_line_totals, order_payment_totals
+from marketlens.sources.workspace import checkpoint_root
 
 CHURN_CUTOFF = dt.datetime(2018, 1, 1)
 
@@ -39,6 +39,12 @@ def held_out(id_col: str) -> Column:
     return F.substring(F.col(id_col), -1, 1).isin("e", "f")
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` stored in the shared checkpoint folder, since a model reads them to learn and to score."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _fit(pipeline: Pipeline, training: DataFrame):
     """Fit on training rows kept in executor memory (spilling to disk) for the iterations."""
     cached = training.persist(StorageLevel.MEMORY_AND_DISK)
@@ -118,7 +124,7 @@ CHURN_FEATURES = (
 def churn_propensity(features: DataFrame) -> DataFrame:
     """``customer_unique_id, churn_probability`` from a logistic regression trained on the
     people not held out."""
-    data = features.select(
+    data = _computed_once(features).select(
         "customer_unique_id",
         "churned",
         *[F.col(c).cast("double").alias(c) for c in CHURN_FEATURES],
@@ -153,7 +159,7 @@ def commented_reviews(reviews: DataFrame) -> DataFrame:
 def review_sentiment(reviews: DataFrame, features: int = 1 << 18) -> DataFrame:
     """``review_id, p_positive`` from hashed word and word-pair counts weighted by IDF and a
     logistic regression, trained on the reviews not held out; the score is never a feature."""
-    data = commented_reviews(reviews)
+    data = _computed_once(commented_reviews(reviews))
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
@@ -242,12 +248,13 @@ def delivery_time_estimate(examples: DataFrame) -> DataFrame:
     orders not held out."""
     cats = ["buyer_state", "zip_region", "seller_state"]
     nums = ["same_state", "lines", "price", "freight", "weight", "volume", "sellers", "month", "weekday", "hour", "period"]
+    examples = _computed_once(examples)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
-            OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats]),
-            VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + nums, outputCol="features"),
-            GBTRegressor(labelCol="days", lossType="absolute", maxIter=20, maxDepth=5, seed=11),
+            VectorAssembler(inputCols=[f"{c}_ix" for c in cats] + nums, outputCol="features"),
+            # Trees split categories as sets; there must be a bin for each of the 100 zip regions.
+            GBTRegressor(labelCol="days", lossType="absolute", maxIter=20, maxDepth=5, maxBins=128, seed=11),
         ]
     )
     model = _fit(pipeline, examples.where(~held_out("order_id")))

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from marketlens.functions.numbers import pct
 from marketlens.functions.states import expand_states
 from marketlens.functions.times import parse_time
-from marketlens.operators.cleaning import keep_first_review
+from marketlens.operators.cleaning import keep_first, keep_first_review
 from marketlens.operators.dashboards import delivery_punctuality
 from marketlens.operators.facts import order_line_totals
 from marketlens.sources.tables import ROW_ORDER, SCHEMAS
@@ -96,30 +96,35 @@ def quarantined_orders(spark: SparkSession, target: str) -> DataFrame:
 
 
 REVIEW_COLUMNS = SCHEMAS["shop_order_reviews"].names
+_STORED_AT = "stored_at"  # a review's place in the table, kept in the log
 
 
-def keep_first_reviews(reviews_stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Store the first complete row of each review id, once.
+def store_first_reviews(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Append the first complete row of each review id in ``batch`` that isn't stored yet.
 
-    Within a batch "first" is the stored order of the table, as for the whole table; an id that an
-    earlier batch has stored is not stored again. Only the stored ids are read for that.
+    "First" is the stored order of the table. Where files arrive in another order, a batch may bring
+    a row that comes before the stored one: it is appended too, and readers see it instead. Only the
+    ids and places of stored rows are read for that. A repeated batch writes the same rows again.
     """
+    log = f"{target}/reviews_log"
+    firsts = keep_first_review(batch.select(*REVIEW_COLUMNS, ROW_ORDER, F.col(ROW_ORDER).alias(_STORED_AT)))
+    stored = read_log(batch.sparkSession, log, firsts.schema).where(F.col(BATCH) < batch_id)
+    earlier = stored.select(F.col("review_id").alias("_id"), F.col(_STORED_AT).alias("_at"))
+    known = F.col("review_id").eqNullSafe(F.col("_id")) & (F.col("_at") <= F.col(_STORED_AT))
+    write_batch(firsts.join(earlier, known, "left_anti"), log, batch_id)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log = f"{target}/reviews_log"
-        stored = read_log(batch.sparkSession, log, SCHEMAS["shop_order_reviews"])
-        earlier = stored.where(F.col(BATCH) < batch_id).select(F.col("review_id").alias("_stored_id"))
-        firsts = keep_first_review(batch.select(*REVIEW_COLUMNS, ROW_ORDER))
-        new = firsts.join(earlier, F.col("review_id").eqNullSafe(F.col("_stored_id")), "left_anti")
-        write_batch(new, log, batch_id)
 
-    run_until_caught_up(reviews_stream, handle, checkpoint)
+def keep_first_reviews(reviews_stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Keep the first complete row of each review id, in batches of any size and order."""
+    run_until_caught_up(reviews_stream, lambda batch, n: store_first_reviews(batch, n, target), checkpoint)
 
 
 def kept_reviews(spark: SparkSession, target: str) -> DataFrame:
     """One row per review id: its first complete row."""
-    log = read_log(spark, f"{target}/reviews_log", SCHEMAS["shop_order_reviews"])
-    return log.select(*REVIEW_COLUMNS)
+    place = StructType([StructField("file", StringType()), StructField("row", LongType())])
+    schema = StructType([*SCHEMAS["shop_order_reviews"].fields, StructField(_STORED_AT, place)])
+    log = read_log(spark, f"{target}/reviews_log", schema)
+    return keep_first(log.select(*REVIEW_COLUMNS, _STORED_AT), ["review_id"], _STORED_AT).select(*REVIEW_COLUMNS)
 
 
 MONTHLY_REVENUE = StructType(

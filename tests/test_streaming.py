@@ -112,16 +112,22 @@ def test_review_keep_first_across_batches_and_restart(spark, odd):
     assert normalize(got.collect()) == normalize(want.collect())
 
 
+def test_first_review_wins_when_files_arrive_in_another_order(spark, odd):
+    folder = _split(spark, odd, REVIEWS, 3)
+    for i in (2, 0, 1):
+        _publish(spark, folder, i, REVIEWS)
+    streams.keep_first_reviews(_stream(spark, folder, REVIEWS), f"{folder}/out", f"{folder}/ck")
+    want = jobs.keep_first_review(spark, odd)
+    assert normalize(streams.kept_reviews(spark, f"{folder}/out").collect()) == normalize(want.collect())
+
+
 def test_replayed_batch_is_not_applied_twice(spark, sf01):
     folder = _split(spark, sf01, REVIEWS, 2)
     target = f"{folder}/out"
     batch = read_table(spark, sf01, REVIEWS, ordered=True)
     # Drive the handler directly with the same batch twice, as a retry after a failure would.
-    from marketlens.operators.cleaning import drop_incomplete, keep_first
-
     for _ in range(2):
-        firsts = keep_first(drop_incomplete(batch), ["review_id"])
-        common.write_batch(firsts, f"{target}/reviews_log", 0)
+        streams.store_first_reviews(batch, 0, target)
     assert streams.kept_reviews(spark, target).count() == jobs.keep_first_review(spark, sf01).count()
 
 
