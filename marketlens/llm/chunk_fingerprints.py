@@ -24,7 +24,9 @@ SHORTEST, USUAL, LONGEST = 16, 40, 128  # chunk lengths in bytes
 _BEFORE_USUAL, _AFTER_USUAL = 7, 4  # bits of the hash that must be clear
 _HASHED_BYTES = 32
 _BLOCK_CHARS = 2_000_000
-_RANGES = 1000  # stretches of ids that are put in order on their own
+# Stretches of ids that are put in order on their own: at least so many, and more for larger tables.
+_RANGES = 1000
+_ROWS_A_RANGE = 500_000
 
 # A number for each byte; the last one, for the gaps between texts, adds nothing to the hash.
 _GEAR = np.append(np.random.default_rng(20).integers(1, 1 << 32, 256, dtype=np.uint32), np.uint32(0))
@@ -92,7 +94,8 @@ def _followed(docs: DataFrame) -> DataFrame:
     come last; rows that repeat an id are in an order fixed by their text.
     """
     spark = docs.sparkSession
-    points = docs.agg(F.percentile_approx("doc_id", [i / _RANGES for i in range(1, _RANGES)], 10_000)).first()[0]
+    ranges = max(_RANGES, docs.count() // _ROWS_A_RANGE)
+    points = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
     edges = [-float("inf"), *sorted({float(p) for p in points or [0]}), float("inf")]
     as_number = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
         {"key": text_key(), "number": F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))}
