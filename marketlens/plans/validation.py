@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.states import is_state_code
@@ -61,45 +61,54 @@ def beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
     return joined.where(F.col(ROW_ORDER) != F.col("_first")).select(*df.columns)
 
 
-def failing_rows(t: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
-    """The failing rows of each check. Reviews and geolocation must carry ROW_ORDER."""
-    orders, customers = t[ORDERS], t[CUSTOMERS]
-    reviews, geo = t[REVIEWS], t[GEOLOCATION]
-    known_orders = orders.select("order_id")
+def _reported(rows: DataFrame, table: str, check: Column) -> DataFrame:
+    """``rows`` as quarantined: table and check names and the row as JSON. ``check`` may give several."""
+    return rows.select(
+        F.lit(table).alias("table_name"),
+        check.alias("check_name"),
+        F.to_json(F.struct(*[F.col(c) for c in data_columns(rows)])).alias("row"),
+    )
+
+
+def failing_rows(t: dict[str, DataFrame]) -> list[DataFrame]:
+    """The failing rows of all checks. Reviews and geolocation must carry ROW_ORDER.
+
+    Checks that need only the row itself share one scan of their table.
+    """
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
-    return {
-        (ORDERS, "bad_purchase_time"): orders.where(~is_valid_time("order_purchase_timestamp")),
-        (ORDERS, "no_status"): orders.where(F.col("order_status").isNull()),
-        (ORDERS, "unknown_customer"): orders.join(
-            customers.select("customer_id"), "customer_id", "left_anti"
-        ),
+    row_checks = {
+        ORDERS: {
+            "bad_purchase_time": ~is_valid_time("order_purchase_timestamp"),
+            "no_status": F.col("order_status").isNull(),
+        },
+        REVIEWS: {"incomplete": F.col("review_score").isNull() | F.col("order_id").isNull()},
+        CUSTOMERS: {
+            "no_person": F.col("customer_unique_id").isNull(),
+            "bad_state": ~is_state_code("customer_state"),
+        },
+        GEOLOCATION: {"off_map": ~lat.between(*LAT_RANGE) | ~lng.between(*LNG_RANGE)},
+    }
+    known_orders, known_customers = t[ORDERS].select("order_id"), t[CUSTOMERS].select("customer_id")
+    wider_checks = {
+        (ORDERS, "unknown_customer"): t[ORDERS].join(known_customers, "customer_id", "left_anti"),
         (ITEMS, "unknown_order"): t[ITEMS].join(known_orders, "order_id", "left_anti"),
         (PAYMENTS, "unknown_order"): t[PAYMENTS].join(known_orders, "order_id", "left_anti"),
-        (REVIEWS, "incomplete"): reviews.where(
-            F.col("review_score").isNull() | F.col("order_id").isNull()
-        ),
-        (REVIEWS, "repeated_id"): beyond_first(reviews, ["review_id"]),
-        (CUSTOMERS, "no_person"): customers.where(F.col("customer_unique_id").isNull()),
-        (CUSTOMERS, "bad_state"): customers.where(~is_state_code("customer_state")),
-        (GEOLOCATION, "repeated_row"): beyond_first(geo, data_columns(geo)),
-        (GEOLOCATION, "off_map"): geo.where(
-            ~lat.between(*LAT_RANGE) | ~lng.between(*LNG_RANGE)
-        ),
+        (REVIEWS, "repeated_id"): beyond_first(t[REVIEWS], ["review_id"]),
+        (GEOLOCATION, "repeated_row"): beyond_first(t[GEOLOCATION], data_columns(t[GEOLOCATION])),
+    }
+    failed = {
+        table: F.explode(F.array_compact(F.array(*[F.when(bad, F.lit(check)) for check, bad in checks.items()])))
+        for table, checks in row_checks.items()
     }
+    return [_reported(t[table], table, checks) for table, checks in failed.items()] + [
+        _reported(rows, table, F.lit(check)) for (table, check), rows in wider_checks.items()
+    ]
 
 
 def raw_table_validation(spark: SparkSession, t: dict[str, DataFrame], target: str) -> DataFrame:
     """Store the quarantine (``table_name, check_name, row``) and the report
     (``table_name, check_name, failing_rows``) in ``target``; return the report read back."""
-    parts = [
-        rows.select(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.to_json(F.struct(*[F.col(c) for c in data_columns(rows)])).alias("row"),
-        )
-        for (table, check), rows in failing_rows(t).items()
-    ]
-    write_table(reduce(lambda a, b: a.unionByName(b), parts), target, "quarantine")
+    write_table(reduce(lambda a, b: a.unionByName(b), failing_rows(t)), target, "quarantine")
     quarantine = spark.read.parquet(f"{target.rstrip('/')}/quarantine")
     zeros = spark.createDataFrame(
         [(a, b, 0) for a, b in CHECKS], "table_name string, check_name string, failing_rows long"
