@@ -6,9 +6,9 @@ windows. The passes go from coarse to fine:
 1. Suffixes are dealt out by a digit that depends on their 50 bytes alone: the smallest hash among
    the 8-byte strings inside. Neighbouring suffixes mostly share it, so they travel as one fragment
    of text, and equal suffixes meet wherever they come from.
-2. Each task orders the suffixes of a part by a 64-bit digit of all 50 bytes; those alone with
-   their digit are done.
-3. The rest are ordered by the 50 bytes themselves, eight at a time, until a group is equal.
+2. Each task orders the suffixes of a part by their first eight bytes; those that are alone with
+   them are done.
+3. The rest are ordered by the next eight bytes within their group, and so on through all 50.
 
 A fragment that occurs in many documents of one block of text is sent once, with the smallest id;
 the block already knows the answer for the others. So a passage that most documents share does not
@@ -17,7 +17,6 @@ gather in one task.
 
 from __future__ import annotations
 
-import hashlib
 import pickle
 from collections.abc import Iterator
 
@@ -149,15 +148,16 @@ def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[bytes, int,
 
 def _equal_groups(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes (places ``at`` of ``data``) that equal another one through 50 bytes, ordered,
-    and whether each begins a group."""
+    and whether each begins a group.
+
+    Every pass orders by the next eight bytes within the groups of the passes before, and drops
+    suffixes that are alone by then.
+    """
     words = _words(data)
-    bits = np.uint64(max(int(len(at)).bit_length(), 1))
-    low = (np.uint64(1) << bits) - np.uint64(1)
-    # One sort of the digit with the row number in its low bits.
-    ranked = np.sort((_digit(words, at) & ~low) | np.arange(len(at), dtype=np.uint64))
-    rows = (ranked & low).astype(np.int64)
-    head = np.r_[True, (ranked[1:] ^ ranked[:-1]) > low][: len(rows)]
-    for i in _WORDS:
+    first = words[at]
+    rows = np.argsort(first)
+    head = np.r_[True, np.diff(first[rows]) != 0][: len(rows)]
+    for i in _WORDS[1:]:
         alone = head & np.r_[head[1:], True][: len(rows)]
         rows, head = rows[~alone], head[~alone]
         digit = words[at[rows] + i]
@@ -238,42 +238,44 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """What is left of each text, as a digest, when its spans are cut out."""
+    """What is left of each text, as bytes, when its spans are cut out."""
     rows = []
     for text, cuts in zip(texts, spans):
-        whole, kept, removed, runs, at = text.encode(), hashlib.sha256(), 0, 0, 0
+        whole, kept, removed, runs, at = text.encode(), [], 0, 0, 0
         for cut in np.sort(cuts).tolist() if cuts is not None else ():
             start, end = cut >> 32, cut & 0xFFFFFFFF
             if start > at or not runs:
-                kept.update(whole[at:start])
+                kept.append(whole[at:start])
                 runs += 1
                 at = start
             removed += max(end - at, 0)
             at = max(at, end)
-        kept.update(whole[at:])
-        rows.append((removed, runs, kept.hexdigest()))
-    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256"])
+        kept.append(whole[at:])
+        rows.append((removed, runs, b"".join(kept)))
+    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """What stays of each document without the strings of 50 bytes that earlier ones have.
 
-    Returns ``doc_id, n_bytes, n_removed, n_spans`` (removed runs) and ``kept_sha256``, one row per
-    row of ``docs``. Texts are judged as given, not as others leave them. A null text is empty;
-    rows that share an id don't remove each other's text; a row without an id comes after all others.
+    Returns ``doc_id, n_bytes, n_removed, n_spans`` (removed runs) and ``kept``, the bytes that stay,
+    one row per row of ``docs``. A cut can fall inside a character, so ``kept`` is binary. Texts are
+    judged as given, not as others leave them. A null text is empty; rows that share an id don't
+    remove each other's text; a row without an id comes after all others.
     """
     spans = stored(repeated_spans(docs), "repeated_spans")
     cuts = spans.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(F.collect_list("span").alias("spans"))
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    without = F.pandas_udf(_without, "n_removed long, n_spans long, kept_sha256 string")
+    without = F.pandas_udf(_without, "n_removed long, n_spans long, kept binary")
     on = (F.coalesce(whole["doc_id"], F.lit(_NO_ID)) == cuts["_id"]) & (F.crc32(whole["text"]) == cuts["_tag"])
     return (
         whole.join(cuts, on, "left")
-        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), without("text", "spans").alias("kept"))
-        .select("doc_id", "n_bytes", "kept.*")
+        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), without("text", "spans").alias("left"))
+        .select("doc_id", "n_bytes", "left.*")
     )
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text of every document that repeats 50 bytes or more of an earlier document."""
-    return remove_repeats(read_table(spark, data_dir, "documents"))
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,6 +1,5 @@
 """Deduplication operators against brute force on small made-up texts, odd rows included."""
 
-import hashlib
 import random
 import re
 
@@ -51,8 +50,8 @@ def test_repeated_bytes_match_brute_force(spark, texts):
                 gone[at : at + 50] = True
         runs = int((np.diff(np.r_[False, gone].astype(int)) == 1).sum())
         kept = bytes(b for b, g in zip(data, gone) if not g)
-        want.append((i, len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
-    got = [tuple(r) for r in suffix_dedup.remove_repeats(documents(spark, texts)).collect()]
+        want.append((i, len(data), int(gone.sum()), runs, kept))
+    got = [(*r[:4], bytes(r.kept)) for r in suffix_dedup.remove_repeats(documents(spark, texts)).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
