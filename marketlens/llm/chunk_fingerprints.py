@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import read_table, text_key
 
-SHORTEST, USUAL, LONGEST = 16, 40, 128  # chunk lengths in bytes
-_BEFORE_USUAL, _AFTER_USUAL = 7, 4  # bits of the hash that must be clear
+SHORTEST, USUAL, LONGEST = 8, 24, 64  # chunk lengths in bytes
+_BEFORE_USUAL, _AFTER_USUAL = 6, 3  # bits of the hash that must be clear
 _HASHED_BYTES = 32
 _BLOCK_CHARS = 2_000_000
 # Stretches of ids that are put in order on their own: at least so many, and more for larger tables.
@@ -86,6 +86,35 @@ def as_text(chunks: set[int]) -> str:
     return "".join([f"{c:010x}" for c in sorted(chunks)])
 
 
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, chunks`` of every row of ``docs``: the distinct chunks of its text, ascending,
+    each a 32-bit digest followed by eight bits of length less 1. A null or empty text has no chunks."""
+
+    @F.pandas_udf("array<long>")
+    def chunks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            blocks = texts.groupby(texts.str.len().cumsum() // _BLOCK_CHARS)
+            yield pd.Series([sorted(c) for _, block in blocks for c in chunk_sets([t.encode() for t in block])])
+
+    return docs.select("doc_id", text_key().alias("text_key"), chunks(F.coalesce("text", F.lit(""))).alias("chunks"))
+
+
+def compare_pairs(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+    """``pairs`` (``doc_id, other_id``) with the likeness of the two documents' fingerprints.
+
+    ``prints`` comes from :func:`fingerprints`. ``likeness`` is the length of shared chunks as part of
+    the shorter set's length, so a text inside a longer one comes near 1; two empty texts have 1. An id
+    that several rows of ``prints`` share gives a row for each; pairs with an unknown id are left out.
+    """
+    length = lambda chunks: F.aggregate(chunks, F.lit(0).cast("long"), lambda total, c: total + c.bitwiseAND(255) + 1)
+    one = prints.select("doc_id", F.col("chunks").alias("_one"))
+    other = prints.select(F.col("doc_id").alias("other_id"), F.col("chunks").alias("_other"))
+    shared, shorter = length(F.array_intersect("_one", "_other")), F.least(length(F.col("_one")), length(F.col("_other")))
+    both_empty = (F.size("_one") == 0) & (F.size("_other") == 0)
+    alike = F.when(shorter > 0, shared / shorter).otherwise(both_empty.cast("double"))
+    return pairs.join(one, "doc_id").join(other, "other_id").withColumn("likeness", alike).select(*pairs.columns, "likeness")
+
+
 def _followed(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id, text``) in partitions sorted by descending id, where each stretch of ids
     ends in a copy (``guest``) of the row that follows it; after the last row comes the first.

@@ -67,6 +67,18 @@ def test_fingerprints_of_edited_texts(spark, docs):
     assert chunk_fingerprints.fingerprint_edits(docs.where("false")).count() == 0
 
 
+def test_containment_of_chosen_pairs(spark):
+    rng = random.Random(6)
+    whole = prose(rng, "aa", 800)
+    texts = [(1, whole), (2, "new words " + whole[500:2500]), (3, prose(rng, "bb", 500)), (4, None), (5, "")]
+    prints = chunk_fingerprints.fingerprints(spark.createDataFrame([(*t, 0) for t in texts], "doc_id long, text string, chunks int"))
+    pairs = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (1, 3), (1, 4), (4, 5), (1, 99)], "doc_id long, other_id long")
+    got = {(r.doc_id, r.other_id): r.likeness for r in chunk_fingerprints.compare_pairs(pairs, prints).collect()}
+    sets = dict(zip([n for n, _ in texts], chunk_fingerprints.chunk_sets([(t or "").encode() for _, t in texts])))
+    assert got == {(a, b): pytest.approx(chunk_fingerprints.likeness(sets[a], sets[b])) for a, b in got} and len(got) == 6
+    assert got[1, 2] == got[2, 1] > 0.9 and got[1, 3] < 0.1 and got[4, 5] == 1 and got[1, 4] == 0
+
+
 def test_chunks_survive_an_insertion():
     text = prose(random.Random(2), "aa", 3000).encode()
     before, after = chunk_fingerprints.chunk_sets([text, b"a few new words " + text])
