@@ -21,6 +21,7 @@ from marketlens.llm.common import WORD, attach, read_table, stored, text_key
 BLOCK_TOKENS = 256  # longest block
 MIN_BLOCKS = 128  # a small source gets shorter blocks, so that rounding stays under 1 %
 MAX_PASSES = 3  # times a source may be repeated
+_SPACED_WORD = r"[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"  # as written in a SQL string
 _PHI = 0.6180339887498949  # golden ratio less 1
 _GRID = 4096  # cells of the line from 0 to 1, to find a point's source by an equality join
 _SLOTS_A_BUCKET = 1 << 14
@@ -109,22 +110,14 @@ def schedule(spark: SparkSession, plan: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """Per document, how many of its tokens the mix takes.
-
-    Returns ``doc_id, text_key, source, size, source_size, target, taken``, one row per row of
-    ``docs``. ``size`` counts the runs of other than ASCII white space; a null or empty text has
-    size 0 and is never taken. A null source is a source of its own, after the others. Rows that
-    repeat an id are separate rows of their source. No document is taken more than three times.
-    """
-    spark = docs.sparkSession
+def _laid_out(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The plan of each source, and the rows of ``docs`` with the token of its source at which each starts."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", "source", size.alias("size"), text_key().alias("text_key")), "mix_sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes), "mix_targets")
     plan = stored(_with_blocks(targets), "mix_plan")
 
-    times = schedule(spark, plan).groupBy("source_no", "block_no").agg(F.count(F.lit(1)).alias("times"))
     named = targets.withColumnRenamed("source", "_source")
     order = F.xxhash64("doc_id", F.lit("mix"))
     placed = (
@@ -140,8 +133,23 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         .withColumn("start", F.col("before") + F.col("local"))
         .join(plan.select("source_no", "block"), "source_no", "left")
     )
-    last = F.expr("(start + size - 1) div block")
-    touched = F.when(F.col("size") > 0, F.sequence(F.expr("start div block"), last))
+    return plan, ends
+
+
+_BLOCKS_OF_DOCUMENT = "sequence(start div block, (start + size - 1) div block)"
+
+
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """Per document, how many of its tokens the mix takes.
+
+    Returns ``doc_id, text_key, source, size, source_size, target, taken``, one row per row of
+    ``docs``. ``size`` counts the runs of other than ASCII white space; a null or empty text has
+    size 0 and is never taken. A null source is a source of its own, after the others. Rows that
+    repeat an id are separate rows of their source. No document is taken more than three times.
+    """
+    plan, ends = _laid_out(docs)
+    times = schedule(docs.sparkSession, plan).groupBy("source_no", "block_no").agg(F.count(F.lit(1)).alias("times"))
+    touched = F.when(F.col("size") > 0, F.expr(_BLOCKS_OF_DOCUMENT))
     pieces = ends.withColumn("block_no", F.explode_outer(touched))
     shared = F.least(F.col("start") + F.col("size"), (F.col("block_no") + 1) * F.col("block")) - F.greatest(
         F.col("start"), F.col("block_no") * F.col("block")
@@ -161,6 +169,33 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     return attach(docs, taken, ["taken"]).where("taken > 0")
 
 
+def mixed_text(docs: DataFrame) -> DataFrame:
+    """The mix itself: the text of every scheduled block, to be read by ``slot`` and then ``place``.
+
+    Returns ``slot, place, doc_id, source, text``, one row for each stretch of a document in a slot;
+    ``place`` is the token of the block at which the stretch starts. Words keep the white space before
+    them, so the stretches of a document add up to its text but for white space at its end.
+    """
+    plan, ends = _laid_out(docs)
+    texts = docs.select(F.col("doc_id").alias("_id"), text_key().alias("_key"), "text").dropDuplicates(["_id", "_key"])
+    # The outer array holds all words of the text, which are found once and not again for each block.
+    stretches = F.expr(
+        f"""flatten(transform(array(regexp_extract_all(text, '{_SPACED_WORD}', 0)), words ->
+            transform({_BLOCKS_OF_DOCUMENT}, b -> struct(
+                b AS block_no,
+                greatest(start - b * block, 0L) AS place,
+                array_join(slice(words, int(greatest(b * block - start, 0L)) + 1,
+                    int(least(start + size, (b + 1) * block) - greatest(start, b * block))), '') AS text))))"""
+    )
+    read = (
+        ends.where("size > 0")
+        .join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+        .select("doc_id", "source", "source_no", F.explode(stretches).alias("stretch"))
+        .select("doc_id", "source", "source_no", "stretch.*")
+    )
+    return schedule(docs.sparkSession, plan).join(read, ["source_no", "block_no"]).select("slot", "place", "doc_id", "source", "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens taken from each document when all documents are mixed to the target weights."""
     return mix_sources(read_table(spark, data_dir, "documents")).drop("text_key")

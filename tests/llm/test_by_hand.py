@@ -4,6 +4,7 @@ All texts are made up.
 """
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -106,6 +107,27 @@ def test_mix_follows_the_schedule(spark, monkeypatch):
     assert all(math.isclose(r.target, targets[r.source], abs_tol=1e-6) for r in got)
 
 
+def test_mixed_text_gives_the_words_that_documents_are_counted_with(spark):
+    rng = random.Random(4)
+    # Made-up numbered words with white space of several kinds.
+    text = lambda n: "".join(rng.choice([" ", "\n", " \t"]) + f"{n}.{i}" for i in range(rng.randint(0, 900)))
+    rows = [(n, rng.choice(["hot", "hot", "b", None]), text(n)) for n in range(60)] + [(70, "b", None), (71, "b", "  "), (1, "b", "one id, two texts")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, source string, text string")
+    taken, words, slots = {}, {}, {}
+    for r in source_mixing.mix_sources(docs).collect():
+        taken[r.doc_id] = taken.get(r.doc_id, 0) + r.taken
+    for r in source_mixing.mixed_text(docs).collect():
+        found = r.text.split()
+        words.setdefault(r.doc_id, []).extend(found)
+        slots.setdefault(r.slot, []).append((r.place, len(found), r.source))
+        assert any(r.text in (t or "") for n, _, t in rows if n == r.doc_id)
+    assert {n: len(w) for n, w in words.items()} == {n: t for n, t in taken.items() if t}
+    for stretches in slots.values():  # a slot is read without a gap, from one source
+        ends = [0, *itertools.accumulate(length for _, length, _ in sorted(stretches, key=lambda s: s[0]))]
+        assert [place for place, *_ in sorted(stretches, key=lambda s: s[0])] == ends[:-1]
+        assert len({source for *_, source in stretches}) == 1
+
+
 def _cuts_by_hand(text):
     """Ends of the chunks of one text, looking at one byte at a time."""
     c, ends, start = chunk_fingerprints, [], 0
@@ -113,7 +135,7 @@ def _cuts_by_hand(text):
         length = end - start
         window = text[max(0, end - 32) : end]
         value = sum(int(c._GEAR[b]) << age for age, b in enumerate(reversed(window))) % (1 << 32)
-        bits = 7 if length < c.USUAL else 4
+        bits = c._BEFORE_USUAL if length < c.USUAL else c._AFTER_USUAL
         if end == len(text) or length == c.LONGEST or (length >= c.SHORTEST and value >> (32 - bits) == 0):
             ends.append(end)
             start = end
