@@ -151,21 +151,30 @@ def _equal_groups(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     and whether each begins a group.
 
     Every pass orders by the next eight bytes within the groups of the passes before, and drops
-    suffixes that are alone by then.
+    suffixes that are alone by then. Groups that still agree stay as they are.
     """
-    words = _words(data)
-    first = words[at]
-    rows = np.argsort(first)
-    head = np.r_[True, np.diff(first[rows]) != 0][: len(rows)]
+    words = _words(data).astype(np.uint64)
+    digit = words[at]
+    rows = np.argsort(digit)
+    digit = digit[rows]
+    head = np.r_[True, digit[1:] != digit[:-1]][: len(rows)]
     for i in _WORDS[1:]:
         alone = head & np.r_[head[1:], True][: len(rows)]
         rows, head = rows[~alone], head[~alone]
         digit = words[at[rows] + i]
-        if np.any((digit[1:] != digit[:-1]) & ~head[1:]):
+        splits = np.flatnonzero((digit[1:] != digit[:-1]) & ~head[1:])
+        if len(splits):
             group = np.cumsum(head)
-            order = np.lexsort((digit, group))
-            rows, digit, group = rows[order], digit[order], group[order]
-            head = np.r_[True, (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])]
+            split = np.zeros(group[-1] + 1, bool)
+            split[group[splits]] = True
+            some = np.flatnonzero(split[group])
+            # Group and rank of the digit in one number sort faster than the two apart.
+            by_digit = np.argsort(digit[some])
+            rank = np.empty(len(some), np.int64)
+            rank[by_digit] = np.arange(len(some))
+            order = some[by_digit[np.sort(group[some] << 32 | rank) & 0xFFFFFFFF]]
+            rows[some], digit[some] = rows[order], digit[order]
+            head[1:] |= digit[1:] != digit[:-1]
     alone = head & np.r_[head[1:], True][: len(rows)]
     return rows[~alone], head[~alone]
 
