@@ -12,7 +12,7 @@ windows. The passes go from coarse to fine:
 
 A fragment that occurs in many documents of one block of text is sent once, with the smallest id;
 the block already knows the answer for the others. So a passage that most documents share does not
-gather in one task.
+gather in one task, and where fragments of all blocks meet, equal ones are again ordered once.
 """
 
 from __future__ import annotations
@@ -87,6 +87,20 @@ def _taken(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return data[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
+def _settled(data: np.ndarray, start: np.ndarray, count: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The fragments that equal one of a smaller id, which then stands for them."""
+    # A fragment is shorter than two windows, so its first and its last one cover it.
+    words, last = _words(data), start + count - 1
+    order = np.lexsort((ids, _digit(words, last), _digit(words, start)))
+    a, b = order[:-1], order[1:]
+    same = count[a] == count[b]
+    for i in _WORDS:
+        same &= (words[start[a] + i] == words[start[b] + i]) & (words[last[a] + i] == words[last[b] + i])
+    head = np.r_[True, ~same]
+    smallest = ids[order][np.flatnonzero(head)[np.cumsum(head) - 1]]
+    return order[ids[order] > smallest]
+
+
 def _deal(texts: list[bytes], offsets: list[int], ids: np.ndarray, tags: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
     """The fragments of a block of texts by bucket, and the spans that the block itself settles."""
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -98,17 +112,7 @@ def _deal(texts: list[bytes], offsets: list[int], ids: np.ndarray, tags: np.ndar
     owner = np.searchsorted(begins + sizes, start, side="right")
     place = start - begins[owner] + np.array(offsets, np.int64)[owner]
 
-    # Equal fragments: only the document with the smallest id stands for them.
-    words = _words(data)
-    last = start + count - 1
-    order = np.lexsort((ids[owner], _digit(words, last), _digit(words, start)))
-    a, b = order[:-1], order[1:]
-    same = count[a] == count[b]
-    for i in _WORDS:
-        same &= (words[start[a] + i] == words[start[b] + i]) & (words[last[a] + i] == words[last[b] + i])
-    head = np.r_[True, ~same]
-    smallest = ids[owner[order]][np.flatnonzero(head)[np.cumsum(head) - 1]]
-    settled = order[ids[owner[order]] > smallest]
+    settled = _settled(data, start, count, ids[owner])
     if len(settled):
         of = owner[settled]
         yield int(core[0] % np.uint64(buckets)), _pack(ids[of], tags[of], place[settled], place[settled] + count[settled] + DEPTH - 1)
@@ -153,15 +157,15 @@ def _equal_groups(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     Every pass orders by the next eight bytes within the groups of the passes before, and drops
     suffixes that are alone by then. Groups that still agree stay as they are.
     """
-    words = _words(data).astype(np.uint64)
-    digit = words[at]
+    words = _words(data)
+    digit = words[at].astype(np.uint64)
     rows = np.argsort(digit)
     digit = digit[rows]
     head = np.r_[True, digit[1:] != digit[:-1]][: len(rows)]
     for i in _WORDS[1:]:
         alone = head & np.r_[head[1:], True][: len(rows)]
         rows, head = rows[~alone], head[~alone]
-        digit = words[at[rows] + i]
+        digit = words[at[rows] + i].astype(np.uint64)
         splits = np.flatnonzero((digit[1:] != digit[:-1]) & ~head[1:])
         if len(splits):
             group = np.cumsum(head)
@@ -184,18 +188,25 @@ def _repeats(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     ids, tags, place, count, body = (np.concatenate(x) for x in zip(*parts))
     lengths = count + DEPTH - 1
     begins = np.cumsum(lengths) - lengths
+    if not len(count):
+        return _spans(ids, tags, place, place)
+    # Blocks of text each send a common passage once; here one of them stands for all.
+    settled = _settled(body, begins, count, ids)
+    whole = _spans(ids[settled], tags[settled], place[settled], place[settled] + lengths[settled])
+    ids, tags, place, count, begins = (np.delete(x, settled) for x in (ids, tags, place, count, begins))
     window = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     owner = np.repeat(np.arange(len(count)), count)
     rows, head = _equal_groups(body, begins[owner] + window)
     if not len(rows):
-        return _spans(ids[:0], tags[:0], place[:0], place[:0])
+        return whole
     of = ids[owner[rows]]
     smallest = np.minimum.reduceat(of, np.flatnonzero(head))[np.cumsum(head) - 1]
     later = np.sort(rows[of > smallest])
     # Neighbouring windows of a fragment make one span.
     new = np.flatnonzero(np.r_[True, (np.diff(later) > 1) | (np.diff(owner[later]) > 0)][: len(later)])
     first, last = later[new], later[np.append(new[1:], len(later))[: len(new)] - 1]
-    return _spans(ids[owner[first]], tags[owner[first]], place[owner[first]] + window[first], place[owner[last]] + window[last] + DEPTH)
+    found = _spans(ids[owner[first]], tags[owner[first]], place[owner[first]] + window[first], place[owner[last]] + window[last] + DEPTH)
+    return pd.concat([whole, found])
 
 
 def _spans(ids: np.ndarray, tags: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
