@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
+from marketlens.functions.keys import computed_keys
 from marketlens.functions.times import parse_time
 from marketlens.sources.store import read_stored, write_tables
 from marketlens.sources.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
@@ -39,11 +40,13 @@ def erase_inactive_people(tables: dict[str, DataFrame], target: str, cutoff: str
     All other rows stay as they are. Nothing about those erased is stored. Returns ``table_name,
     rows_kept, rows_erased``.
     """
-    records = inactive_records(tables[CUSTOMERS], tables[ORDERS], cutoff)
-    placed = tables[ORDERS].join(records, "customer_id", "left_semi").select("order_id")
-    gone = {CUSTOMERS: (records, "customer_id"), ORDERS: (records, "customer_id")} | {n: (placed, "order_id") for n in (ITEMS, PAYMENTS, REVIEWS)}
-    kept = {n: tables[n].join(ids, key, "left_anti").select(*tables[n].columns) for n, (ids, key) in gone.items()}
-    write_tables(kept, target)
+    with (
+        computed_keys(inactive_records(tables[CUSTOMERS], tables[ORDERS], cutoff)) as records,
+        computed_keys(tables[ORDERS].join(records, "customer_id", "left_semi").select("order_id")) as placed,
+    ):
+        gone = {CUSTOMERS: (records, "customer_id"), ORDERS: (records, "customer_id")} | {n: (placed, "order_id") for n in (ITEMS, PAYMENTS, REVIEWS)}
+        kept = {n: tables[n].join(ids, key, "left_anti").select(*tables[n].columns) for n, (ids, key) in gone.items()}
+        write_tables(kept, target)
     spark = tables[CUSTOMERS].sparkSession
     counts = [
         read_stored(spark, target, n).select(F.lit(1).alias("kept")).unionByName(tables[n].select(F.lit(0).alias("kept"))).agg(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.functions import keys
 from marketlens.operators import facts, planning
 from marketlens.plans import erasure
 from marketlens.sources.store import read_stored_tables
@@ -63,6 +64,23 @@ def test_erasing_twice_erases_nothing_more(spark, sf01, tmp_path):
     assert normalize(again) == normalize([(r.table_name, r.rows_kept, 0) for r in once])
 
 
+def test_tables_are_not_shuffled_to_erase_few_people(spark, sf01, tmp_path, monkeypatch):
+    plans, write = {}, erasure.write_tables
+
+    def planned(frames, target):
+        plans.update({n: df._jdf.queryExecution().executedPlan().toString() for n, df in frames.items()})
+        write(frames, target)
+
+    monkeypatch.setattr(erasure, "write_tables", planned)
+    tables = load_tables(spark, sf01, names=erasure.PERSONAL_TABLES)
+    few = erasure.erase_inactive_people(tables, f"{tmp_path}/few", "2018-01-01 00:00:00").collect()
+    # What stands before the kept ids is the way of the table's own rows.
+    assert [n for n, plan in plans.items() if "hashpartitioning" in plan.split("InMemoryTableScan")[0]] == []
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 0)
+    many = erasure.erase_inactive_people(tables, f"{tmp_path}/many", "2018-01-01 00:00:00").collect()
+    assert normalize(few) == normalize(many)
+
+
 def test_one_unreadable_order_keeps_its_person(spark):
     c = customers_of(spark, [("c1", "u", "z"), ("c2", "u", "z"), ("c3", "v", "z"), ("c4", "w", "z"), ("c5", None, "z")])
     o = orders_of(spark, [("o1", "c1", "delivered", "2016-01-01 00:00:00"), ("o2", "c2", "delivered", "x"), ("o3", "c3", None, "2016-12-31 23:59:59"), ("o5", "c5", None, "2016-01-01 00:00:00")])
