@@ -2,6 +2,9 @@
 and far-off coordinates. Failing rows go to a quarantine table with the table and check names
 and the row as JSON; the report counts them per check, zeros included.
 
+Broken references and repeated ids are looked for among the keys alone. Whole rows are then chosen by
+the failing keys, which are mostly few, so that tables aren't shuffled for them.
+
 "Rows beyond the first" are found by joining each row to the first stored position of its
 key, not by a window, so a key holding a large share of rows is split by adaptive execution
 instead of being sorted in one task.
@@ -14,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.keys import computed_keys
 from marketlens.functions.states import is_state_code
 from marketlens.functions.times import is_valid_time
 from marketlens.sources.store import write_table
@@ -70,8 +74,32 @@ def _reported(rows: DataFrame, table: str, check: Column) -> DataFrame:
     )
 
 
-def failing_rows(t: dict[str, DataFrame]) -> list[DataFrame]:
-    """The failing rows of all checks. Reviews and geolocation must carry ROW_ORDER.
+# The column that the checks of references and repeated ids look at.
+KEY_CHECKS = {
+    (ORDERS, "unknown_customer"): "customer_id",
+    (ITEMS, "unknown_order"): "order_id",
+    (PAYMENTS, "unknown_order"): "order_id",
+    (REVIEWS, "repeated_id"): "review_id",
+}
+
+
+def failing_keys(t: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, key`` of each key that is unknown or, in reviews, repeated; NULL is a key too."""
+    known = {"unknown_customer": t[CUSTOMERS], "unknown_order": t[ORDERS]}
+    found = []
+    for (table, check), key in KEY_CHECKS.items():
+        keys = t[table].select(key)
+        if check in known:
+            failing = keys.join(known[check].select(key), key, "left_anti").distinct()
+        else:
+            failing = keys.groupBy(key).count().where("count > 1")
+        found.append(failing.select(F.lit(table).alias("table_name"), F.col(key).alias("key")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def failing_rows(t: dict[str, DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """The failing rows of all checks, given the :func:`failing_keys`. Reviews and geolocation must
+    carry ROW_ORDER.
 
     Checks that need only the row itself share one scan of their table.
     """
@@ -88,12 +116,12 @@ def failing_rows(t: dict[str, DataFrame]) -> list[DataFrame]:
         },
         GEOLOCATION: {"off_map": ~lat.between(*LAT_RANGE) | ~lng.between(*LNG_RANGE)},
     }
-    known_orders, known_customers = t[ORDERS].select("order_id"), t[CUSTOMERS].select("customer_id")
-    wider_checks = {
-        (ORDERS, "unknown_customer"): t[ORDERS].join(known_customers, "customer_id", "left_anti"),
-        (ITEMS, "unknown_order"): t[ITEMS].join(known_orders, "order_id", "left_anti"),
-        (PAYMENTS, "unknown_order"): t[PAYMENTS].join(known_orders, "order_id", "left_anti"),
-        (REVIEWS, "repeated_id"): beyond_first(t[REVIEWS], ["review_id"]),
+    chosen = {
+        (table, check): t[table].join(keys.where(F.col("table_name") == table), F.col(key).eqNullSafe(F.col("key")), "left_semi")
+        for (table, check), key in KEY_CHECKS.items()
+    }
+    wider_checks = chosen | {
+        (REVIEWS, "repeated_id"): beyond_first(chosen[REVIEWS, "repeated_id"], ["review_id"]),
         (GEOLOCATION, "repeated_row"): beyond_first(t[GEOLOCATION], data_columns(t[GEOLOCATION])),
     }
     failed = {
@@ -108,7 +136,8 @@ def failing_rows(t: dict[str, DataFrame]) -> list[DataFrame]:
 def raw_table_validation(spark: SparkSession, t: dict[str, DataFrame], target: str) -> DataFrame:
     """Store the quarantine (``table_name, check_name, row``) and the report
     (``table_name, check_name, failing_rows``) in ``target``; return the report read back."""
-    write_table(reduce(lambda a, b: a.unionByName(b), failing_rows(t)), target, "quarantine")
+    with computed_keys(failing_keys(t)) as keys:
+        write_table(reduce(lambda a, b: a.unionByName(b), failing_rows(t, keys)), target, "quarantine")
     quarantine = spark.read.parquet(f"{target.rstrip('/')}/quarantine")
     zeros = spark.createDataFrame(
         [(a, b, 0) for a, b in CHECKS], "table_name string, check_name string, failing_rows long"

@@ -1,12 +1,14 @@
 """Storing jobs: exports and round trips, cleaning, state names, reports, validation, CSV."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.functions import keys
 from marketlens.plans import report, storage, validation
 from marketlens.sources import csv
 from marketlens.sources.csv import read_csv_table
@@ -14,6 +16,9 @@ from marketlens.sources.store import export_tables, read_stored
 from marketlens.sources.tables import (
     CUSTOMERS,
     GEOLOCATION,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
     REVIEWS,
     SCHEMAS,
     TABLE_NAMES,
@@ -21,6 +26,7 @@ from marketlens.sources.tables import (
     read_table,
 )
 from tests.compare import assert_same_rows, normalize
+from tests.test_people import table
 
 CASES = [
     (jobs.clean_and_export, storage.CLEAN_AND_EXPORT_SQL),
@@ -127,6 +133,43 @@ def test_validation_quarantines_failing_rows(spark, sf01):
     assert set(q.columns) == {"table_name", "check_name", "row"}
 
 
+def test_tables_are_not_shuffled_for_few_failing_keys(spark, sf01, tmp_path, monkeypatch):
+    plans, write = {}, validation.write_table
+
+    def planned(df, target, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, target, name)
+
+    monkeypatch.setattr(validation, "write_table", planned)
+    raw = load_tables(spark, sf01, ordered=(REVIEWS, GEOLOCATION))
+    validation.raw_table_validation(spark, raw, str(tmp_path)).collect()
+    chosen = re.findall(r"Join LeftSemi, \(?(\w+)#.*strategy=broadcast", plans["quarantine"])
+    assert set(chosen) == {"customer_id", "order_id", "review_id"}
+
+
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_every_row_of_a_failing_key_is_quarantined(spark, tmp_path, monkeypatch, broadcast):
+    # Made-up rows: keys that are missing, unknown or there several times.
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", broadcast)
+    made = {
+        CUSTOMERS: (["customer_id"], [("c1",), ("c1",)]),
+        ORDERS: (["order_id", "customer_id"], [("o1", "c1"), ("o1", "c1"), ("o2", None), ("o3", "x"), ("o4", "x")]),
+        ITEMS: (["order_id", "order_item_id"], [("o1", "1"), ("o9", "1"), ("o9", "2"), (None, "1")]),
+        PAYMENTS: (["order_id"], [("o4",), ("o8",)]),
+        REVIEWS: (["review_id", "order_id"], [(None, "o1"), ("r1", "o1"), ("r2", "o1"), (None, "o2"), ("r2", "o2"), ("r2", "o3")]),
+        GEOLOCATION: (["geolocation_zip_code_prefix"], [("1",)]),
+    }
+    raw = {name: table(spark, name, *rows) for name, rows in made.items()}
+    for name in (REVIEWS, GEOLOCATION):
+        raw[name] = raw[name].coalesce(1).withColumn("_row_order", F.struct(F.lit("f").alias("file"), F.monotonically_increasing_id().alias("row")))
+    found = {(r.table_name, r.check_name): r.failing_rows for r in validation.raw_table_validation(spark, raw, str(tmp_path)).collect()}
+    assert found[ORDERS, "unknown_customer"] == 3
+    assert found[ITEMS, "unknown_order"] == 3
+    assert found[PAYMENTS, "unknown_order"] == 1
+    repeated = spark.read.parquet(f"{tmp_path}/quarantine").where("check_name = 'repeated_id'").selectExpr("get_json_object(row, '$.review_id') AS id", "get_json_object(row, '$.order_id') AS o")
+    assert {tuple(r) for r in repeated.collect()} == {(None, "o2"), ("r2", "o2"), ("r2", "o3")}
+
+
 def _write(path, text, encoding="utf-8"):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding=encoding, newline="") as f:
