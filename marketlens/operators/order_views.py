@@ -9,6 +9,10 @@ customer record (with person and state), orders that have lines (with line total
   :func:`order_view_table` with two order-keyed joins. Jobs that compute many results from one
   snapshot store it once, so the big joins run once instead of once per result.
 
+Results per state, status or month need no single orders, and many results need one fact or two
+of each person. :func:`order_totals_table` and :func:`people_table` merge the rows of the stored
+table for these, so that it is scanned, and its orders are grouped by person, once for all of them.
+
 All views have the columns of :data:`VIEW_COLUMNS` that apply, with the same meaning.
 """
 
@@ -17,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.merged import MERGED, merge_alike
 from marketlens.functions.states import expand_states
 from marketlens.functions.times import parse_time
 from marketlens.operators.facts import order_line_totals
@@ -49,6 +54,26 @@ def scope_filter(scope: str) -> Column:
     raise ValueError(f"unknown order scope {scope!r}")
 
 
+def _person_facts(scope: str) -> dict[str, Column]:
+    """What a person's orders of a scope tell; months are counted from year 0."""
+    month = F.when(scope_filter(scope), F.year("purchased_at") * 12 + F.month("purchased_at") - 1)
+    return {
+        "order_count": F.count_if(scope_filter(scope)),
+        "first_month": F.min(month),
+        "last_month": F.max(month),
+        "months": F.array_sort(F.collect_set(month)),
+    }
+
+
+def people_of(buyer_orders: DataFrame, scope: str) -> DataFrame:
+    """One row per person with orders of the scope (a NULL id is one person): ``has_id``,
+    ``order_count`` and the ``first_month``, ``last_month`` and different ``months`` of purchase."""
+    facts = _person_facts(scope)
+    return buyer_orders.groupBy("customer_unique_id").agg(*[c.alias(n) for n, c in facts.items()]).select(
+        F.col("customer_unique_id").isNotNull().alias("has_id"), *facts
+    )
+
+
 def _parsed_orders(orders: DataFrame) -> DataFrame:
     return orders.select(
         "order_id",
@@ -89,6 +114,10 @@ class JoinedOrders:
         """Orders with both a customer record and lines."""
         return self.buyer_orders(scope).join(order_line_totals(self._items), "order_id")
 
+    def people(self, scope: str = "all") -> DataFrame:
+        """People with orders of the scope, see :func:`people_of`."""
+        return people_of(self.buyer_orders(scope), scope)
+
 
 def order_view_table(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order with every column of :data:`VIEW_COLUMNS`: the order left-joined to
@@ -115,12 +144,35 @@ def order_view_table(customers: DataFrame, orders: DataFrame, items: DataFrame)
     )
 
 
+def order_totals_table(view: DataFrame) -> DataFrame:
+    """The rows of an order view table merged by month of purchase, status and buyer state.
+
+    It has the columns that results per month, status or state use, with the same meaning, except
+    that ``purchased_at`` is the first day of the month. Its size doesn't grow with the orders.
+    """
+    month = F.trunc("purchased_at", "month").alias("purchased_at")
+    keys = [month, "order_status", "buyer_known", "customer_state", (F.col("lines") > 0).alias("_has_lines")]
+    return merge_alike(view, keys, "lines", "revenue", "freight").drop("_has_lines")
+
+
+# The facts of people that a people table keeps, by the scope of their orders.
+_KEPT_FACTS = {"all": ("order_count",), "dated": ("first_month",), "active": ("last_month", "months")}
+
+
+def people_table(view: DataFrame) -> DataFrame:
+    """The people of an order view table, merged where all kept facts are alike."""
+    kept = {f"{scope}_{name}": _person_facts(scope)[name] for scope, names in _KEPT_FACTS.items() for name in names}
+    people = view.where("buyer_known").groupBy("customer_unique_id").agg(*[c.alias(n) for n, c in kept.items()])
+    return merge_alike(people, [F.col("customer_unique_id").isNotNull().alias("has_id"), *kept])
+
+
 class StoredOrders:
     """Views as filters of one table built by :func:`order_view_table`; jobs that compute many
-    results store that table once and read it back."""
+    results store that table once and read it back. With ``people``, a table built by
+    :func:`people_table`, people come from there, merged and with the kept facts only."""
 
-    def __init__(self, table: DataFrame):
-        self._t = table
+    def __init__(self, table: DataFrame, people: DataFrame | None = None):
+        self._t, self._people = table, people
 
     def orders(self, scope: str = "all") -> DataFrame:
         return self._t.where(scope_filter(scope))
@@ -133,3 +185,10 @@ class StoredOrders:
 
     def buyer_lines(self, scope: str = "all") -> DataFrame:
         return self.buyer_orders(scope).where(F.col("lines") > 0)
+
+    def people(self, scope: str = "all") -> DataFrame:
+        """People with orders of the scope, see :func:`people_of`."""
+        if self._people is None:
+            return people_of(self.buyer_orders(scope), scope)
+        facts = [F.col(f"{scope}_{name}").alias(name) for name in _KEPT_FACTS[scope]]
+        return self._people.select("has_id", MERGED, *facts).where(F.col(_KEPT_FACTS[scope][0]).isNotNull())

@@ -1,4 +1,7 @@
-"""Satisfaction metrics over cleaned reviews (first complete row per review id)."""
+"""Satisfaction metrics over cleaned reviews (first complete row per review id).
+
+Those that only use the scores also take :func:`review_scores`, which several results can share.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
+from marketlens.functions.merged import MERGED, merge_alike, row_count
 from marketlens.functions.numbers import pct, ratio, round_ratio
 from marketlens.functions.times import parse_time, zoneless_seconds
 
 
+def review_scores(reviews: DataFrame) -> DataFrame:
+    """The reviews merged by score: one row for each."""
+    return merge_alike(reviews, ["review_score"])
+
+
 def satisfaction_score(reviews: DataFrame, threshold: int = 4) -> DataFrame:
     """Share of reviews scoring ``threshold`` or more; counts 0 and rate NULL with no reviews."""
     agg = reviews.agg(
-        F.count(F.lit(1)).alias("total_reviews"),
-        F.count_if(F.col("review_score") >= threshold).alias("positive_scores"),
+        row_count(reviews).alias("total_reviews"),
+        row_count(reviews, F.col("review_score") >= threshold).alias("positive_scores"),
     )
     return agg.select(
         "total_reviews", "positive_scores", pct("positive_scores", "total_reviews").alias("csat_pct")
@@ -24,10 +33,10 @@ def satisfaction_score(reviews: DataFrame, threshold: int = 4) -> DataFrame:
 def _nps(reviews: DataFrame, promoter, passive, detractor) -> DataFrame:
     s = F.col("review_score")
     agg = reviews.agg(
-        F.count_if(promoter(s)).alias("promoters"),
-        F.count_if(detractor(s)).alias("detractors"),
-        F.count_if(passive(s)).alias("passives"),
-        F.count(F.lit(1)).alias("_total"),
+        row_count(reviews, promoter(s)).alias("promoters"),
+        row_count(reviews, detractor(s)).alias("detractors"),
+        row_count(reviews, passive(s)).alias("passives"),
+        row_count(reviews).alias("_total"),
     )
     return agg.select(
         "promoters",
@@ -64,14 +73,16 @@ def nps_five_point(reviews: DataFrame) -> DataFrame:
 
 def review_score_stats(reviews: DataFrame) -> DataFrame:
     """Exact mean and sample standard deviation of the scores, rounded to 2 places."""
-    agg = reviews.agg(
-        F.sum("review_score").alias("_sum"),
-        F.count("review_score").alias("_n"),
-        F.stddev_samp(F.col("review_score").cast("double")).alias("_std"),
+    scores = reviews if MERGED in reviews.columns else review_scores(reviews)
+    score, times, n = F.col("review_score").cast("decimal(12,0)"), F.col(MERGED).cast("decimal(14,0)"), F.col("_n")
+    agg = scores.where(score.isNotNull()).agg(
+        F.sum(score * times).alias("_sum"), F.sum(score * score * times).alias("_squares"), F.sum(times).alias("_n")
     )
+    spread = (n * F.col("_squares") - F.col("_sum") * F.col("_sum")).cast("double")
+    deviation = F.when(n > 1, F.sqrt(spread / (n * (n - 1)).cast("double")))
     return agg.select(
         ratio("_sum", "_n").alias("avg_review_score"),
-        F.round("_std", 2).alias("stddev_review_score"),
+        F.round(deviation, 2).alias("stddev_review_score"),
     )
 
 

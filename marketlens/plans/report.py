@@ -1,9 +1,11 @@
 """The analysis report and the dashboard refresh: clean once, store a one-row-per-order view
-table built from that snapshot with two joins, compute every result from it (no result repeats
-the order joins), and store each result under its name."""
+table built from that snapshot with two joins, merge its rows for the results that need no single
+orders or people, compute every result from these tables, and store each under its name."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers as cm
@@ -12,7 +14,7 @@ from marketlens.operators import facts
 from marketlens.operators import reviews as rv
 from marketlens.operators import sales
 from marketlens.plans.storage import clean_and_export
-from marketlens.operators.order_views import StoredOrders, order_view_table
+from marketlens.operators.order_views import StoredOrders, order_totals_table, order_view_table, people_table
 from marketlens.sources.store import (
     read_stored,
     read_stored_tables,
@@ -41,18 +43,44 @@ def order_views_of(spark: SparkSession, t: Tables, workdir: str) -> StoredOrders
     return StoredOrders(read_stored(spark, workdir, "order_view"))
 
 
-def analysis_results(t: Tables, v) -> dict[str, DataFrame]:
+class Snapshot(NamedTuple):
+    """What the results are computed from."""
+
+    orders: StoredOrders  # a row per order; people merged
+    totals: StoredOrders  # orders merged by month, status and state
+    scores: DataFrame  # reviews merged by score
+
+
+def merged_snapshot(spark: SparkSession, t: Tables, workdir: str) -> Snapshot:
+    """Store the order view table and the merged tables, each built with one scan."""
+    view = order_views_of(spark, t, workdir).orders()
+    merged = {
+        "people": people_table(view),
+        "order_totals": order_totals_table(view),
+        "review_scores": rv.review_scores(t[REVIEWS]),
+    }
+    write_tables(merged, workdir)
+    stored = read_stored_tables(spark, workdir, merged)
+    # The last two stay small however many orders there are: one task reads them, without a shuffle.
+    return Snapshot(
+        StoredOrders(view, stored["people"]),
+        StoredOrders(stored["order_totals"].coalesce(1)),
+        stored["review_scores"].coalesce(1),
+    )
+
+
+def analysis_results(t: Tables, snapshot: Snapshot) -> dict[str, DataFrame]:
     """The twelve analyses over cleaned tables (reviews already one row per review id) and
-    their order views ``v``."""
-    r = t[REVIEWS]
+    the snapshot of their orders and scores."""
+    v, totals, r = snapshot
     return {
-        "top_states_by_orders": sales.top_states_by_orders_of(v),
-        "top_states_by_revenue": sales.top_states_by_revenue_of(v),
+        "top_states_by_orders": sales.top_states_by_orders_of(totals),
+        "top_states_by_revenue": sales.top_states_by_revenue_of(totals),
         "top_state_categories": sales.top_state_categories_of(
             v, t[ITEMS], t[PRODUCTS], t[CATEGORIES]
         ),
         "monthly_new_customers": sales.monthly_new_customers_of(v),
-        "best_month_per_year": sales.best_month_per_year_of(v),
+        "best_month_per_year": sales.best_month_per_year_of(totals),
         "retention_rate": cm.retention_rate_of(v),
         "repeat_purchase_rate": cm.repeat_purchase_rate_of(v),
         "churn_by_last_year": cm.churn_by_last_year_of(v),
@@ -89,7 +117,7 @@ def dashboard_panels(t: Tables, v) -> dict[str, DataFrame]:
 
 def _clean_snapshot(spark: SparkSession, raw: Tables, workdir: str) -> Tables:
     clean_dir = f"{workdir}/clean"
-    clean_and_export(raw, clean_dir).collect()
+    clean_and_export(raw, clean_dir)  # the counts it returns would scan every stored table
     return read_stored_tables(spark, clean_dir, TABLE_NAMES)
 
 
@@ -108,9 +136,9 @@ def analysis_report(spark: SparkSession, raw: Tables, workdir: str) -> DataFrame
     store each under ``workdir/results/<name>``, publish the active years as the view
     ``all_years``, and return ``query_name, row_count``."""
     t = _clean_snapshot(spark, raw, workdir)
-    v = order_views_of(spark, t, workdir)
-    cm.publish_active_years(spark, t[ORDERS], v)
-    return _store_all(spark, analysis_results(t, v), f"{workdir}/results", "query_name")
+    snapshot = merged_snapshot(spark, t, workdir)
+    cm.publish_active_years(spark, t[ORDERS], snapshot.totals)
+    return _store_all(spark, analysis_results(t, snapshot), f"{workdir}/results", "query_name")
 
 
 def dashboard_refresh(spark: SparkSession, raw: Tables, workdir: str) -> DataFrame:

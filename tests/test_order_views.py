@@ -1,15 +1,21 @@
-"""Results computed from the one-row-per-order view table equal those from the raw tables."""
+"""Results computed from the one-row-per-order view table, and from the tables that merge its rows,
+equal those from the raw tables."""
 
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.operators import dashboards as db
 from marketlens.operators import customers as cm
+from marketlens.operators import reviews as rv
 from marketlens.operators import sales
-from marketlens.operators.order_views import StoredOrders, order_view_table
-from marketlens.sources.tables import load_tables
+from marketlens.operators.order_views import StoredOrders, order_totals_table, order_view_table, people_table
+from marketlens.plans import report
+from marketlens.sources.workspace import current_version, job_place
+from marketlens.sources.store import read_stored_tables
+from marketlens.sources.tables import TABLE_NAMES, load_tables
 from tests.compare import normalize
 
 PAIRS = [
@@ -51,7 +57,59 @@ def stored_views(spark, odd):
     return StoredOrders(spark.read.parquet(path)), t
 
 
+def load_clean(spark, place):
+    return read_stored_tables(spark, f"{place}/clean", TABLE_NAMES)
+
+
 @pytest.mark.parametrize("name,build", PAIRS, ids=[p[0] for p in PAIRS])
 def test_stored_view_matches_raw_tables(spark, odd, stored_views, name, build):
     v, t = stored_views
     assert normalize(build(v, t).collect()) == normalize(getattr(jobs, name)(spark, odd).collect())
+
+
+FROM_PEOPLE = [
+    "monthly_new_customers", "retention_rate", "repeat_purchase_rate", "churn_by_last_year", "churn_of_active",
+    "acquisition_trend",
+]
+FROM_TOTALS = ["top_states_by_orders", "top_states_by_revenue", "best_month_per_year"]
+FROM_SCORES = ["satisfaction_score", "nps_ten_point", "nps_five_point", "review_score_stats"]
+
+
+@pytest.mark.parametrize("name", FROM_PEOPLE + FROM_TOTALS)
+def test_merged_rows_give_the_same_results(spark, odd, stored_views, name):
+    view = stored_views[0].orders()
+    v = StoredOrders(order_totals_table(view)) if name in FROM_TOTALS else StoredOrders(view, people_table(view))
+    got = dict(PAIRS)[name](v, stored_views[1])
+    assert normalize(got.collect()) == normalize(getattr(jobs, name)(spark, odd).collect())
+
+
+def test_merged_rows_of_nothing_and_of_people_without_an_id(spark, stored_views):
+    none = stored_views[0].orders().limit(0)
+    assert cm.repeat_purchase_rate_of(StoredOrders(none, people_table(none))).collect() == [(0, 0, None)]
+    assert cm.retention_rate_of(StoredOrders(none, people_table(none))).count() == 0
+    unknown = stored_views[0].buyer_orders("active").limit(2).withColumn("customer_unique_id", F.lit(None).cast("string"))
+    v = StoredOrders(unknown, people_table(unknown))
+    assert cm.repeat_purchase_rate_of(v).collect() == [(1, 1, 100.0)]
+    assert {r.active_customers for r in cm.retention_rate_of(v).collect()} == {0}
+
+
+@pytest.mark.parametrize("scores", [[], [4], [1, 1, 5, 4, 5, 5], [3, 3]])
+def test_merged_scores_give_the_same_results(spark, scores):
+    reviews = spark.createDataFrame([(s,) for s in scores], "review_score int")
+    merged = rv.review_scores(reviews)
+    for name in FROM_SCORES:
+        assert getattr(rv, name)(merged).collect() == getattr(rv, name)(reviews).collect()
+    deviation = reviews.agg(F.round(F.stddev_samp("review_score"), 2)).first()[0]
+    assert rv.review_score_stats(merged).first().stddev_review_score == deviation
+
+
+def test_report_stores_the_results_and_reads_the_orders_for_two_of_them(spark, odd):
+    jobs.analysis_report(spark, odd).collect()
+    place = current_version(spark, job_place(spark, "analysis_report", odd))
+    clean = load_clean(spark, place)
+    results = report.analysis_results(clean, report.merged_snapshot(spark, clean, tempfile.mkdtemp(prefix="marketlens-views-")))
+    for name in results:
+        stored = spark.read.parquet(f"{place}/results/{name}")
+        assert normalize(stored.collect()) == normalize(getattr(jobs, name)(spark, odd).collect()), name
+    reading = {name for name, df in results.items() if any("/order_view/" in f for f in df.inputFiles())}
+    assert reading == {"top_state_categories", "lifetime_value"}
