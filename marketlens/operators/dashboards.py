@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import check_sql as sql
+from marketlens.functions.merged import row_count
 from marketlens.functions.numbers import money, pct, ratio
 from marketlens.functions.states import expand_states
 from marketlens.functions.times import parse_time
@@ -38,23 +39,28 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def executive_kpis_of(v, review_stats: DataFrame) -> DataFrame:
+def executive_kpis_of(v, review_stats: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """Orders, people, revenue, average order value and average review score in one row.
 
     One aggregation over the all-orders view of ``v`` (one row per order with its record and
     line totals); ``review_stats`` is the output of ``review_score_stats`` over cleaned
-    reviews. A NULL person id counts as one person.
+    reviews. A NULL person id counts as one person. Where the ``people`` of ``v`` are stored,
+    they are counted there, so that the aggregation handles each order once and not per kind of id.
     """
     known = F.col("buyer_known")
     with_lines = F.col("lines") > 0
-    row = v.orders("all").agg(
+    totals = [
         F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct(F.when(known, F.col("customer_unique_id"))).alias("_people"),
         F.max(F.when(known & F.col("customer_unique_id").isNull(), 1).otherwise(0)).alias("_null_person"),
         F.sum(F.when(with_lines, F.col("revenue"))).alias("_revenue"),
         F.count_if(with_lines).alias("_orders_with_lines"),
-    )
-    return combine_rows(row, review_stats.select("avg_review_score")).select(
+    ]
+    if people is None:
+        ids = F.count_distinct(F.when(known, F.col("customer_unique_id")))
+        rows = [v.orders("all").agg(*totals, ids.alias("_people"))]
+    else:
+        rows = [v.orders("all").agg(*totals), people.agg(row_count(people, F.col("has_id")).alias("_people"))]
+    return combine_rows(*rows, review_stats.select("avg_review_score")).select(
         "total_orders",
         (F.col("_people") + F.col("_null_person")).alias("total_customers"),
         money(F.coalesce("_revenue", F.lit(0).cast("decimal(22,2)"))).alias("total_revenue"),
@@ -82,7 +88,8 @@ def revenue_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def orders_by_status_of(v) -> DataFrame:
     """Number and share of orders per status; NULL is its own row."""
-    per = v.orders("all").groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders"))
+    orders = v.orders("all")
+    per = orders.groupBy("order_status").agg(row_count(orders).alias("total_orders"))
     return per.select(
         "order_status", "total_orders", pct("total_orders", _total("total_orders")).alias("share_pct")
     ).orderBy(F.desc("total_orders"), "order_status")
@@ -94,7 +101,7 @@ def orders_by_status(orders: DataFrame) -> DataFrame:
 
 def review_score_mix(reviews: DataFrame) -> DataFrame:
     """Number and share of cleaned reviews per score."""
-    per = reviews.groupBy("review_score").agg(F.count(F.lit(1)).alias("total_reviews"))
+    per = reviews.groupBy("review_score").agg(row_count(reviews).alias("total_reviews"))
     return per.select(
         "review_score",
         "total_reviews",
@@ -235,16 +242,9 @@ def cohort_retention_of(v) -> DataFrame:
     Each person's set of active months is bounded by the calendar, so it is collected per
     person; offset 0 is always 100.
     """
-    month_index = F.year("purchased_at") * 12 + F.month("purchased_at") - 1
-    per_person = (
-        v.buyer_orders("active")
-        .where(F.col("customer_unique_id").isNotNull())
-        .groupBy("customer_unique_id")
-        .agg(F.collect_set(month_index).alias("months"))
-        .select(F.array_min("months").alias("cohort"), "months")
-    )
-    cells = per_person.select("cohort", F.explode("months").alias("m")).groupBy("cohort", "m").agg(
-        F.count(F.lit(1)).alias("active_customers")
+    people = v.people("active").where("has_id").withColumn("cohort", F.array_min("months"))
+    cells = people.withColumn("m", F.explode("months")).groupBy("cohort", "m").agg(
+        row_count(people).alias("active_customers")
     )
     size = F.max(F.when(F.col("m") == F.col("cohort"), F.col("active_customers"))).over(
         Window.partitionBy("cohort")
@@ -269,9 +269,8 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def repeat_purchase_distribution_of(v) -> DataFrame:
     """Number and share of people by how many orders they placed."""
-    per = orders_per_person_of(v).groupBy("order_count").agg(
-        F.count(F.lit(1)).alias("total_customers")
-    )
+    people = orders_per_person_of(v)
+    per = people.groupBy("order_count").agg(row_count(people).alias("total_customers"))
     return per.select(
         F.col("order_count").cast("long").alias("order_count"),
         "total_customers",

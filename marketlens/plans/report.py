@@ -91,19 +91,21 @@ def analysis_results(t: Tables, snapshot: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_panels(t: Tables, v) -> dict[str, DataFrame]:
-    """The seventeen dashboard panel tables over cleaned tables and their order views ``v``."""
-    r, p = t[REVIEWS], t[PAYMENTS]
+def dashboard_panels(t: Tables, snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The seventeen dashboard panel tables over cleaned tables and the snapshot of their orders
+    and scores."""
+    v, totals, r = snapshot
+    p = t[PAYMENTS]
     return {
-        "executive_kpis": db.executive_kpis_of(v, rv.review_score_stats(r)),
-        "revenue_trend": db.revenue_trend_of(v),
-        "orders_by_status": db.orders_by_status_of(v),
+        "executive_kpis": db.executive_kpis_of(v, rv.review_score_stats(r), v.people()),
+        "revenue_trend": db.revenue_trend_of(totals),
+        "orders_by_status": db.orders_by_status_of(totals),
         "review_score_mix": db.review_score_mix(r),
         "top_categories": db.top_categories_of(v, t[ITEMS], t[PRODUCTS], t[CATEGORIES]),
-        "state_revenue": db.state_revenue_of(v),
-        "top_bottom_states": db.top_bottom_states_of(v),
+        "state_revenue": db.state_revenue_of(totals),
+        "top_bottom_states": db.top_bottom_states_of(totals),
         "customer_density": db.customer_density(t[CUSTOMERS]),
-        "freight_by_state": db.freight_by_state_of(v),
+        "freight_by_state": db.freight_by_state_of(totals),
         "acquisition_trend": db.acquisition_trend_of(v),
         "cohort_retention": db.cohort_retention_of(v),
         "repeat_purchase_distribution": db.repeat_purchase_distribution_of(v),
@@ -145,8 +147,8 @@ def dashboard_refresh(spark: SparkSession, raw: Tables, workdir: str) -> DataFra
     """Clean the raw tables into ``workdir/clean``, build the seventeen panels from that one
     snapshot, store each under ``workdir/panels/<name>`` and return ``panel_name, row_count``."""
     t = _clean_snapshot(spark, raw, workdir)
-    v = order_views_of(spark, t, workdir)
-    return _store_all(spark, dashboard_panels(t, v), f"{workdir}/panels", "panel_name")
+    snapshot = merged_snapshot(spark, t, workdir)
+    return _store_all(spark, dashboard_panels(t, snapshot), f"{workdir}/panels", "panel_name")
 
 
 def store_order_facts(spark: SparkSession, raw: Tables, target: str) -> DataFrame:

@@ -13,9 +13,9 @@ from marketlens.operators import reviews as rv
 from marketlens.operators import sales
 from marketlens.operators.order_views import StoredOrders, order_totals_table, order_view_table, people_table
 from marketlens.plans import report
-from marketlens.sources.workspace import current_version, job_place
 from marketlens.sources.store import read_stored_tables
 from marketlens.sources.tables import TABLE_NAMES, load_tables
+from marketlens.sources.workspace import current_version, job_place
 from tests.compare import normalize
 
 PAIRS = [
@@ -57,10 +57,6 @@ def stored_views(spark, odd):
     return StoredOrders(spark.read.parquet(path)), t
 
 
-def load_clean(spark, place):
-    return read_stored_tables(spark, f"{place}/clean", TABLE_NAMES)
-
-
 @pytest.mark.parametrize("name,build", PAIRS, ids=[p[0] for p in PAIRS])
 def test_stored_view_matches_raw_tables(spark, odd, stored_views, name, build):
     v, t = stored_views
@@ -69,10 +65,18 @@ def test_stored_view_matches_raw_tables(spark, odd, stored_views, name, build):
 
 FROM_PEOPLE = [
     "monthly_new_customers", "retention_rate", "repeat_purchase_rate", "churn_by_last_year", "churn_of_active",
-    "acquisition_trend",
+    "acquisition_trend", "cohort_retention", "repeat_purchase_distribution",
+]
+FROM_TOTALS = [
+    "top_states_by_orders", "top_states_by_revenue", "best_month_per_year", "revenue_trend", "orders_by_status",
+    "state_revenue", "top_bottom_states", "freight_by_state",
 ]
-FROM_TOTALS = ["top_states_by_orders", "top_states_by_revenue", "best_month_per_year"]
 FROM_SCORES = ["satisfaction_score", "nps_ten_point", "nps_five_point", "review_score_stats"]
+FROM_ORDERS = {
+    "analysis_report": {"top_state_categories", "lifetime_value"},
+    "dashboard_refresh": {"executive_kpis", "top_categories", "ltv_by_state", "delivery_time_distribution", "on_time_by_state"},
+}
+
 
 
 @pytest.mark.parametrize("name", FROM_PEOPLE + FROM_TOTALS)
@@ -87,6 +91,10 @@ def test_merged_rows_of_nothing_and_of_people_without_an_id(spark, stored_views)
     none = stored_views[0].orders().limit(0)
     assert cm.repeat_purchase_rate_of(StoredOrders(none, people_table(none))).collect() == [(0, 0, None)]
     assert cm.retention_rate_of(StoredOrders(none, people_table(none))).count() == 0
+    stats = rv.review_score_stats(spark.createDataFrame([(4,)], "review_score int"))
+    for view in (none, stored_views[0].orders()):
+        v = StoredOrders(view, people_table(view))
+        assert db.executive_kpis_of(v, stats, v.people()).collect() == db.executive_kpis_of(v, stats).collect()
     unknown = stored_views[0].buyer_orders("active").limit(2).withColumn("customer_unique_id", F.lit(None).cast("string"))
     v = StoredOrders(unknown, people_table(unknown))
     assert cm.repeat_purchase_rate_of(v).collect() == [(1, 1, 100.0)]
@@ -103,13 +111,16 @@ def test_merged_scores_give_the_same_results(spark, scores):
     assert rv.review_score_stats(merged).first().stddev_review_score == deviation
 
 
-def test_report_stores_the_results_and_reads_the_orders_for_two_of_them(spark, odd):
-    jobs.analysis_report(spark, odd).collect()
-    place = current_version(spark, job_place(spark, "analysis_report", odd))
-    clean = load_clean(spark, place)
-    results = report.analysis_results(clean, report.merged_snapshot(spark, clean, tempfile.mkdtemp(prefix="marketlens-views-")))
+@pytest.mark.parametrize("job,folder,build", [
+    ("analysis_report", "results", report.analysis_results),
+    ("dashboard_refresh", "panels", report.dashboard_panels),
+])
+def test_stored_results_are_right_and_few_read_the_orders(spark, odd, job, folder, build):
+    getattr(jobs, job)(spark, odd).collect()
+    place = current_version(spark, job_place(spark, job, odd))
+    clean = read_stored_tables(spark, f"{place}/clean", TABLE_NAMES)
+    results = build(clean, report.merged_snapshot(spark, clean, tempfile.mkdtemp(prefix="marketlens-views-")))
     for name in results:
-        stored = spark.read.parquet(f"{place}/results/{name}")
+        stored = spark.read.parquet(f"{place}/{folder}/{name}")
         assert normalize(stored.collect()) == normalize(getattr(jobs, name)(spark, odd).collect()), name
-    reading = {name for name, df in results.items() if any("/order_view/" in f for f in df.inputFiles())}
-    assert reading == {"top_state_categories", "lifetime_value"}
+    assert {name for name, df in results.items() if any("/order_view/" in f for f in df.inputFiles())} == FROM_ORDERS[job]
