stream_new_customers: keep first purchases in the stored log, not in streaming state too

Symptom: every person's first purchase was kept twice, in the state store and in the stored log; each batch restored, saved, cached and joined them all, even the first one, which has nothing to compare with.
Evidence: on 0.05 GB two stages each restored the state of all people from the same shuffled rows; the plans had 5 sort-merge joins and 16 exchanges.
Fix: a batch stores its first purchases in the log and compares them with those of earlier batches there. Small batches are broadcast, so the log isn't shuffled for them. The first batch needs no comparison.
Effect: at 1 GB of input CPU 651 -> 208 s, shuffle 1.30 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 151 MB; at 6 GB of input CPU 1385 -> 470 s, shuffle 7.53 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 1.80 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 113 -> 218 MB; with hot keys, at 1 GB of input CPU 594 -> 203 s, shuffle 1.30 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 151 MB.

@@ -1,9 +1,9 @@
 """Streaming jobs: order upserts with quarantine, first-review-wins cleaning, and running
 monthly revenue, new-customer and delivery aggregates.
 
-State lives in the streaming state store with no watermark, so late rows are never dropped.
-All state is kept by built-in aggregations (per month, per state, per review id, per person),
-so nothing runs per key in Python.
+No row is dropped for lateness. Months and states are counted by built-in streaming aggregations
+without a watermark; what is known of single orders, reviews and people is in stored logs, one part
+per batch, and not in streaming state. Nothing runs per key in Python.
 """
 
 from __future__ import annotations
@@ -189,60 +189,74 @@ def _year_month(ts: str) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("long")
 
 
+def _first_purchase_moves(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """How a batch changes the number of new people per month: ``ym, d``.
+
+    Both tables have first purchases of people, those of the batch and, unless it is the first one,
+    of all earlier batches. Someone new counts in the month of theirs; a purchase before all known
+    ones moves its person to its month.
+    """
+    batch = batch.select("customer_unique_id", F.col("first_purchase").alias("new"))
+    if earlier is None:
+        return batch.select(_year_month("new").alias("ym"), F.lit(1).alias("d"))
+    touched = batch.select(F.col("customer_unique_id").alias("_p"))
+    previous = (
+        earlier.join(touched, F.col("customer_unique_id").eqNullSafe(F.col("_p")), "left_semi")
+        .groupBy(F.col("customer_unique_id").alias("_p"))
+        .agg(F.min("first_purchase").alias("old"))
+    )
+    changed = batch.join(previous, F.col("customer_unique_id").eqNullSafe(F.col("_p")), "left").where(
+        F.col("old").isNull() | (F.col("new") < F.col("old"))
+    )
+    moves = F.array(
+        F.struct(_year_month("new").alias("ym"), F.lit(1).alias("d")),
+        F.struct(_year_month("old").alias("ym"), F.lit(-1).alias("d")),
+    )
+    return changed.select(F.inline(moves)).where(F.col("ym").isNotNull())
+
+
 def new_customers_stream(
     orders_stream: DataFrame, customers: DataFrame, target: str, checkpoint: str
 ) -> None:
     """Keep ``target/result_versions`` (year, month, new_customers) up to date.
 
-    Each person's earliest dated purchase is streaming state (a built-in aggregation in update
-    mode, no watermark). A batch brings the people whose first purchase it touched; their
-    previous first purchase is looked up in the stored history of earlier batches, and the
-    month changes (+1 new month, -1 old month) are applied to the previous version of the
-    small monthly table. Versions are stored per batch id, so a replayed batch rewrites its own.
+    Each batch's earliest dated purchase per person is stored in ``target/firsts_log``, which is all
+    that is kept of people: there is no streaming state. Those the batch brought are compared with the
+    stored ones of earlier batches, and the month changes (+1 new month, -1 old month) are applied
+    to the previous version of the small monthly table. Both are stored per batch id, so a
+    replayed batch rewrites its own.
     """
     buyers = customers.select("customer_id", "customer_unique_id")
-    firsts = (
+    purchases = (
         orders_stream.select(
             "customer_id", parse_time("order_purchase_timestamp").alias("purchased_at")
         )
         .where(F.col("purchased_at").isNotNull())
         .join(buyers, "customer_id")
-        .groupBy("customer_unique_id")
-        .agg(F.min("purchased_at").alias("first_purchase"))
     )
     history = f"{target}/firsts_log"
     versions = f"{target}/result_versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        earlier = read_log(spark, history, FIRSTS).where(F.col(BATCH) < batch_id)
-        touched = batch.select(F.col("customer_unique_id").alias("_p"))
-        previous = (
-            earlier.join(touched, F.col("customer_unique_id").eqNullSafe(F.col("_p")), "left_semi")
-            .groupBy("customer_unique_id")
-            .agg(F.min("first_purchase").alias("old"))
-        )
-        changed = (
-            batch.join(previous, batch["customer_unique_id"].eqNullSafe(previous["customer_unique_id"]), "left")
-            .select(batch["first_purchase"].alias("new"), previous["old"])
-            .where(F.col("old").isNull() | (F.col("new") < F.col("old")))
-        )
-        moves = changed.select(_year_month("new").alias("ym"), F.lit(1).alias("d")).unionByName(
-            changed.where(F.col("old").isNotNull()).select(
-                _year_month("old").alias("ym"), F.lit(-1).alias("d")
+        firsts = batch.groupBy("customer_unique_id").agg(F.min("purchased_at").alias("first_purchase"))
+        write_batch(firsts, history, batch_id)
+        # Read by its own path, a batch has a known size: a small one is broadcast, and the stored
+        # history isn't shuffled for it.
+        stored = spark.read.parquet(f"{history}/{BATCH}={batch_id}")
+        earlier = read_log(spark, history, FIRSTS).where(F.col(BATCH) < batch_id) if batch_id > 0 else None
+        counts = _first_purchase_moves(stored, earlier)
+        if batch_id > 0:
+            # Start from the last version committed before this batch (a replay ignores its own).
+            older = read_log(spark, versions, NEW_CUSTOMERS).where(F.col(BATCH) < batch_id)
+            last = older.agg(F.max(BATCH)).first()[0]
+            base = older.where(F.col(BATCH) == F.lit(last)).select(
+                (F.col("year") * 100 + F.col("month")).cast("long").alias("ym"),
+                F.col("new_customers").alias("d"),
             )
-        )
-        # Start from the last version committed before this batch (a replay ignores its own).
-        older = read_log(spark, versions, NEW_CUSTOMERS).where(F.col(BATCH) < batch_id)
-        last = older.agg(F.max(BATCH)).first()[0]
-        base = older.where(F.col(BATCH) == F.lit(last)).select(
-            (F.col("year") * 100 + F.col("month")).cast("long").alias("ym"),
-            F.col("new_customers").alias("d"),
-        )
+            counts = base.unionByName(counts)
         current = (
-            base.unionByName(moves)
-            .groupBy("ym")
+            counts.groupBy("ym")
             .agg(F.sum("d").cast("long").alias("new_customers"))
             .where(F.col("new_customers") != 0)
             .select(
@@ -252,10 +266,8 @@ def new_customers_stream(
             )
         )
         write_batch(current, versions, batch_id)
-        write_batch(batch, history, batch_id)
-        batch.unpersist()
 
-    run_until_caught_up(firsts, handle, checkpoint, "update")
+    run_until_caught_up(purchases, handle, checkpoint)
 
 
 def new_customers_result(spark: SparkSession, target: str) -> DataFrame:

@@ -144,6 +144,32 @@ def test_new_customers_late_first_purchase(spark, sf01):
     assert normalize(got.select("year", "month", "new_customers").collect()) == normalize(want.collect())
 
 
+def test_new_customers_replayed_batch_and_odd_rows(spark):
+    """Made-up orders: people without an id, repeated orders, bad times and buyers without a record."""
+    folder = tempfile.mkdtemp(prefix="marketlens-stream-")
+    customers = spark.createDataFrame([("c1", "p1"), ("c2", "p1"), ("c3", None), ("c4", None), ("c5", "p2")], "customer_id string, customer_unique_id string")
+    batches = [
+        [("c1", "2018-03-01 00:00:00"), ("c1", "2018-03-01 00:00:00"), ("c3", "2018-05-01 00:00:00"), ("c5", "soon"), ("c9", "2018-01-01 00:00:00")],
+        [("c2", "2018-01-31 23:59:59"), ("c4", "2018-06-01 00:00:00"), ("c5", "2018-03-09 10:00:00")],
+        [("c1", "2018-02-01 00:00:00"), ("c5", None)],
+    ]
+    wanted = [{(2018, 3): 1, (2018, 5): 1}, {(2018, 1): 1, (2018, 3): 1, (2018, 5): 1}, {(2018, 1): 1, (2018, 3): 1, (2018, 5): 1}]
+    for i, (rows, counts) in enumerate(zip(batches, wanted, strict=True)):
+        orders = spark.createDataFrame(rows, "customer_id string, order_purchase_timestamp string")
+        orders.select(*[F.col(c) if c in orders.columns else F.lit(None).cast("string").alias(c) for c in SCHEMAS[ORDERS].names]).coalesce(1).write.parquet(f"{folder}/staging/{i}")
+        _publish(spark, folder, i, ORDERS)
+        for _ in range(2):  # the second time, the batch is replayed as after a stop before its commit
+            streams.new_customers_stream(_stream(spark, folder, ORDERS), customers, f"{folder}/out", f"{folder}/ck")
+            got = streams.new_customers_result(spark, f"{folder}/out").collect()
+            assert {(r.year, r.month): r.new_customers for r in got} == counts
+            for commit in (f"{folder}/ck/commits/{i}", f"{folder}/ck/commits/.{i}.crc"):
+                if os.path.exists(commit):
+                    os.remove(commit)
+        streams.new_customers_stream(_stream(spark, folder, ORDERS), customers, f"{folder}/out", f"{folder}/ck")
+    # People are kept once, in the stored log.
+    assert not os.path.exists(f"{folder}/ck/state")
+
+
 def test_monthly_revenue_restart(spark, sf01):
     folder = _split(spark, sf01, ORDERS, 3)
     target, ck = f"{folder}/out", f"{folder}/ck"
